@@ -236,7 +236,10 @@ def slice_star(star: Star, years: Iterable[int] = (), states: Iterable[str] = ()
                     F.col("no_uf").isin(states) if states else None)
     adm = fact.agg(total_admissions(), total_deaths(), total_cost())
     pop = person_years_by(star, [], years or None, states or None)
-    return adm.crossJoin(pop).select(
+    # Two one-row aggregates side by side: stack them and take each column's only value.
+    one = adm.unionByName(pop, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("admissions", "deaths", "cost", "person_years")])
+    return one.select(
         "admissions", "deaths", "cost", "person_years",
         ratio("admissions", "person_years", PER_100K).alias("admission_rate"))
 

@@ -59,14 +59,21 @@ def write_typed(df: DataFrame, path: str, ddl: str, max_records_per_file: int =
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``; others stay (dynamic overwrite).
+
+    A rebalance on the partition columns gathers each partition's rows into few tasks, so
+    a partition is written as few files instead of one file per input task; adaptive
+    execution splits a partition too large for one task and merges small ones.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Append rows to a partitioned table; a rerun doubles its rows."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    df.hint("rebalance", *partition_cols).write.mode("append").partitionBy(
+        *partition_cols).parquet(path)
 
 
 def scan_sql(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
