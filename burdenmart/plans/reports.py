@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burdenmart.operators.keys import broadcast_if_bounded
-from burdenmart.plans.star import Star
+from burdenmart.plans.star import STAR_SQL_CTES, Star
 
 PER_100K = 100_000
 
@@ -340,3 +340,167 @@ def denormalized_admissions(star: Star) -> DataFrame:
 def write_denormalized(df: DataFrame, path: str) -> None:
     """Write the flat export partitioned by year."""
     df.write.mode("overwrite").partitionBy("nu_ano").parquet(path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each constant states one report in SQL over the raw tables (after the star's CTEs).
+
+_SUMS = ("CAST(sum(qt_internacoes) AS BIGINT) AS admissions, "
+         "CAST(sum(qt_mortes) AS BIGINT) AS deaths, "
+         "CAST(sum(vl_total) AS DECIMAL(25,2)) AS cost")
+
+REPORT_OVERVIEW_SQL = STAR_SQL_CTES + f"""
+SELECT desc_doenca, false AS is_total, {_SUMS} FROM fact GROUP BY desc_doenca
+UNION ALL
+SELECT NULL, true, {_SUMS} FROM fact
+"""
+
+REPORT_SEVERITY_SQL = STAR_SQL_CTES + """
+SELECT desc_doenca, admissions, deaths, days,
+  100.0 * deaths / nullif(admissions, 0) AS lethality,
+  CAST(days AS DOUBLE) / nullif(admissions, 0) AS mean_stay
+FROM (SELECT desc_doenca, CAST(sum(qt_internacoes) AS BIGINT) AS admissions,
+        CAST(sum(qt_mortes) AS BIGINT) AS deaths,
+        CAST(sum(qt_dias_permanencia) AS BIGINT) AS days
+      FROM fact GROUP BY desc_doenca) t
+"""
+
+REPORT_DEMOGRAPHICS_SQL = STAR_SQL_CTES + f"""
+SELECT 'sexo' AS dimension, desc_sexo AS value, {_SUMS} FROM fact GROUP BY desc_sexo
+UNION ALL
+SELECT 'faixa_etaria', desc_faixa_etaria, {_SUMS} FROM fact GROUP BY desc_faixa_etaria
+UNION ALL
+SELECT 'raca', desc_raca, {_SUMS} FROM fact GROUP BY desc_raca
+"""
+
+REPORT_GEOGRAPHY_SQL = STAR_SQL_CTES + """,
+a AS (SELECT no_uf_res AS no_uf, no_municipio, CAST(sum(qt_internacoes) AS BIGINT) AS admissions,
+        CAST(sum(qt_mortes) AS BIGINT) AS deaths FROM fact GROUP BY ALL),
+p AS (SELECT no_uf, no_municipio, CAST(sum(person_years) AS BIGINT) AS person_years
+      FROM member_years GROUP BY ALL),
+j AS (SELECT coalesce(a.no_uf, p.no_uf) AS no_uf,
+        coalesce(a.no_municipio, p.no_municipio) AS no_municipio,
+        admissions, deaths, person_years,
+        100000.0 * admissions / nullif(person_years, 0) AS admission_rate,
+        100000.0 * deaths / nullif(person_years, 0) AS mortality_rate
+      FROM a FULL JOIN p ON a.no_uf IS NOT DISTINCT FROM p.no_uf
+                        AND a.no_municipio IS NOT DISTINCT FROM p.no_municipio)
+SELECT *, CAST(rank() OVER (PARTITION BY no_uf ORDER BY admission_rate DESC NULLS LAST)
+               AS INTEGER) AS rank_in_state
+FROM j
+"""
+
+REPORT_PER_CAPITA_SQL = STAR_SQL_CTES + """,
+a AS (SELECT no_uf_res AS no_uf, nu_ano, CAST(sum(vl_total) AS DECIMAL(25,2)) AS cost
+      FROM fact GROUP BY ALL),
+p AS (SELECT no_uf, nu_ano, CAST(sum(person_years) AS BIGINT) AS person_years
+      FROM member_years GROUP BY ALL)
+SELECT coalesce(a.no_uf, p.no_uf) AS no_uf, coalesce(a.nu_ano, p.nu_ano) AS nu_ano, cost,
+  person_years, CAST(cost AS DOUBLE) / nullif(person_years, 0) AS cost_per_capita
+FROM a FULL JOIN p ON a.no_uf IS NOT DISTINCT FROM p.no_uf AND a.nu_ano = p.nu_ano
+"""
+
+REPORT_TREND_SQL = STAR_SQL_CTES + f""",
+y AS (SELECT nu_ano, {_SUMS} FROM fact GROUP BY nu_ano),
+p AS (SELECT nu_ano, CAST(sum(person_years) AS BIGINT) AS person_years
+      FROM member_years GROUP BY nu_ano),
+t AS (SELECT y.*, p.person_years,
+        100000.0 * y.admissions / nullif(p.person_years, 0) AS admission_rate
+      FROM y LEFT JOIN p USING (nu_ano))
+SELECT t.nu_ano, t.admissions, t.deaths, t.cost, t.person_years, t.admission_rate,
+  t.admissions - o.admissions AS admissions_change, t.deaths - o.deaths AS deaths_change,
+  CAST(t.cost - o.cost AS DECIMAL(26,2)) AS cost_change,
+  t.admission_rate - o.admission_rate AS admission_rate_change
+FROM t LEFT JOIN t o ON o.nu_ano = t.nu_ano - 1
+"""
+
+SLICE_STAR_SQL = STAR_SQL_CTES + f""",
+a AS (SELECT {_SUMS} FROM fact
+      WHERE nu_ano BETWEEN 2015 AND 2017 AND no_uf_res IN ('SP', 'MG')
+        AND desc_sexo = 'Feminino'),
+p AS (SELECT CAST(sum(person_years) AS BIGINT) AS person_years FROM member_years
+      WHERE nu_ano BETWEEN 2015 AND 2017 AND no_uf IN ('SP', 'MG'))
+SELECT a.*, p.person_years,
+  100000.0 * a.admissions / nullif(p.person_years, 0) AS admission_rate
+FROM a, p
+"""
+
+PERSON_YEARS_SQL = STAR_SQL_CTES + """
+SELECT no_uf, nu_ano, CAST(sum(person_years) AS BIGINT) AS person_years
+FROM member_years GROUP BY ALL
+"""
+
+RATES_BY_STATE_YEAR_SQL = STAR_SQL_CTES + f""",
+a AS (SELECT no_uf_res AS no_uf, nu_ano, CAST(sum(qt_internacoes) AS BIGINT) AS admissions,
+        CAST(sum(qt_mortes) AS BIGINT) AS deaths,
+        CAST(sum(qt_dias_permanencia) AS BIGINT) AS days,
+        CAST(sum(vl_total) AS DECIMAL(25,2)) AS cost FROM fact GROUP BY ALL),
+p AS (SELECT no_uf, nu_ano, CAST(sum(person_years) AS BIGINT) AS person_years
+      FROM member_years GROUP BY ALL)
+SELECT coalesce(a.no_uf, p.no_uf) AS no_uf, coalesce(a.nu_ano, p.nu_ano) AS nu_ano,
+  admissions, deaths, days, cost, person_years,
+  100000.0 * admissions / nullif(person_years, 0) AS admission_rate,
+  100000.0 * deaths / nullif(person_years, 0) AS mortality_rate,
+  100.0 * deaths / nullif(admissions, 0) AS lethality,
+  CAST(days AS DOUBLE) / nullif(admissions, 0) AS mean_stay,
+  CAST(cost AS DOUBLE) / nullif(person_years, 0) AS cost_per_capita
+FROM a FULL JOIN p ON a.no_uf IS NOT DISTINCT FROM p.no_uf AND a.nu_ano = p.nu_ano
+"""
+
+YEARLY_CHANGE_BY_GROUP_SQL = STAR_SQL_CTES + """,
+t AS (SELECT desc_doenca, nu_ano, CAST(sum(qt_internacoes) AS BIGINT) AS admissions,
+        CAST(sum(vl_total) AS DECIMAL(25,2)) AS cost FROM fact GROUP BY ALL)
+SELECT t.desc_doenca, t.nu_ano, t.admissions, t.cost,
+  t.admissions - o.admissions AS admissions_change,
+  100.0 * (t.admissions - o.admissions) / nullif(o.admissions, 0) AS admissions_pct_change,
+  CAST(t.cost - o.cost AS DECIMAL(26,2)) AS cost_change
+FROM t LEFT JOIN t o ON o.desc_doenca = t.desc_doenca AND o.nu_ano = t.nu_ano - 1
+"""
+
+ROLLING_12_MONTH_ADMISSIONS_SQL = STAR_SQL_CTES + """,
+m AS (SELECT no_uf_res AS no_uf, nu_ano, nu_mes, CAST(sum(qt_internacoes) AS BIGINT) AS admissions
+      FROM fact WHERE nu_mes BETWEEN 1 AND 12 GROUP BY ALL)
+SELECT no_uf, nu_ano, nu_mes, admissions,
+  CAST(sum(admissions) OVER (PARTITION BY no_uf ORDER BY nu_ano * 12 + nu_mes - 1
+       RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_12
+FROM m
+"""
+
+SEASONALITY_BY_GROUP_SQL = STAR_SQL_CTES + """,
+t AS (SELECT desc_doenca, nu_mes, CAST(sum(qt_internacoes) AS BIGINT) AS admissions
+      FROM fact GROUP BY ALL)
+SELECT desc_doenca, nu_mes, admissions,
+  CAST(admissions AS DOUBLE) / nullif(sum(admissions) OVER (PARTITION BY desc_doenca), 0)
+    AS share
+FROM t
+"""
+
+STATE_YEAR_GROUP_CUBE_SQL = STAR_SQL_CTES + f"""
+SELECT no_uf_res AS no_uf, nu_ano, desc_doenca,
+  grouping(no_uf_res) = 1 AS g_uf, grouping(nu_ano) = 1 AS g_ano,
+  grouping(desc_doenca) = 1 AS g_doenca, {_SUMS}
+FROM fact GROUP BY CUBE (no_uf_res, nu_ano, desc_doenca)
+"""
+
+TOP_FACILITIES_BY_COST_SQL = STAR_SQL_CTES + """,
+t AS (SELECT no_uf_fac AS no_uf, cd_cnes, CAST(sum(vl_total) AS DECIMAL(25,2)) AS cost,
+        CAST(sum(qt_internacoes) AS BIGINT) AS admissions FROM fact GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY no_uf ORDER BY cost DESC) AS INTEGER) AS rank
+      FROM t WHERE cost IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+DENORMALIZED_ADMISSIONS_SQL = STAR_SQL_CTES + """,
+c AS (SELECT nu_ano, nu_mes,
+        CASE nu_mes WHEN 1 THEN 'Janeiro' WHEN 2 THEN 'Fevereiro' WHEN 3 THEN 'Março'
+          WHEN 4 THEN 'Abril' WHEN 5 THEN 'Maio' WHEN 6 THEN 'Junho' WHEN 7 THEN 'Julho'
+          WHEN 8 THEN 'Agosto' WHEN 9 THEN 'Setembro' WHEN 10 THEN 'Outubro'
+          WHEN 11 THEN 'Novembro' WHEN 12 THEN 'Dezembro' ELSE 'Desconhecido' END AS no_mes,
+        CASE WHEN nu_mes BETWEEN 1 AND 12 THEN (nu_mes - 1) // 3 + 1 ELSE 0 END AS nu_trimestre
+      FROM cal)
+SELECT f.nu_ano, f.nu_mes, c.no_mes, CAST(c.nu_trimestre AS INTEGER) AS nu_trimestre,
+  nu_idade, desc_sexo, desc_raca, desc_faixa_etaria, cd_municipio, no_municipio,
+  no_uf_res AS no_uf_residencia, cd_cid, desc_doenca, nu_fap, cd_cnes,
+  no_uf_fac AS no_uf_estabelecimento, qt_internacoes, qt_mortes, qt_dias_permanencia, vl_total
+FROM fact f JOIN c ON f.nu_ano = c.nu_ano AND f.nu_mes = c.nu_mes
+"""

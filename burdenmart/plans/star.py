@@ -305,3 +305,133 @@ def build_star(staged: DataFrame, population: DataFrame, folder: str | None = No
                 pop = df.sparkSession.read.parquet(path)
     return Star(staged, population, dims["calendar"], dims["locality"], dims["patient"],
                 dims["diagnosis"], dims["facility"], adm, pop, sizes, folder)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def diagnosis_case_sql(col: str, study: Study = SMOKING, what: str = "group") -> str:
+    """SQL CASE giving a code's disease group (or fraction) by its first three characters."""
+    p = f"substr({col}, 1, 3)"
+    arms = []
+    for r in study.rules:
+        cond = f"{p} = '{r.first}'" if r.first == r.last else \
+            f"{p} BETWEEN '{r.first}' AND '{r.last}'"
+        val = f"'{r.group}'" if what == "group" else f"CAST({r.fraction} AS DECIMAL(3,2))"
+        arms.append(f"WHEN {cond} THEN {val}")
+    other = f"'{S.OTHER_GROUP}'" if what == "group" else \
+        f"CAST({S.OTHER_FRACTION} AS DECIMAL(3,2))"
+    return "CASE " + " ".join(arms) + f" ELSE {other} END"
+
+
+def _int(c: str) -> str:
+    return f"CAST(nullif(trim({c}), '') AS INTEGER)"
+
+
+def _decode_sql(col: str, mapping: dict[str, str], default: str) -> str:
+    arms = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {arms} ELSE '{default}' END"
+
+
+_PREFIXES = _sql_list(S.STUDY_PREFIXES)
+_FIELDS = ", ".join(f'"{f}": "VARCHAR"' for f in schemas.POPULATION_FIELDS)
+
+# Staging, population staging, the five dimensions (attributes only) and both facts at
+# attribute grain, as SQL common table expressions over the raw tables. Reference SQL of the
+# star's reports starts with these.
+STAR_SQL_CTES = f"""
+WITH latest AS (
+  SELECT state, batch_year, batch_month, max(file_version) AS file_version
+  FROM admission_records GROUP BY state, batch_year, batch_month),
+landed_latest AS (
+  SELECT a.* FROM admission_records a
+  JOIN latest l ON a.state = l.state AND a.batch_year = l.batch_year
+   AND a.batch_month = l.batch_month AND a.file_version = l.file_version),
+staged AS (
+  SELECT * FROM landed_latest
+  WHERE substr(DIAG_PRINC, 1, 3) IN ({_PREFIXES})
+     OR substr(DIAG_SECUN, 1, 3) IN ({_PREFIXES})),
+chosen AS MATERIALIZED (
+  SELECT response_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY periods
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM population_responses WHERE http_status = 200) t WHERE rn = 1),
+parsed AS (
+  SELECT response_id, from_json(body, '[{{{_FIELDS}}}]') AS arr FROM chosen),
+elements AS (
+  SELECT response_id, unnest(arr) AS e, generate_subscripts(arr, 1) AS pos FROM parsed),
+pop AS (
+  SELECT response_id, e.NC, e.NN, e.MC, e.MN, e.V, e.D1C, e.D1N, e.D2C, e.D2N, e.D3C, e.D3N
+  FROM elements WHERE pos > 1),
+labels AS (
+  SELECT DISTINCT substr(D1C, 1, 6) AS code6, D1N FROM pop WHERE D1C IS NOT NULL),
+cal AS (
+  SELECT DISTINCT {_int("ANO_CMPT")} AS nu_ano, {_int("MES_CMPT")} AS nu_mes FROM staged
+  WHERE {_int("ANO_CMPT")} IS NOT NULL AND {_int("MES_CMPT")} IS NOT NULL),
+loc AS (
+  SELECT DISTINCT c.cd AS cd_municipio,
+    CASE WHEN c.cd LIKE '530%' THEN 'Brasília' ELSE trim(split_part(l.D1N, ' - ', 1)) END
+      AS no_municipio,
+    CASE WHEN c.cd LIKE '530%' THEN 'DF' ELSE trim(split_part(l.D1N, ' - ', 2)) END AS no_uf
+  FROM (SELECT DISTINCT MUNIC_RES AS cd FROM staged WHERE MUNIC_RES IS NOT NULL) c
+  LEFT JOIN labels l ON c.cd = l.code6),
+prof AS (
+  SELECT {_int("IDADE")} AS nu_idade,
+    {_decode_sql("SEXO", S.SEX_LABELS, S.UNKNOWN_SEX)} AS desc_sexo,
+    {_decode_sql("RACA_COR", S.RACE_LABELS, S.UNKNOWN_RACE)} AS desc_raca
+  FROM staged),
+pat AS (
+  SELECT DISTINCT nu_idade, desc_sexo, desc_raca,
+    CASE WHEN nu_idade >= 80 THEN '80 anos ou mais' WHEN nu_idade >= 70 THEN '70 a 79 anos'
+         WHEN nu_idade >= 60 THEN '60 a 69 anos' WHEN nu_idade >= 50 THEN '50 a 59 anos'
+         WHEN nu_idade >= 40 THEN '40 a 49 anos' ELSE '35 a 39 anos' END AS desc_faixa_etaria
+  FROM prof WHERE nu_idade >= 35),
+dia AS (
+  SELECT DISTINCT DIAG_PRINC AS cd_cid, {diagnosis_case_sql("DIAG_PRINC")} AS desc_doenca,
+    {diagnosis_case_sql("DIAG_PRINC", what="fraction")} AS nu_fap
+  FROM staged WHERE DIAG_PRINC IS NOT NULL),
+fac AS (
+  SELECT DISTINCT s.CNES AS cd_cnes,
+    CASE WHEN s.MUNIC_MOV LIKE '530%' THEN 'DF' ELSE trim(split_part(l.D1N, ' - ', 2)) END
+      AS no_uf
+  FROM staged s LEFT JOIN labels l ON s.MUNIC_MOV = l.code6 WHERE s.CNES IS NOT NULL),
+rows AS (
+  SELECT N_AIH, MUNIC_RES, DIAG_PRINC, CNES, {_int("ANO_CMPT")} AS nu_ano,
+    {_int("MES_CMPT")} AS nu_mes, {_int("IDADE")} AS nu_idade,
+    {_decode_sql("SEXO", S.SEX_LABELS, S.UNKNOWN_SEX)} AS desc_sexo,
+    {_decode_sql("RACA_COR", S.RACE_LABELS, S.UNKNOWN_RACE)} AS desc_raca,
+    {_int("DIAS_PERM")} AS dias, {_int("MORTE")} AS morte,
+    CAST(nullif(trim(VAL_TOT), '') AS DECIMAL(15,2)) AS valor
+  FROM staged),
+fact AS (
+  SELECT r.nu_ano, r.nu_mes, p.nu_idade, p.desc_sexo, p.desc_raca, p.desc_faixa_etaria,
+    lo.cd_municipio, lo.no_municipio, lo.no_uf AS no_uf_res, d.cd_cid, d.desc_doenca, d.nu_fap,
+    f.cd_cnes, f.no_uf AS no_uf_fac,
+    count(r.N_AIH) AS qt_internacoes, CAST(sum(r.morte) AS BIGINT) AS qt_mortes,
+    CAST(sum(r.dias) AS BIGINT) AS qt_dias_permanencia,
+    CAST(sum(r.valor * d.nu_fap) AS DECIMAL(15,2)) AS vl_total
+  FROM rows r
+  JOIN cal c ON r.nu_ano = c.nu_ano AND r.nu_mes = c.nu_mes
+  JOIN pat p ON r.nu_idade = p.nu_idade AND r.desc_sexo = p.desc_sexo
+            AND r.desc_raca = p.desc_raca
+  JOIN loc lo ON r.MUNIC_RES = lo.cd_municipio
+  JOIN dia d ON r.DIAG_PRINC = d.cd_cid
+  JOIN fac f ON r.CNES = f.cd_cnes
+  WHERE r.nu_ano BETWEEN {SMOKING.first_year} AND {SMOKING.last_year}
+    AND r.nu_idade >= {SMOKING.min_age}
+  GROUP BY ALL),
+popfact AS (
+  SELECT c.nu_ano, c.nu_mes, lo.cd_municipio, lo.no_municipio, lo.no_uf,
+    CAST(v.V AS BIGINT) AS nu_populacao_estimada
+  FROM pop v
+  JOIN cal c ON CAST(v.D2C AS INTEGER) = c.nu_ano
+  JOIN loc lo ON substr(v.D1C, 1, 6) = lo.cd_municipio
+  WHERE v.V IS NOT NULL AND v.V <> '...'),
+member_years AS (
+  SELECT cd_municipio, no_municipio, no_uf, nu_ano,
+    max(nu_populacao_estimada) AS person_years
+  FROM popfact GROUP BY ALL)
+"""
