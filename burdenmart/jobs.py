@@ -188,7 +188,7 @@ def quarantine_invalid_staged(spark, folder):
     return the quarantined rows."""
     passing, quarantined = Q.quarantine_invalid_staged(_staged(spark, folder))
     base = new_run_dir(spark, "quarantine")
-    ST.write_staged_admissions(passing, os.path.join(base, "clean"))
+    passing.write.mode("overwrite").parquet(os.path.join(base, "clean"))
     quarantined.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
     return spark.read.parquet(os.path.join(base, "quarantine")).select(*quarantined.columns)
 

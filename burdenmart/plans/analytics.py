@@ -21,6 +21,7 @@ from burdenmart.functions import (
 )
 from burdenmart.operators.filters import eligible
 from burdenmart.plans.staging import STAGED_COLUMNS, kept_by_diagnosis
+from burdenmart.plans.star import STAR_SQL_CTES, diagnosis_case_sql
 from burdenmart.study import SMOKING, Study
 
 
@@ -301,3 +302,139 @@ def write_audit_sample(sample: DataFrame, path: str) -> None:
     """Write the sample to an audit folder per batch."""
     sample.write.mode("overwrite").partitionBy("state", "batch_year", "batch_month").parquet(path)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each constant states one analysis in SQL over the raw tables (after the star's CTEs).
+
+def _i(c: str, t: str = "INTEGER") -> str:
+    return f"CAST(nullif(trim({c}), '') AS {t})"
+
+
+_GROUP = f"CASE WHEN DIAG_PRINC IS NOT NULL THEN {diagnosis_case_sql('DIAG_PRINC')} END"
+_ELIGIBLE = f"{_i('ANO_CMPT')} BETWEEN 2011 AND 2021 AND {_i('IDADE')} >= 35"
+
+TRAVEL_SHARE_BY_MUNICIPALITY_SQL = STAR_SQL_CTES + """,
+p AS (SELECT MUNIC_RES, MUNIC_MOV, count(*) AS n FROM staged WHERE MUNIC_RES IS NOT NULL
+      GROUP BY ALL),
+top AS (SELECT MUNIC_RES, MUNIC_MOV AS top_destination FROM (
+          SELECT *, row_number() OVER (PARTITION BY MUNIC_RES ORDER BY n DESC, MUNIC_MOV) AS r
+          FROM p WHERE MUNIC_MOV IS NOT NULL AND MUNIC_MOV <> MUNIC_RES) x WHERE r = 1)
+SELECT p.MUNIC_RES, CAST(sum(n) AS BIGINT) AS admissions,
+  CAST(coalesce(sum(n) FILTER (WHERE MUNIC_MOV IS NULL OR MUNIC_MOV <> p.MUNIC_RES), 0)
+    AS BIGINT) AS treated_elsewhere,
+  coalesce(sum(n) FILTER (WHERE MUNIC_MOV IS NULL OR MUNIC_MOV <> p.MUNIC_RES), 0)
+    / CAST(sum(n) AS DOUBLE) AS share_elsewhere,
+  max(top.top_destination) AS top_destination
+FROM p LEFT JOIN top USING (MUNIC_RES) GROUP BY p.MUNIC_RES
+"""
+
+PATIENT_FLOW_MATRIX_SQL = STAR_SQL_CTES + """
+SELECT hospital_state, residence_code, admissions,
+  CAST(admissions AS DOUBLE) / sum(admissions) OVER (PARTITION BY hospital_state) AS share
+FROM (SELECT state AS hospital_state, substr(MUNIC_RES, 1, 2) AS residence_code,
+        count(*) AS admissions FROM staged WHERE MUNIC_RES IS NOT NULL GROUP BY ALL) t
+"""
+
+ICU_DAYS_BY_GROUP_SQL = STAR_SQL_CTES + f"""
+SELECT desc_doenca, year, count(*) AS rows, count(u) AS rows_reported,
+  CAST(sum(u) AS BIGINT) AS icu_days,
+  CAST(count(*) FILTER (WHERE u > 0) AS DOUBLE) / nullif(count(u), 0) AS icu_share
+FROM (SELECT {_GROUP} AS desc_doenca, {_i('ANO_CMPT')} AS year,
+        {_i('UTI_MES_TO', 'BIGINT')} AS u FROM staged) t
+WHERE year IS NOT NULL GROUP BY ALL
+"""
+
+_PAID = STAR_SQL_CTES + f""",
+paid AS (SELECT {_GROUP} AS desc_doenca, {_i('ANO_CMPT')} AS year,
+           {_i('VAL_TOT', 'DECIMAL(15,2)')} AS v,
+           {diagnosis_case_sql('DIAG_PRINC', what='fraction')} AS f
+         FROM staged WHERE {_ELIGIBLE} AND nullif(trim(VAL_TOT), '') IS NOT NULL)"""
+
+COST_QUANTILES_BY_GROUP_SQL = _PAID + """,
+r AS (SELECT desc_doenca, v, row_number() OVER (PARTITION BY desc_doenca ORDER BY v) AS k,
+        count(*) OVER (PARTITION BY desc_doenca) AS n FROM paid)
+SELECT desc_doenca, max(n) AS n,
+  min(v) FILTER (WHERE k * 100 >= n * 50) AS p50,
+  min(v) FILTER (WHERE k * 100 >= n * 90) AS p90,
+  min(v) FILTER (WHERE k * 100 >= n * 99) AS p99,
+  CAST(avg(v) AS DOUBLE) AS mean_paid
+FROM r GROUP BY desc_doenca
+"""
+
+STAY_LENGTH_HISTOGRAM_SQL = STAR_SQL_CTES + f"""
+SELECT desc_doenca, bucket, count(*) AS rows FROM (
+  SELECT {_GROUP} AS desc_doenca,
+    CASE WHEN d >= 31 THEN '31+' WHEN d >= 15 THEN '15-30' WHEN d >= 8 THEN '8-14'
+         WHEN d >= 4 THEN '4-7' WHEN d >= 2 THEN '2-3' WHEN d >= 1 THEN '1' ELSE '0' END
+      AS bucket
+  FROM (SELECT *, {_i('DIAS_PERM')} AS d FROM staged) s
+  WHERE {_ELIGIBLE} AND d IS NOT NULL) t
+GROUP BY ALL
+"""
+
+LETHALITY_BY_FACILITY_SQL = STAR_SQL_CTES + f""",
+t AS (SELECT CNES AS cd_cnes, count(N_AIH) AS admissions,
+        count(*) FILTER (WHERE trim(MORTE) = '1') AS deaths
+      FROM staged WHERE {_ELIGIBLE} AND CNES IS NOT NULL GROUP BY CNES
+      HAVING count(N_AIH) >= 50)
+SELECT *, 100.0 * deaths / admissions AS lethality,
+  CAST(rank() OVER (ORDER BY 100.0 * deaths / admissions DESC) AS INTEGER) AS rank
+FROM t
+"""
+
+ATTRIBUTABLE_VS_TOTAL_COST_SQL = _PAID + """
+SELECT year, desc_doenca, CAST(sum(v) AS DECIMAL(25,2)) AS paid,
+  CAST(sum(v * f) AS DECIMAL(25,2)) AS attributable,
+  CAST(CAST(sum(v * f) AS DECIMAL(25,2)) AS DOUBLE) / nullif(CAST(sum(v) AS DOUBLE), 0)
+    AS share
+FROM paid GROUP BY ALL
+"""
+
+PROCEDURE_MIX_BY_GROUP_SQL = STAR_SQL_CTES + f"""
+SELECT desc_doenca, CAST(rank AS INTEGER) AS rank, PROC_REA, rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY desc_doenca ORDER BY rows DESC, PROC_REA) AS rank
+  FROM (SELECT {_GROUP} AS desc_doenca, PROC_REA, count(*) AS rows FROM staged
+        WHERE PROC_REA IS NOT NULL GROUP BY ALL) t) r
+WHERE rank <= 5
+"""
+
+STAY_CONTINUATIONS_SQL = STAR_SQL_CTES + f""",
+d AS (SELECT DISTINCT N_AIH, UF_ZI, ANO_CMPT, MES_CMPT, MUNIC_RES, MUNIC_MOV, SEXO, NASC, IDADE,
+        COD_IDADE, RACA_COR, DIAS_PERM, MORTE, DIAG_PRINC, DIAG_SECUN, VAL_TOT, CNES, DT_INTER
+      FROM staged WHERE N_AIH IS NOT NULL),
+m AS (SELECT N_AIH, {_i('ANO_CMPT')} * 12 + {_i('MES_CMPT')} - 1 AS mi,
+        {_i('DIAS_PERM', 'BIGINT')} AS days, {_i('VAL_TOT', 'DECIMAL(15,2)')} AS paid,
+        coalesce(trim(MORTE) = '1', false) AS died FROM d),
+g AS (SELECT N_AIH, count(DISTINCT mi) AS months, min(mi) AS f, max(mi) AS l,
+        CAST(sum(days) AS BIGINT) AS total_days,
+        CAST(sum(paid) AS DECIMAL(25,2)) AS total_paid,
+        CAST(max(CAST(died AS INTEGER)) AS INTEGER) AS died
+      FROM m WHERE mi IS NOT NULL GROUP BY N_AIH HAVING count(DISTINCT mi) >= 2)
+SELECT N_AIH, months, CAST(f // 12 AS INTEGER) AS first_year,
+  CAST(f % 12 + 1 AS INTEGER) AS first_month, CAST(l // 12 AS INTEGER) AS last_year,
+  CAST(l % 12 + 1 AS INTEGER) AS last_month, total_days, total_paid, died
+FROM g
+"""
+
+SMOOTHED_MUNICIPAL_RATES_SQL = STAR_SQL_CTES + f""",
+py AS (SELECT cd, CAST(sum(v) AS BIGINT) AS p FROM (
+         SELECT substr(D1C, 1, 6) AS cd, CAST(D2C AS INTEGER) AS y, max(CAST(V AS BIGINT)) AS v
+         FROM pop WHERE regexp_full_match(V, '[0-9]+') AND D1C IS NOT NULL
+           AND TRY_CAST(D2C AS INTEGER) BETWEEN 2011 AND 2021 GROUP BY ALL) t
+       GROUP BY cd HAVING sum(v) > 0),
+a AS (SELECT MUNIC_RES AS cd, count(*) AS a FROM staged
+      WHERE {_ELIGIBLE} AND N_AIH IS NOT NULL GROUP BY 1),
+t AS (SELECT py.cd, coalesce(a.a, 0) AS a, py.p, coalesce(a.a, 0) / CAST(py.p AS DOUBLE) AS r
+      FROM py LEFT JOIN a USING (cd)),
+g AS (SELECT sum(a) / CAST(sum(p) AS DOUBLE) AS m, CAST(sum(p) AS DOUBLE) AS sp,
+        count(*) AS n FROM t),
+k AS (SELECT greatest(0.0, sum(t.p * (t.r - g.m) * (t.r - g.m)) / max(g.sp)
+                          - max(g.m) * max(g.n) / max(g.sp)) AS k,
+        max(g.m) AS m FROM t, g)
+SELECT t.cd AS cd_municipio, CAST(t.a AS BIGINT) AS admissions, t.p AS person_years,
+  100000 * t.r AS raw_rate,
+  100000 * CASE WHEN k.k = 0 THEN k.m ELSE k.m + k.k / (k.k + k.m / t.p) * (t.r - k.m) END
+    AS smoothed_rate
+FROM t, k
+"""

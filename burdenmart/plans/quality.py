@@ -22,7 +22,7 @@ from burdenmart.functions import (
 )
 from burdenmart.operators.filters import cohort_predicate, prefix_predicate
 from burdenmart.plans.staging import STAGED_COLUMNS, diagnosis_kept
-from burdenmart.plans.star import place_labels
+from burdenmart.plans.star import STAR_SQL_CTES, _sql_list, place_labels
 from burdenmart.sources.admissions import latest_versions_only
 from burdenmart.sources.population import explode_elements, valid_successful
 from burdenmart.study import SMOKING, Study
@@ -284,3 +284,156 @@ def population_revisions(responses: DataFrame) -> DataFrame:
                      F.when(F.col("_in_new"), F.col("D2C")).otherwise(F.col("o_D2C")).alias("D2C"),
                      "old_v", "new_v", "old_name", "new_name", change.alias("change"))
             .filter(F.col("change").isNotNull()))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each constant states one check in SQL over the raw tables (after the star's CTEs).
+
+def _i(c: str) -> str:
+    return f"CAST(nullif(trim({c}), '') AS INTEGER)"
+
+
+_KEPT = (f"(substr(DIAG_PRINC, 1, 3) IN ({_sql_list(S.STUDY_PREFIXES)}) "
+         f"OR substr(DIAG_SECUN, 1, 3) IN ({_sql_list(S.STUDY_PREFIXES)}))")
+
+BATCH_AUDIT_SQL = f"""
+SELECT src_file, max(state) AS state, max(batch_year) AS batch_year,
+  max(batch_month) AS batch_month, max(file_version) AS file_version,
+  count(*) AS rows_read, count(*) FILTER (WHERE coalesce({_KEPT}, false)) AS rows_kept
+FROM admission_records GROUP BY src_file
+"""
+
+BATCH_STATUS_REPORT_SQL = """
+WITH per AS (SELECT src_file, count(*) AS n, max(landed_at) AS landed_at
+             FROM admission_records GROUP BY src_file),
+f AS (SELECT s.file_name, s.state, s.batch_year, s.batch_month, s.file_version,
+        coalesce(per.n, 0) AS rows_landed, per.landed_at
+      FROM source_files s LEFT JOIN per ON per.src_file = s.file_name)
+SELECT f.*, CASE WHEN rows_landed = 0 THEN 'missing'
+  WHEN max(CASE WHEN rows_landed > 0 THEN file_version END)
+       OVER (PARTITION BY state, batch_year, batch_month) > file_version THEN 'superseded'
+  ELSE 'loaded' END AS status
+FROM f
+"""
+
+LATE_ROWS_REPORT_SQL = STAR_SQL_CTES + f"""
+SELECT state, batch_year, batch_month, lag_months, count(*) AS rows FROM (
+  SELECT state, batch_year, batch_month,
+    (batch_year * 12 + batch_month) - ({_i("ANO_CMPT")} * 12 + {_i("MES_CMPT")}) AS lag_months
+  FROM landed_latest) t
+WHERE lag_months IS NOT NULL AND lag_months <> 0 GROUP BY ALL
+"""
+
+DUPLICATE_RECORDS_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM admission_records GROUP BY ALL),
+pf AS (SELECT src_file, sum(n) AS rows, count(*) AS distinct_rows FROM d GROUP BY src_file),
+rr AS (SELECT src_file, count(*) AS k FROM (
+         SELECT src_file, N_AIH FROM d WHERE N_AIH IS NOT NULL
+         GROUP BY ALL HAVING count(*) >= 2) x GROUP BY src_file)
+SELECT pf.src_file, CAST(rows AS BIGINT) AS rows, distinct_rows,
+  CAST(rows - distinct_rows AS BIGINT) AS repeated_rows,
+  coalesce(rr.k, 0) AS repeated_record_numbers
+FROM pf LEFT JOIN rr USING (src_file)
+"""
+
+FIELD_COMPLETENESS_BY_YEAR_SQL = STAR_SQL_CTES + " " + " UNION ALL ".join(
+    f"""SELECT batch_year, '{c}' AS column, count(*) AS rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '') AS blanks,
+  count(*) FILTER (WHERE trim({c}) <> '' AND {c} <> trim({c})) AS padded
+FROM landed_latest GROUP BY batch_year""" for c in schemas.SOURCE_COLUMNS)
+
+COHORT_FUNNEL_SQL = STAR_SQL_CTES + f"""
+SELECT batch_year, count(*) AS landed,
+  count(*) FILTER (WHERE k) AS kept, count(*) FILTER (WHERE k AND e) AS eligible,
+  count(*) FILTER (WHERE k AND e AND N_AIH IS NOT NULL) AS eligible_with_record
+FROM (SELECT batch_year, N_AIH, coalesce({_KEPT}, false) AS k,
+        coalesce({_i("ANO_CMPT")} BETWEEN 2011 AND 2021 AND {_i("IDADE")} >= 35, false) AS e
+      FROM landed_latest) t
+GROUP BY batch_year
+"""
+
+QUARANTINE_INVALID_STAGED_SQL = STAR_SQL_CTES + """,
+c AS (SELECT *,
+  nullif(trim(ANO_CMPT), '') IS NOT NULL AND NOT regexp_full_match(trim(ANO_CMPT), '[0-9]+')
+    AS b1,
+  nullif(trim(MES_CMPT), '') IS NOT NULL AND (NOT regexp_full_match(trim(MES_CMPT), '[0-9]+')
+    OR TRY_CAST(trim(MES_CMPT) AS INTEGER) NOT BETWEEN 1 AND 12) AS b2,
+  nullif(trim(IDADE), '') IS NOT NULL AND NOT regexp_full_match(trim(IDADE), '[0-9]+') AS b3,
+  nullif(trim(DIAS_PERM), '') IS NOT NULL AND NOT regexp_full_match(trim(DIAS_PERM), '[0-9]+')
+    AS b4,
+  nullif(trim(MORTE), '') IS NOT NULL AND NOT regexp_full_match(trim(MORTE), '[0-9]+') AS b5,
+  nullif(trim(VAL_TOT), '') IS NOT NULL
+    AND NOT regexp_full_match(trim(VAL_TOT), '[0-9]+(\\.[0-9]{1,2})?') AS b6
+  FROM staged)
+SELECT N_AIH, UF_ZI, ANO_CMPT, MES_CMPT, MUNIC_RES, MUNIC_MOV, SEXO, NASC, IDADE, COD_IDADE,
+  RACA_COR, DIAS_PERM, MORTE, DIAG_PRINC, DIAG_SECUN, VAL_TOT, CNES, DT_INTER,
+  state, batch_year, batch_month,
+  concat_ws(',', CASE WHEN b1 THEN 'ANO_CMPT' END, CASE WHEN b2 THEN 'MES_CMPT' END,
+    CASE WHEN b3 THEN 'IDADE' END, CASE WHEN b4 THEN 'DIAS_PERM' END,
+    CASE WHEN b5 THEN 'MORTE' END, CASE WHEN b6 THEN 'VAL_TOT' END) AS reason
+FROM c WHERE b1 OR b2 OR b3 OR b4 OR b5 OR b6
+"""
+
+SECONDARY_ONLY_SHARE_SQL = STAR_SQL_CTES + f"""
+SELECT year, staged, principal, staged - principal AS secondary_only,
+  CAST(staged - principal AS DOUBLE) / staged AS share_secondary_only
+FROM (SELECT {_i("ANO_CMPT")} AS year, count(*) AS staged,
+        count(*) FILTER (WHERE substr(DIAG_PRINC, 1, 3) IN ({_sql_list(S.STUDY_PREFIXES)}))
+          AS principal
+      FROM staged GROUP BY 1) t
+"""
+
+LOCALITY_LABEL_CONFLICTS_SQL = STAR_SQL_CTES + """
+SELECT substr(D1C, 1, 6) AS cd_municipio, count(DISTINCT D1N) AS n_labels,
+  list_sort(list_distinct(list(D1N))) AS labels, count(*) AS elements
+FROM pop WHERE D1C IS NOT NULL GROUP BY 1 HAVING count(DISTINCT D1N) >= 2
+"""
+
+FACILITY_STATE_CONFLICTS_SQL = STAR_SQL_CTES + """,
+st AS (SELECT DISTINCT code6, trim(split_part(D1N, ' - ', 2)) AS s FROM labels),
+rl AS (SELECT DISTINCT r.rid, r.CNES,
+         CASE WHEN r.MUNIC_MOV LIKE '530%' THEN 'DF' ELSE st.s END AS label
+       FROM (SELECT row_number() OVER () AS rid, CNES, MUNIC_MOV FROM staged
+             WHERE CNES IS NOT NULL) r
+       LEFT JOIN st ON r.MUNIC_MOV = st.code6),
+pl AS (SELECT CNES, label, count(*) AS n FROM rl GROUP BY ALL),
+tot AS (SELECT CNES, count(*) AS rows FROM staged WHERE CNES IS NOT NULL GROUP BY CNES),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CNES ORDER BY n DESC,
+             label ASC NULLS LAST) AS r FROM pl)
+SELECT k.CNES AS cd_cnes, count(*) AS n_states,
+  list_sort(list(label) FILTER (WHERE label IS NOT NULL)) AS states, max(tot.rows) AS rows,
+  max(tot.rows) - max(CASE WHEN r = 1 THEN n END) AS minority_rows
+FROM ranked k JOIN tot USING (CNES) GROUP BY k.CNES HAVING count(*) >= 2
+"""
+
+UNMATCHED_RESIDENCE_CODES_SQL = STAR_SQL_CTES + """
+SELECT MUNIC_RES AS cd_municipio, count(*) AS rows, MUNIC_RES LIKE '530%' AS forced_df
+FROM staged WHERE MUNIC_RES IS NOT NULL
+  AND MUNIC_RES NOT IN (SELECT code6 FROM labels WHERE code6 IS NOT NULL)
+GROUP BY MUNIC_RES
+"""
+
+POPULATION_QUALITY_REPORT_SQL = STAR_SQL_CTES + """,
+pc AS (SELECT D2C, D1C, count(*) AS n FROM pop GROUP BY ALL)
+SELECT p.D2C, count(*) AS elements,
+  count(*) FILTER (WHERE regexp_full_match(V, '[0-9]+')) AS numeric,
+  count(*) FILTER (WHERE V = '...') AS not_available,
+  count(*) FILTER (WHERE V IS NULL) AS missing,
+  count(*) FILTER (WHERE V IS NOT NULL AND V <> '...' AND NOT regexp_full_match(V, '[0-9]+'))
+    AS other,
+  count(DISTINCT D1C) AS municipalities,
+  (SELECT count(*) FROM pc WHERE pc.D2C IS NOT DISTINCT FROM p.D2C AND pc.D1C IS NOT NULL
+     AND pc.n >= 2) AS repeated_codes
+FROM pop p GROUP BY p.D2C
+"""
+
+POPULATION_BY_STATE_YEAR_SQL = STAR_SQL_CTES + """,
+pc AS (SELECT trim(split_part(D1N, ' - ', 2)) AS no_uf, CAST(D2C AS INTEGER) AS year, D1C,
+         max(CAST(V AS BIGINT)) AS v
+       FROM pop WHERE regexp_full_match(V, '[0-9]+') GROUP BY ALL),
+t AS (SELECT no_uf, year, count(DISTINCT D1C) AS municipalities,
+        CAST(sum(v) AS BIGINT) AS population FROM pc GROUP BY ALL)
+SELECT t.*, 100.0 * (CAST(t.population AS DOUBLE) / o.population - 1) AS growth_pct
+FROM t LEFT JOIN t o ON o.no_uf IS NOT DISTINCT FROM t.no_uf AND o.year = t.year - 1
+"""
