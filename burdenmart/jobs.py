@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenmart.plans import analytics as A
+from burdenmart.plans import flows as FL
 from burdenmart.plans import inputs
 from burdenmart.plans import integrity as I
 from burdenmart.plans import quality as Q
@@ -290,3 +291,13 @@ def audit_sample_by_batch(spark, folder):
     return spark.read.parquet(out).select(*sample.columns)
 
 
+
+
+# ---------------------------------------------------------------- flow graph
+
+def health_regions_by_flow(spark, folder):
+    return FL.health_regions_by_flow(_staged(spark, folder))
+
+
+def referral_centrality(spark, folder):
+    return FL.referral_centrality(_staged(spark, folder))
