@@ -108,3 +108,10 @@ def write_sql(df: DataFrame, url: str, table: str, ddl: str | None = None,
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
