@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burdenmart.plans import analytics as A
 from burdenmart.plans import flows as FL
 from burdenmart.plans import inputs
 from burdenmart.plans import integrity as I
+from burdenmart.plans import models as M
 from burdenmart.plans import quality as Q
 from burdenmart.plans import reports as R
 from burdenmart.plans import staging as ST
@@ -301,3 +303,38 @@ def health_regions_by_flow(spark, folder):
 
 def referral_centrality(spark, folder):
     return FL.referral_centrality(_staged(spark, folder))
+
+
+# ---------------------------------------------------------------- models
+
+def death_risk_model(spark, folder):
+    return M.death_risk_model(_staged(spark, folder), new_run_dir(spark, "death_risk_model"))
+
+
+def stay_length_model(spark, folder):
+    return M.stay_length_model(_staged(spark, folder), new_run_dir(spark, "stay_length_model"))
+
+
+def municipality_rate_clusters(spark, folder):
+    """Clusters of residence municipalities by admission rate per disease group."""
+    star = star_of(spark, folder)
+    fact = R.admissions_with(star, "locality", "diagnosis")
+    adm = fact.groupBy("cd_municipio", "desc_doenca").agg(R.total_admissions())
+    py = (R.member_years(star).join(star.locality, F.col("Id_localidade") ==
+                                    F.col("sk_localidade"))
+          .groupBy("cd_municipio").agg(F.sum("person_years").alias("person_years")))
+    rates = adm.join(py.filter(F.col("person_years") > 0), "cd_municipio")
+    return M.municipality_rate_clusters(rates)
+
+
+def admissions_forecast(spark, folder):
+    """Monthly attributable admissions and cost per residence state, next twelve months."""
+    star = star_of(spark, folder)
+    monthly = (R.admissions_with(star, "locality", "calendar")
+               .withColumnRenamed("no_uf_locality", "no_uf")
+               .groupBy("no_uf", "nu_ano", "nu_mes").agg(R.total_admissions(), R.total_cost()))
+    return M.admissions_forecast(monthly)
+
+
+def cost_anomaly_flags(spark, folder):
+    return M.cost_anomaly_flags(_staged(spark, folder))
