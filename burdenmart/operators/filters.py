@@ -17,15 +17,21 @@ def select_present(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def prefix_predicate(col: str | Column, prefixes: Iterable[str]) -> Column:
-    """OR of ``startswith`` over the prefixes; NULL never matches.
+    """True when the text starts with one of the prefixes (case-sensitive, untrimmed);
+    NULL never matches.
 
-    Left as a plain OR (no ``coalesce``) so Spark can push it into the Parquet scan.
+    Prefixes are grouped by length and tested as ``substring(c, 1, L) IN (set)``, a hash
+    lookup per length. It is equivalent to an OR of ``startswith`` and, unlike a long OR
+    chain, stays small enough for whole-stage code generation.
     """
     c = F.col(col) if isinstance(col, str) else col
-    terms = [c.startswith(p) for p in prefixes]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out | t
+    by_length: dict[int, list[str]] = {}
+    for p in prefixes:
+        by_length.setdefault(len(p), []).append(p)
+    out = None
+    for length in sorted(by_length):
+        term = F.substring(c, 1, length).isin(by_length[length])
+        out = term if out is None else out | term
     return out
 
 

@@ -240,15 +240,17 @@ def smoothed_municipal_rates(staged: DataFrame, population: DataFrame,
     t = (py.join(counts, ["cd_municipio"], "left")
          .withColumn("admissions", F.coalesce("admissions", F.lit(0)).cast("long"))
          .withColumn("_r", F.col("admissions") / F.col("person_years")))
+    # One pass gives every moment: sum P (r - m)^2 = sum A^2 / P - 2 m sum A + m^2 sum P.
     totals = t.agg(F.sum("admissions").alias("a"), F.sum("person_years").alias("p"),
-                   F.count(F.lit(1)).alias("n")).first()
+                   F.count(F.lit(1)).alias("n"),
+                   F.sum(F.col("admissions").cast("double") ** 2 / F.col("person_years"))
+                   .alias("a2p")).first()
     if not totals["p"]:
         return t.select("cd_municipio", "admissions", "person_years",
                         (F.col("_r") * per).alias("raw_rate"),
                         (F.col("_r") * per).alias("smoothed_rate"))
     m = totals["a"] / totals["p"]
-    s2 = t.agg(F.sum(F.col("person_years") * (F.col("_r") - F.lit(m)) ** 2)).first()[0]
-    s2 = (s2 or 0.0) / totals["p"]
+    s2 = max(0.0, totals["a2p"] - 2 * m * totals["a"] + m * m * totals["p"]) / totals["p"]
     k = max(0.0, s2 - m * totals["n"] / totals["p"])
     if k == 0.0:
         smoothed = F.lit(m)

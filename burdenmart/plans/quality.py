@@ -24,7 +24,7 @@ from burdenmart.operators.filters import cohort_predicate, prefix_predicate
 from burdenmart.plans.staging import STAGED_COLUMNS, diagnosis_kept
 from burdenmart.plans.star import STAR_SQL_CTES, _sql_list, place_labels
 from burdenmart.sources.admissions import latest_versions_only
-from burdenmart.sources.population import explode_elements, valid_successful
+from burdenmart.sources.population import parse_body
 from burdenmart.study import SMOKING, Study
 
 BATCH = list(schemas.BATCH_COLUMNS)
@@ -255,13 +255,18 @@ def population_by_state_year(population: DataFrame) -> DataFrame:
 def population_revisions(responses: DataFrame) -> DataFrame:
     """Values revised, added or removed between the last two valid responses of each
     period list (elements matched on code and year, first element in body order)."""
-    valid = valid_successful(responses)
+    parsed = (responses.filter(F.col("http_status") == 200)
+              .select("periods", "fetched_at", "response_id",
+                      parse_body("body", strict=False).alias("_elements"))
+              .filter(F.col("_elements").isNotNull()))
     w = Window.partitionBy("periods").orderBy(F.col("fetched_at").desc(),
                                               F.col("response_id").desc())
-    ranked = valid.withColumn("_age", F.row_number().over(w)).filter(F.col("_age") <= 2)
+    ranked = parsed.withColumn("_age", F.row_number().over(w)).filter(F.col("_age") <= 2)
     with_pair = ranked.withColumn("_pairs", F.count(F.lit(1)).over(Window.partitionBy("periods")))
     pairs = with_pair.filter(F.col("_pairs") == 2)
-    elements = explode_elements(pairs, strict=True, keep=("periods", "_age"))
+    exploded = pairs.select("periods", "_age", F.posexplode("_elements").alias("pos", "_e"))
+    elements = exploded.filter(F.col("pos") > 0).select(
+        "periods", "_age", "pos", *[F.col("_e")[f].alias(f) for f in schemas.POPULATION_FIELDS])
     first = (elements.withColumn("_k", F.row_number().over(
         Window.partitionBy("periods", "_age", "D1C", "D2C").orderBy("pos")))
         .filter(F.col("_k") == 1).select("periods", "_age", "D1C", "D2C", "V", "D1N"))

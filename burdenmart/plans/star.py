@@ -272,16 +272,17 @@ def build_dimensions(staged: DataFrame, population: DataFrame,
 
 
 def build_star(staged: DataFrame, population: DataFrame, folder: str | None = None,
-               study: Study = SMOKING) -> Star:
+               study: Study = SMOKING, copy_staging: bool = True) -> Star:
     """Build the star of one run.
 
     With ``folder``, both staging tables, the dimensions and the facts are written there
     in dependency order (each read back before the next step uses it) and dimension sizes
     are counted so the fact joins broadcast only dimensions of a checked size. Without a
-    folder the star stays a set of lazy plans.
+    folder the star stays a set of lazy plans. ``copy_staging=False`` skips writing the
+    staging tables when they are already materialised.
     """
     sizes: dict[str, int] = {}
-    if folder is not None:
+    if folder is not None and copy_staging:
         staged = materialize(staged, os.path.join(folder, TABLE_NAMES["staged"]))
         population = materialize(population, os.path.join(folder, TABLE_NAMES["population"]))
     dims = build_dimensions(staged, population, study)

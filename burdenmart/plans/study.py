@@ -12,22 +12,40 @@ from burdenmart.plans import inputs
 from burdenmart.plans.reports import report_overview
 from burdenmart.plans.staging import stage_admissions, stage_population
 from burdenmart.plans.star import TABLE_NAMES, Star, build_star
-from burdenmart.sources.tables import new_run_dir, work_dir
+from burdenmart.sources.tables import materialize, new_run_dir, work_dir
 from burdenmart.study import SMOKING, Study
 
 PUBLISHED_DIR = "published"
 
 _STARS: dict[tuple, Star] = {}
+_STAGED: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 
-def staged_inputs(spark: SparkSession, folder: str, study: Study = SMOKING,
-                  load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Staged admissions and staged population of the raw inputs in ``folder`` (lazy)."""
+def stage_inputs(spark: SparkSession, folder: str, study: Study = SMOKING,
+                 load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lazy plans staging the admissions and the population responses in ``folder``."""
     staged = stage_admissions(inputs.landed_admissions(spark, folder), study, load_time)
     population = stage_population(inputs.population_responses(spark, folder), load_time)
     return staged, population
 
 
+def staged_inputs(spark: SparkSession, folder: str, study: Study = SMOKING
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Staged admissions and staged population of ``folder``, staged once per application.
+
+    The first call writes both staging tables under the work folder; later calls read
+    them back, so every analysis scans the staged columns it needs instead of re-reading
+    the landed files and re-parsing the population responses.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
+    if key not in _STAGED:
+        staged, population = stage_inputs(spark, folder, study)
+        run = new_run_dir(spark, "staging")
+        _STAGED[key] = (materialize(staged, os.path.join(run, TABLE_NAMES["staged"])),
+                        materialize(population, os.path.join(run, TABLE_NAMES["population"])))
+    return _STAGED[key]
+
+
 def star_of(spark: SparkSession, folder: str, study: Study = SMOKING) -> Star:
     """The materialised star of the inputs in ``folder``, built once per Spark application.
 
@@ -36,7 +54,8 @@ def star_of(spark: SparkSession, folder: str, study: Study = SMOKING) -> Star:
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
     if key not in _STARS:
         staged, population = staged_inputs(spark, folder, study)
-        _STARS[key] = build_star(staged, population, new_run_dir(spark, "star"), study)
+        _STARS[key] = build_star(staged, population, new_run_dir(spark, "star"), study,
+                                 copy_staging=False)
     return _STARS[key]
 
 
@@ -53,7 +72,7 @@ def run_study(spark: SparkSession, folder: str, warehouse: str | None = None,
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + \
         uuid.uuid4().hex[:8]
     run_folder = os.path.join(warehouse, "runs", run_id)
-    staged, population = staged_inputs(spark, folder, study)
+    staged, population = stage_inputs(spark, folder, study)
     star = build_star(staged, population, run_folder, study)
     publish_run(spark, warehouse, run_id)
     return report_overview(star)
@@ -92,4 +111,5 @@ def published_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame
     return spark.read.parquet(os.path.join(warehouse, "runs", run_id, name))
 
 
-__all__ = ["run_study", "star_of", "staged_inputs", "published_table", "TABLE_NAMES"]
+__all__ = ["run_study", "star_of", "stage_inputs", "staged_inputs", "published_table",
+           "TABLE_NAMES"]

@@ -9,10 +9,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_prefix_filter_reaches_the_scan(spark, small):
+def test_staging_scan_is_pruned_and_filter_compiled(spark, small):
     plan = _plan(stage_admissions(inputs.landed_admissions(spark, small)))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "DIAG_PRINC" in line]
-    assert scans and all("PushedFilters: [Or(" in line for line in scans)
+    assert scans and all("UTI_MES_TO" not in line and "PROC_REA" not in line for line in scans)
+    assert "INSET" in plan.upper() or "IN (" in plan.upper()
+    assert "Python" not in plan
 
 
 def test_fact_joins_broadcast_and_stay_in_the_jvm(spark, small, tmp_path):
