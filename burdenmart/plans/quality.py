@@ -24,7 +24,7 @@ from burdenmart.operators.filters import cohort_predicate, prefix_predicate
 from burdenmart.plans.staging import STAGED_COLUMNS, diagnosis_kept
 from burdenmart.plans.star import STAR_SQL_CTES, _sql_list, place_labels
 from burdenmart.sources.admissions import latest_versions_only
-from burdenmart.sources.population import parse_body
+from burdenmart.sources.population import parse_body, spread_bodies
 from burdenmart.study import SMOKING, Study
 
 BATCH = list(schemas.BATCH_COLUMNS)
@@ -255,7 +255,7 @@ def population_by_state_year(population: DataFrame) -> DataFrame:
 def population_revisions(responses: DataFrame) -> DataFrame:
     """Values revised, added or removed between the last two valid responses of each
     period list (elements matched on code and year, first element in body order)."""
-    parsed = (responses.filter(F.col("http_status") == 200)
+    parsed = (spread_bodies(responses.filter(F.col("http_status") == 200))
               .select("periods", "fetched_at", "response_id",
                       parse_body("body", strict=False).alias("_elements"))
               .filter(F.col("_elements").isNotNull()))

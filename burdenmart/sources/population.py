@@ -31,12 +31,24 @@ def parse_body(body: str = "body", strict: bool = True):
     return F.from_json(F.col(body), schemas.POPULATION_BODY, options)
 
 
+def spread_bodies(responses: DataFrame) -> DataFrame:
+    """Spread responses over tasks by id so large bodies are parsed in parallel.
+
+    A response table has few rows holding megabytes each; left alone they sit in one
+    file split and would be parsed one after another in a single task.
+    """
+    n = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(n, "response_id")
+
+
 def explode_elements(responses: DataFrame, strict: bool = True,
                      keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """One row per element of each body after the header element (position 0).
 
     ``pos`` is the element's position in its body, so body order can be recovered.
     """
+    if "response_id" in responses.columns:
+        responses = spread_bodies(responses)
     parsed = responses.select(*keep, parse_body("body", strict).alias("_elements"))
     exploded = parsed.select(*keep, F.posexplode("_elements").alias("pos", "_e"))
     return exploded.filter(F.col("pos") > 0).select(
