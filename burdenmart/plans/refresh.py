@@ -138,10 +138,10 @@ def _snapshot(df: DataFrame) -> DataFrame:
 
 
 def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population: DataFrame,
-                 version: int, study: Study = SMOKING) -> None:
+                 study: Study = SMOKING) -> None:
     """Apply landed admission rows (any files, any versions) to the stored star."""
-    had_staging = exists(spark, os.path.join(staging_path(folder), "_ledger"))
-    had_fact = exists(spark, os.path.join(fact_path(folder), "_ledger"))
+    had_staging = versioned.has_ledger(spark, staging_path(folder))
+    had_fact = versioned.has_ledger(spark, fact_path(folder))
     active_before = old_months = None
     if had_staging:
         before = read_staged(spark, folder)
@@ -189,6 +189,4 @@ def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population
                            dims["diagnosis"], facility, study)
     typed = fact.select(*[F.col(n).cast(t).alias(n)
                           for n, t in schemas.ddl_fields(schemas.FACT_ADMISSIONS)])
-    versioned.write_versions(typed.withColumn(versioned.VERSION, F.lit(version)),
-                             month_keys.withColumn(versioned.VERSION, F.lit(version)),
-                             fact_path(folder), FACT_KEY)
+    versioned.write_versions(typed, month_keys, fact_path(folder), FACT_KEY)

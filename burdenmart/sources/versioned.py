@@ -1,20 +1,28 @@
-"""Tables whose partitions are replaced by newer versions without deleting anything.
-
-A versioned table is a Parquet folder partitioned by its key columns plus ``_version``,
-and a ledger folder of (key..., _version) rows that is only appended to. The current
-contents are the rows whose version is the ledger's highest for their key. Writing a
-version again overwrites only that version's partition, so replays are idempotent, and a
-newer version replaces an older one even when it has no rows at all.
+"""Tables whose keyed slices are replaced by newer ones without deleting anything.
+
+A versioned table is a Parquet folder partitioned by ``_version`` (one folder per write)
+and a ledger of (key..., _rank, _version) rows that is only appended to. For each key the
+current slice is the one whose ledger row has the highest ``_rank`` (for staging, the file
+version), ties going to the latest write. Readers take each key's rows from the write its
+current ledger row names.
+
+A write of a slice with a higher or equal rank replaces the key's rows even when the new
+slice is empty; a lower rank changes nothing. Data is written before the ledger, so a
+failure in between leaves the previous slices current, and a replayed write only adds
+another, identical, slice.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burdenmart.sources.tables import path_exists
+
 VERSION = "_version"
+RANK = "_rank"
 
 
 def _ledger(path: str) -> str:
@@ -25,34 +33,51 @@ def _data(path: str) -> str:
     return os.path.join(path, "data")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def has_ledger(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, _ledger(path))
 
 
 def current_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """(key..., _version) of the current version of every key, or None for a new table."""
-    if not _exists(spark, _ledger(path)):
+    """(key..., _rank, _version) of every key's current slice, or None for a new table.
+
+    One row per key: bounded by the number of keys (batches, calendar months).
+    """
+    if not has_ledger(spark, path):
         return None
-    return spark.read.parquet(_ledger(path)).groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+    ledger = spark.read.parquet(_ledger(path))
+    w = Window.partitionBy(*keys).orderBy(F.col(RANK).desc(), F.col(VERSION).desc())
+    return (ledger.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
+            .select(*keys, RANK, VERSION))
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """A write id larger than every id in the ledger."""
+    if not has_ledger(spark, path):
+        return 1
+    top = spark.read.parquet(_ledger(path)).agg(F.max(VERSION)).first()[0]
+    return (top or 0) + 1
 
 
-def write_versions(df: DataFrame, versions: DataFrame, path: str, keys: list[str]) -> None:
-    """Write ``df`` (with key columns and ``_version``) and record ``versions``.
+def write_versions(df: DataFrame, slices: DataFrame, path: str, keys: list[str]) -> int:
+    """Write the rows of ``df`` as new slices for the keys listed in ``slices``.
 
-    ``versions`` lists every (key, version) being published, including ones without rows.
-    Data is written first and the ledger second, so a failure in between leaves the table
-    showing the previous versions.
+    ``slices`` holds the keys being replaced, including keys whose new slice has no rows,
+    with their ``_rank``; without a ``_rank`` column the write id is the rank, so the
+    newest write wins. Returns the write id.
     """
-    (df.hint("rebalance", *keys, VERSION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys, VERSION)
-     .parquet(_data(path)))
-    versions.select(*keys, VERSION).write.mode("append").parquet(_ledger(path))
+    spark = df.sparkSession
+    version = next_version(spark, path)
+    if RANK not in slices.columns:
+        slices = slices.withColumn(RANK, F.lit(version))
+    (df.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(_data(path)))
+    (slices.select(*keys, RANK).withColumn(VERSION, F.lit(version))
+     .write.mode("append").parquet(_ledger(path)))
+    return version
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """The current rows: each key's partition of its highest recorded version."""
+    """The current rows: each key's rows from the write its current slice names."""
     versions = current_versions(spark, path, keys)
     reader = spark.read
     if schema is not None:
@@ -60,4 +85,5 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -
     data = reader.option("basePath", _data(path)).parquet(_data(path))
     if versions is None:
         return data.limit(0).drop(VERSION)
-    return data.join(F.broadcast(versions), keys + [VERSION], "left_semi").drop(VERSION)
+    return (data.join(F.broadcast(versions.drop(RANK)), keys + [VERSION], "left_semi")
+            .drop(VERSION))

@@ -1,9 +1,8 @@
 """The admission fact kept current as admission files land (Structured Streaming).
 
 Each micro-batch of landed files is applied to a stored star with
-:func:`burdenmart.plans.refresh.apply_landed`, using the micro-batch id as the version of
-the months it rewrites, so a replayed micro-batch rewrites the same months with the same
-rows. Offsets and commits live in the checkpoint.
+:func:`burdenmart.plans.refresh.apply_landed`; a replayed micro-batch publishes the same
+rows again, so nothing is lost or doubled. Offsets and commits live in the checkpoint.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ def fact_stream(spark: SparkSession, landing: str, folder: str, checkpoint: str,
                 files_per_trigger: int | None = None,
                 available_now: bool = True) -> StreamingQuery:
     """Start keeping the star in ``folder`` current with the files landing in ``landing``."""
-    def each(batch: DataFrame, epoch: int) -> None:
-        apply_landed(spark, folder, batch, population, epoch + 1, study)
+    def each(batch: DataFrame, _epoch: int) -> None:
+        apply_landed(spark, folder, batch, population, study)
 
     writer = (landed_stream(spark, landing, files_per_trigger).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint))

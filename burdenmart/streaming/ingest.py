@@ -38,26 +38,27 @@ def publish_batches(rows: DataFrame, staging: str, study: Study = SMOKING,
                     load_time: dt.datetime | None = None) -> DataFrame:
     """Stage one micro-batch of landed rows into the versioned staging table.
 
-    Returns the (state, batch_year, batch_month, _version) published by this call: the
-    batches whose staged rows changed.
+    For every batch in ``rows`` the highest file version offered is staged if it is at
+    least the batch's current version; its kept rows (possibly none) become the batch's
+    rows. Returns (state, batch_year, batch_month, _rank) of the batches replaced.
     """
     spark = rows.sparkSession
-    offered = rows.groupBy(*BATCH).agg(F.max("file_version").alias(versioned.VERSION))
+    offered = rows.groupBy(*BATCH).agg(F.max("file_version").alias(versioned.RANK))
     current = versioned.current_versions(spark, staging, BATCH)
     if current is not None:
-        newer = (offered.join(current.withColumnRenamed(versioned.VERSION, "_current"),
-                              BATCH, "left")
+        newer = (offered.join(F.broadcast(current.select(
+                     *BATCH, F.col(versioned.RANK).alias("_current"))), BATCH, "left")
                  .filter(F.col("_current").isNull()
-                         | (F.col(versioned.VERSION) >= F.col("_current")))
+                         | (F.col(versioned.RANK) >= F.col("_current")))
                  .drop("_current"))
     else:
         newer = offered
     work_dir(spark)
     newer = newer.checkpoint(eager=True)
-    kept = (rows.withColumnRenamed("file_version", versioned.VERSION)
-            .join(F.broadcast(newer), BATCH + [versioned.VERSION], "left_semi")
+    kept = (rows.withColumnRenamed("file_version", versioned.RANK)
+            .join(F.broadcast(newer), BATCH + [versioned.RANK], "left_semi")
             .filter(diagnosis_kept(rows, study)))
-    staged = stamp_load_time(kept.select(*STAGED_COLUMNS, versioned.VERSION), load_time)
+    staged = stamp_load_time(kept.select(*STAGED_COLUMNS), load_time)
     versioned.write_versions(staged, newer, staging, BATCH)
     return newer
 

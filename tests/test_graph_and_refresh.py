@@ -53,10 +53,10 @@ def test_refresh_equals_full_rebuild(spark, small, tmp_path):
         "percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(landed_at))")).first()[0]
     at = F.timestamp_micros(F.lit(int(cutoff)))
     folder = str(tmp_path / "star")
-    apply_landed(spark, folder, landed.filter(F.col("landed_at") <= at), population, 1)
-    apply_landed(spark, folder, landed.filter(F.col("landed_at") > at), population, 2)
+    apply_landed(spark, folder, landed.filter(F.col("landed_at") <= at), population)
+    apply_landed(spark, folder, landed.filter(F.col("landed_at") > at), population)
     before_replay = read_fact(spark, folder).collect()
-    apply_landed(spark, folder, landed.filter(F.col("landed_at") > at), population, 2)
+    apply_landed(spark, folder, landed.filter(F.col("landed_at") > at), population)
     assert sorted(read_fact(spark, folder).collect()) == sorted(before_replay)
     dims = stored_dimensions(spark, folder)
     stored = Star(None, None, dims["calendar"], dims["locality"], dims["patient"],
