@@ -86,7 +86,8 @@ def add_members(spark: SparkSession, path: str, key: str, natural: list[str],
         offset = current.agg(F.max(key)).first()[0] or 0
     else:
         fresh, offset = candidates, 0
-    keyed = surrogate_keys(fresh, key, natural)
+    fresh = _snapshot(fresh)
+    keyed = surrogate_keys(fresh, key, natural, rows=fresh.count())
     keyed = keyed.withColumn(key, F.col(key) + F.lit(offset))
     keyed.write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -338,8 +338,12 @@ def denormalized_admissions(star: Star) -> DataFrame:
 
 
 def write_denormalized(df: DataFrame, path: str) -> None:
-    """Write the flat export partitioned by year."""
-    df.write.mode("overwrite").partitionBy("nu_ano").parquet(path)
+    """Write the flat export partitioned by year.
+
+    A rebalance on the year gathers each year's rows into few tasks (adaptive execution
+    splits a large year), so each year folder gets a few files instead of one per task.
+    """
+    df.hint("rebalance", "nu_ano").write.mode("overwrite").partitionBy("nu_ano").parquet(path)
 
 
 # ---------------------------------------------------------------- reference SQL

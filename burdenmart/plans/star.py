@@ -45,12 +45,19 @@ def calendar_members(staged: DataFrame) -> DataFrame:
             .na.drop(how="any").distinct())
 
 
-def dim_calendar(staged: DataFrame) -> DataFrame:
+def _keyed(members: DataFrame, name: str, keyed: bool) -> DataFrame:
+    if not keyed:
+        return members
+    key, order = DIMENSION_KEYS[name]
+    return surrogate_keys(members, key, order)
+
+
+def dim_calendar(staged: DataFrame, keyed: bool = True) -> DataFrame:
     """Calendar dimension: the months seen in staging (no gap filling), keyed chronologically."""
     members = calendar_members(staged).select(
         "nu_ano", "nu_mes", month_name("nu_mes").alias("no_mes"),
         month_quarter("nu_mes").alias("nu_trimestre"))
-    return surrogate_keys(members, "sk_calendario", ["nu_ano", "nu_mes"])
+    return _keyed(members, "calendar", keyed)
 
 
 def place_labels(population: DataFrame) -> DataFrame:
@@ -79,10 +86,9 @@ def locality_members(staged: DataFrame, population: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_locality(staged: DataFrame, population: DataFrame) -> DataFrame:
+def dim_locality(staged: DataFrame, population: DataFrame, keyed: bool = True) -> DataFrame:
     """Locality dimension: one member per (code, name, state); a renamed code gets two."""
-    return surrogate_keys(locality_members(staged, population), "sk_localidade",
-                          ["cd_municipio", "no_municipio", "no_uf"])
+    return _keyed(locality_members(staged, population), "locality", keyed)
 
 
 def patient_attributes(df: DataFrame) -> list:
@@ -92,15 +98,15 @@ def patient_attributes(df: DataFrame) -> list:
             decode_race("RACA_COR").alias("desc_raca")]
 
 
-def dim_patient(staged: DataFrame, study: Study = SMOKING) -> DataFrame:
+def dim_patient(staged: DataFrame, study: Study = SMOKING, keyed: bool = True) -> DataFrame:
     """Patient-profile dimension: distinct (age, sex, race) of staged rows aged min_age+."""
     members = (staged.select(*patient_attributes(staged))
                .filter(F.col("nu_idade") >= study.min_age).distinct()
                .withColumn("desc_faixa_etaria", age_band("nu_idade")))
-    return surrogate_keys(members, "sk_paciente", ["nu_idade", "desc_sexo", "desc_raca"])
+    return _keyed(members, "patient", keyed)
 
 
-def dim_diagnosis(staged: DataFrame, study: Study = SMOKING) -> DataFrame:
+def dim_diagnosis(staged: DataFrame, study: Study = SMOKING, keyed: bool = True) -> DataFrame:
     """Diagnosis dimension: distinct principal codes with disease group and fraction.
 
     The rules run on the distinct codes, not on every admission.
@@ -110,7 +116,7 @@ def dim_diagnosis(staged: DataFrame, study: Study = SMOKING) -> DataFrame:
     members = codes.select("cd_cid",
                            classify_diagnosis("cd_cid", study.rules).alias("desc_doenca"),
                            attributable_fraction("cd_cid", study.rules).alias("nu_fap"))
-    return surrogate_keys(members, "sk_diagnostico", ["cd_cid"])
+    return _keyed(members, "diagnosis", keyed)
 
 
 def facility_states(staged: DataFrame, population: DataFrame) -> DataFrame:
@@ -127,11 +133,11 @@ def facility_states(staged: DataFrame, population: DataFrame) -> DataFrame:
     return joined.select("CNES", "MUNIC_MOV", state.alias("no_uf"))
 
 
-def dim_facility(staged: DataFrame, population: DataFrame) -> DataFrame:
+def dim_facility(staged: DataFrame, population: DataFrame, keyed: bool = True) -> DataFrame:
     """Facility dimension: one member per (CNES, hospital state); two states give two rows."""
     members = (facility_states(staged, population)
                .select(F.col("CNES").alias("cd_cnes"), "no_uf").distinct())
-    return surrogate_keys(members, "sk_estabelecimento", ["cd_cnes", "no_uf"])
+    return _keyed(members, "facility", keyed)
 
 
 # ---------------------------------------------------------------- facts
@@ -259,16 +265,33 @@ class Star:
     folder: str | None = None
 
 
+DIMENSION_KEYS = {
+    "calendar": ("sk_calendario", ["nu_ano", "nu_mes"]),
+    "locality": ("sk_localidade", ["cd_municipio", "no_municipio", "no_uf"]),
+    "patient": ("sk_paciente", ["nu_idade", "desc_sexo", "desc_raca"]),
+    "diagnosis": ("sk_diagnostico", ["cd_cid"]),
+    "facility": ("sk_estabelecimento", ["cd_cnes", "no_uf"]),
+}
+
+
+def dimension_members(staged: DataFrame, population: DataFrame,
+                      study: Study = SMOKING) -> dict[str, DataFrame]:
+    """The five dimensions' members (attributes, no keys) of a staging pair."""
+    return {name: df.drop(DIMENSION_KEYS[name][0])
+            for name, df in build_dimensions(staged, population, study, keyed=False).items()}
+
+
 def build_dimensions(staged: DataFrame, population: DataFrame,
-                     study: Study = SMOKING) -> dict[str, DataFrame]:
+                     study: Study = SMOKING, keyed: bool = True) -> dict[str, DataFrame]:
     """The five dimension DataFrames of a staging pair."""
-    return {
-        "calendar": dim_calendar(staged),
-        "locality": dim_locality(staged, population),
-        "patient": dim_patient(staged, study),
-        "diagnosis": dim_diagnosis(staged, study),
-        "facility": dim_facility(staged, population),
+    dims = {
+        "calendar": dim_calendar(staged, keyed),
+        "locality": dim_locality(staged, population, keyed),
+        "patient": dim_patient(staged, study, keyed),
+        "diagnosis": dim_diagnosis(staged, study, keyed),
+        "facility": dim_facility(staged, population, keyed),
     }
+    return dims
 
 
 def build_star(staged: DataFrame, population: DataFrame, folder: str | None = None,
@@ -285,13 +308,20 @@ def build_star(staged: DataFrame, population: DataFrame, folder: str | None = No
     if folder is not None and copy_staging:
         staged = materialize(staged, os.path.join(folder, TABLE_NAMES["staged"]))
         population = materialize(population, os.path.join(folder, TABLE_NAMES["population"]))
-    dims = build_dimensions(staged, population, study)
-    if folder is not None:
-        for name, df in dims.items():
+    if folder is None:
+        dims = build_dimensions(staged, population, study)
+    else:
+        dims = {}
+        for name, members in build_dimensions(staged, population, study, keyed=False).items():
+            # Members are written and counted first; the count picks the numbering method
+            # and later bounds the broadcast of the keyed dimension.
+            members = materialize(members, os.path.join(folder, "_members", name))
+            sizes[name] = members.count()
+            key, order = DIMENSION_KEYS[name]
             path = os.path.join(folder, TABLE_NAMES[name])
-            write_typed(df, path, DIMENSION_DDL[name])
-            dims[name] = df.sparkSession.read.parquet(path)
-            sizes[name] = dims[name].count()
+            write_typed(surrogate_keys(members, key, order, rows=sizes[name]), path,
+                        DIMENSION_DDL[name])
+            dims[name] = members.sparkSession.read.parquet(path)
     adm = fact_admissions(staged, dims["calendar"], dims["patient"], dims["locality"],
                           dims["diagnosis"], dims["facility"], study, sizes)
     pop = fact_population(population, dims["calendar"], dims["locality"], sizes)

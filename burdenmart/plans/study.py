@@ -75,6 +75,10 @@ def run_study(spark: SparkSession, folder: str, warehouse: str | None = None,
     staged, population = stage_inputs(spark, folder, study)
     star = build_star(staged, population, run_folder, study)
     publish_run(spark, warehouse, run_id)
+    # Later reports of this application read the star just published.
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
+    _STARS[key] = star
+    _STAGED[key] = (star.staged, star.population)
     return report_overview(star)
 
 
