@@ -37,11 +37,20 @@ def _population(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 def stage_admissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage admissions, write the staging table partitioned by batch, return it."""
+    """Stage admissions into a staging table partitioned by batch and return it.
+
+    Unreadable landed files are skipped (``ignoreCorruptFiles``); the rows read and kept
+    per landed file are written beside the staging table, and listed files that never
+    landed are reported by ``batch_status_report``.
+    """
     out = new_run_dir(spark, "raw_sih")
-    ST.write_staged_admissions(_staged(spark, folder), out)
-    return spark.read.parquet(out).select(*ST.STAGED_COLUMNS[:-3], "state", "batch_year",
-                                          "batch_month", "data_carga")
+    landed = (spark.read.option("ignoreCorruptFiles", "true")
+              .schema(inputs.landed_admissions(spark, folder).schema)
+              .parquet(inputs.table_path(folder, inputs.ADMISSIONS_TABLE)))
+    ST.write_staged_admissions(ST.stage_admissions(landed), os.path.join(out, "staging"))
+    ST.batch_audit(landed).write.mode("overwrite").parquet(os.path.join(out, "batch_audit"))
+    return spark.read.parquet(os.path.join(out, "staging")).select(*ST.STAGED_COLUMNS,
+                                                                   "data_carga")
 
 
 def stage_population(spark: SparkSession, folder: str) -> DataFrame:
