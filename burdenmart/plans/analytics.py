@@ -96,22 +96,49 @@ def paid_rows(staged: DataFrame, study: Study = SMOKING) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str,
-                    percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+                    percents: tuple[int, ...] = (50, 90, 99),
+                    bucket_width: int = 100) -> DataFrame:
     """Nearest-rank quantiles per group: the smallest value with at least q x n values at
-    or below it. Works on a (group, value) histogram, so repeated values are counted, not
-    sorted; comparisons are exact integer arithmetic."""
-    hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_cum = (Window.partitionBy(group).orderBy(value)
+    or below it (rank r = ceil(n x q), integer arithmetic), plus n and the mean.
+
+    Two passes, neither of which orders a group's rows in one task:
+
+    1. a histogram of (group, value // bucket_width) with counts and sums gives n, the mean
+       and, for every quantile, the bucket holding rank r and the count before it;
+    2. only the rows of those buckets are counted per distinct value, and a running count
+       inside the bucket finds the value.
+
+    Windows run over buckets and over the distinct values of one bucket, both bounded by
+    the value range and the bucket width, however many rows a group holds.
+    """
+    bucket = F.floor(F.col(value) / F.lit(bucket_width))
+    h1 = df.groupBy(group, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"),
+                                                  F.sum(value).alias("_s"))
+    w_cum = (Window.partitionBy(group).orderBy("_b")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = hist.withColumn("_cum", F.sum("_c").over(w_cum)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(group)))
-    aggs = [F.max("_n").alias("n")]
-    for p in percents:
-        aggs.append(F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p,
-                                 F.col(value))).alias(f"p{p}"))
-    aggs.append((F.sum(F.col(value) * F.col("_c")) / F.max("_n")).cast("double")
-                .alias("_mean"))
-    return cum.groupBy(group).agg(*aggs)
+    cum = (h1.withColumn("_cum", F.sum("_c").over(w_cum))
+           .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+           .withColumn("_p", F.explode(F.array(*[F.lit(p) for p in percents]))))
+    rank = F.floor((F.col("_n") * F.col("_p") + 99) / 100)
+    targets = (cum.filter((F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank))
+               .select(F.col(group).alias("_g"), "_b", "_p",
+                       (F.col("_cum") - F.col("_c")).alias("_before"), rank.alias("_r")))
+    rows = df.select(F.col(group).alias("_g"), F.col(value), bucket.alias("_b"))
+    in_targets = rows.join(F.broadcast(targets),
+                           rows._g.eqNullSafe(targets._g) & (rows._b == targets._b))
+    h2 = in_targets.groupBy(rows._g, targets._p, targets._before, targets._r, value).agg(
+        F.count(F.lit(1)).alias("_c2"))
+    w2 = (Window.partitionBy("_g", "_p").orderBy(value)
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (h2.withColumn("_at", F.col("_before") + F.sum("_c2").over(w2))
+             .filter(F.col("_at") >= F.col("_r"))
+             .groupBy("_g", "_p").agg(F.min(value).alias("_v")))
+    wide = found.groupBy("_g").agg(*[F.max(F.when(F.col("_p") == p, F.col("_v")))
+                                     .alias(f"p{p}") for p in percents])
+    totals = h1.groupBy(group).agg(F.sum("_c").alias("n"),
+                                   (F.sum("_s") / F.sum("_c")).cast("double").alias("_mean"))
+    return (totals.join(wide, totals[group].eqNullSafe(wide._g))
+            .select(group, "n", *[f"p{p}" for p in percents], "_mean"))
 
 
 def cost_quantiles_by_group(staged: DataFrame, study: Study = SMOKING) -> DataFrame:
