@@ -24,6 +24,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     folder = tempfile.mkdtemp(prefix="burdenmart-")
     spark.conf.set("spark.checkpoint.dir", folder)
