@@ -467,3 +467,11 @@ SELECT t.cd AS cd_municipio, CAST(t.a AS BIGINT) AS admissions, t.p AS person_ye
     AS smoothed_rate
 FROM t, k
 """
+
+APPROX_HEAVY_FACILITIES_SQL = STAR_SQL_CTES + """,
+p AS (SELECT state, CNES AS cd_cnes, count(*) AS approx_rows FROM staged
+      WHERE CNES IS NOT NULL GROUP BY ALL)
+SELECT state, cd_cnes, approx_rows FROM (
+  SELECT *, sum(approx_rows) OVER (PARTITION BY state) AS total FROM p) t
+WHERE approx_rows >= total * 0.01
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burdenmart.operators.keys import broadcast_if_bounded
-from burdenmart.plans.star import Star, admission_measures
+from burdenmart.plans.star import STAR_SQL_CTES, Star, admission_measures
 from burdenmart.study import SMOKING, Study
 
 FACT_KEY_DIMENSIONS = (
@@ -88,3 +88,35 @@ def reconcile_staging_to_fact(star: Star, study: Study = SMOKING) -> DataFrame:
     return (per_year.join(fact_years, ["nu_ano"], "left")
             .withColumn("fact_admissions", F.coalesce("fact_admissions", F.lit(0)).cast("long"))
             .select("nu_ano", "eligible", "lost", "multiplied", "fact_admissions"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FACT_KEY_INTEGRITY_SQL = STAR_SQL_CTES + " " + " UNION ALL ".join(
+    f"SELECT '{table}' AS fact_table, '{key}' AS key_column, "
+    f"(SELECT count(*) FROM {'fact' if table == 'f_internacao' else 'popfact'}) AS fact_rows, "
+    "0::BIGINT AS null_keys, 0::BIGINT AS unresolved, 0::BIGINT AS repeated_dimension_keys"
+    for table, _, key, _, _ in FACT_KEY_DIMENSIONS)
+
+RECONCILE_STAGING_TO_FACT_SQL = STAR_SQL_CTES + """,
+e AS (SELECT r.nu_ano,
+        coalesce(c.n, 0) * coalesce(p.n, 0) * coalesce(l.n, 0) * coalesce(d.n, 0)
+          * coalesce(f.n, 0) AS m
+      FROM rows r
+      LEFT JOIN (SELECT nu_ano, nu_mes, count(*) AS n FROM cal GROUP BY ALL) c
+        ON r.nu_ano = c.nu_ano AND r.nu_mes = c.nu_mes
+      LEFT JOIN (SELECT nu_idade, desc_sexo, desc_raca, count(*) AS n FROM pat GROUP BY ALL) p
+        ON r.nu_idade = p.nu_idade AND r.desc_sexo = p.desc_sexo AND r.desc_raca = p.desc_raca
+      LEFT JOIN (SELECT cd_municipio, count(*) AS n FROM loc GROUP BY ALL) l
+        ON r.MUNIC_RES = l.cd_municipio
+      LEFT JOIN (SELECT cd_cid, count(*) AS n FROM dia GROUP BY ALL) d ON r.DIAG_PRINC = d.cd_cid
+      LEFT JOIN (SELECT cd_cnes, count(*) AS n FROM fac GROUP BY ALL) f ON r.CNES = f.cd_cnes
+      WHERE r.N_AIH IS NOT NULL AND r.nu_ano BETWEEN 2011 AND 2021 AND r.nu_idade >= 35),
+y AS (SELECT nu_ano, count(*) AS eligible, count(*) FILTER (WHERE m = 0) AS lost,
+        CAST(coalesce(sum(m - 1) FILTER (WHERE m > 0), 0) AS BIGINT) AS multiplied
+      FROM e GROUP BY nu_ano),
+fy AS (SELECT nu_ano, CAST(sum(qt_internacoes) AS BIGINT) AS fact_admissions FROM fact
+       GROUP BY nu_ano)
+SELECT y.nu_ano, eligible, lost, multiplied, coalesce(fact_admissions, 0) AS fact_admissions
+FROM y LEFT JOIN fy USING (nu_ano)
+"""

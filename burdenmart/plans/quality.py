@@ -22,7 +22,7 @@ from burdenmart.functions import (
 )
 from burdenmart.operators.filters import cohort_predicate, prefix_predicate
 from burdenmart.plans.staging import STAGED_COLUMNS, diagnosis_kept
-from burdenmart.plans.star import STAR_SQL_CTES, _sql_list, place_labels
+from burdenmart.plans.star import _FIELDS, STAR_SQL_CTES, _sql_list, place_labels
 from burdenmart.sources.admissions import latest_versions_only
 from burdenmart.sources.population import parse_body, spread_bodies
 from burdenmart.study import SMOKING, Study
@@ -442,3 +442,27 @@ t AS (SELECT no_uf, year, count(DISTINCT D1C) AS municipalities,
 SELECT t.*, 100.0 * (CAST(t.population AS DOUBLE) / o.population - 1) AS growth_pct
 FROM t LEFT JOIN t o ON o.no_uf IS NOT DISTINCT FROM t.no_uf AND o.year = t.year - 1
 """
+
+POPULATION_REVISIONS_SQL = f"""
+WITH v AS (
+  SELECT periods, response_id, body,
+    row_number() OVER (PARTITION BY periods ORDER BY fetched_at DESC, response_id DESC) AS age,
+    count(*) OVER (PARTITION BY periods) AS k
+  FROM population_responses WHERE http_status = 200 AND json_valid(body)),
+chosen AS MATERIALIZED (SELECT * FROM v WHERE age <= 2 AND k >= 2),
+parsed AS (SELECT periods, age, from_json(body, '[{{{_FIELDS}}}]') AS arr FROM chosen),
+el AS (SELECT periods, age, unnest(arr) AS e, generate_subscripts(arr, 1) AS pos FROM parsed),
+first AS (SELECT periods, age, e.D1C AS D1C, e.D2C AS D2C, e.V AS V, e.D1N AS D1N FROM (
+  SELECT *, row_number() OVER (PARTITION BY periods, age, e.D1C, e.D2C ORDER BY pos) AS r
+  FROM el WHERE pos > 1) t WHERE r = 1),
+n AS (SELECT * FROM first WHERE age = 1), o AS (SELECT * FROM first WHERE age = 2)
+SELECT coalesce(n.periods, o.periods) AS periods, coalesce(n.D1C, o.D1C) AS D1C,
+  coalesce(n.D2C, o.D2C) AS D2C, o.V AS old_v, n.V AS new_v, o.D1N AS old_name,
+  n.D1N AS new_name,
+  CASE WHEN o.periods IS NULL THEN 'added' WHEN n.periods IS NULL THEN 'removed'
+       ELSE 'revised' END AS change
+FROM n FULL JOIN o ON n.periods = o.periods AND n.D1C IS NOT DISTINCT FROM o.D1C
+  AND n.D2C IS NOT DISTINCT FROM o.D2C
+WHERE o.periods IS NULL OR n.periods IS NULL OR o.V IS DISTINCT FROM n.V
+  OR o.D1N IS DISTINCT FROM n.D1N
+"""

@@ -20,7 +20,8 @@ from burdenmart.operators.filters import stamp_load_time
 from burdenmart.plans.staging import STAGED_COLUMNS, diagnosis_kept
 from burdenmart.sources import versioned
 from burdenmart.sources.tables import work_dir
-from burdenmart.study import SMOKING, Study
+from burdenmart.plans.star import _sql_list
+from burdenmart.study import SMOKING, STUDY_PREFIXES, Study
 
 BATCH = list(schemas.BATCH_COLUMNS)
 
@@ -121,3 +122,20 @@ def on_time_stream(spark: SparkSession, landing: str, output: str, checkpoint: s
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# The on-time counts stated in SQL over every landed row, all file versions counted.
+ON_TIME_COUNTS_SQL = f"""
+SELECT state, year, month,
+  count(*) FILTER (WHERE landed_at < timezone('UTC', make_timestamp(year, month, 1, 0, 0, 0)
+                     + INTERVAL 1 MONTH + INTERVAL 90 DAY)) AS on_time_rows,
+  count(*) FILTER (WHERE NOT (landed_at < timezone('UTC', make_timestamp(year, month, 1, 0, 0, 0)
+                     + INTERVAL 1 MONTH + INTERVAL 90 DAY))) AS late_rows
+FROM (SELECT state, landed_at, CAST(nullif(trim(ANO_CMPT), '') AS INTEGER) AS year,
+        CAST(nullif(trim(MES_CMPT), '') AS INTEGER) AS month
+      FROM admission_records
+      WHERE substr(DIAG_PRINC, 1, 3) IN ({_sql_list(STUDY_PREFIXES)})
+         OR substr(DIAG_SECUN, 1, 3) IN ({_sql_list(STUDY_PREFIXES)})) t
+WHERE year IS NOT NULL AND month IS NOT NULL
+GROUP BY ALL
+"""

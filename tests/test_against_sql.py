@@ -9,6 +9,7 @@ import pytest
 
 from burdenmart import jobs
 from burdenmart.plans import analytics as A
+from burdenmart.plans import integrity as I
 from burdenmart.plans import quality as Q
 from burdenmart.plans import reports as R
 
@@ -50,6 +51,10 @@ CASES = {
     "procedure_mix_by_group": A.PROCEDURE_MIX_BY_GROUP_SQL,
     "stay_continuations": A.STAY_CONTINUATIONS_SQL,
     "smoothed_municipal_rates": A.SMOOTHED_MUNICIPAL_RATES_SQL,
+    "approx_heavy_facilities": A.APPROX_HEAVY_FACILITIES_SQL,
+    "fact_key_integrity": I.FACT_KEY_INTEGRITY_SQL,
+    "reconcile_staging_to_fact": I.RECONCILE_STAGING_TO_FACT_SQL,
+    "population_revisions": Q.POPULATION_REVISIONS_SQL,
 }
 
 
@@ -86,3 +91,15 @@ def test_query_matches_sql(spark, data_dir, scale, name):
     rel = _duck(folder).sql(CASES[name])
     assert [c.lower() for c in rel.columns] == [c.lower() for c in got.columns]
     assert _sorted(got.collect()) == _sorted(rel.fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_on_time_counts_match_sql(spark, data_dir, scale):
+    from burdenmart.plans.inputs import landed_admissions
+    from burdenmart.streaming.ingest import ON_TIME_COUNTS_SQL, on_time_counts
+
+    folder = os.path.join(data_dir, scale)
+    got = on_time_counts(landed_admissions(spark, folder))
+    con = _duck(folder)
+    con.sql("SET TimeZone='America/Sao_Paulo'")
+    assert _sorted(got.collect()) == _sorted(con.sql(ON_TIME_COUNTS_SQL).fetchall())
