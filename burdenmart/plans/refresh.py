@@ -77,6 +77,16 @@ def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols`` where NULL matches NULL (a state can be NULL)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how)
+
+
 def add_members(spark: SparkSession, path: str, key: str, natural: list[str],
                 candidates: DataFrame) -> DataFrame:
     """Append candidates not yet in the dimension, numbered after its largest key."""
@@ -165,13 +175,13 @@ def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population
         dims[name] = add_members(spark, os.path.join(folder, table), key, natural, cand)
 
     active_after = _active_facilities(after, population)
-    facility = dims["facility"].join(active_after, ["cd_cnes", "no_uf"], "left_semi")
+    facility = _null_safe(dims["facility"], active_after, ["cd_cnes", "no_uf"], "left_semi")
     month_keys = (dims["calendar"].join(F.broadcast(months), ["nu_ano", "nu_mes"], "left_semi")
                   .select(F.col("sk_calendario").alias("Id_calendario")))
     if active_before is not None and had_fact:
-        changed = (active_before.join(active_after, ["cd_cnes", "no_uf"], "left_anti")
-                   .unionByName(active_after.join(active_before, ["cd_cnes", "no_uf"],
-                                                  "left_anti"))
+        pair = ["cd_cnes", "no_uf"]
+        changed = (_null_safe(active_before, active_after, pair, "left_anti")
+                   .unionByName(_null_safe(active_after, active_before, pair, "left_anti"))
                    .select("cd_cnes").distinct())
         changed_keys = dims["facility"].join(changed, "cd_cnes", "left_semi").select(
             F.col("sk_estabelecimento").alias("Id_estabelecimento"))

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from burdenmart.operators.graph import connected_components, pagerank
@@ -44,7 +45,9 @@ def test_pagerank_brute_force(spark):
         assert abs(got[v] - s[idx[v]]) < 1e-9
 
 
-def test_refresh_equals_full_rebuild(spark, small, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refresh_equals_full_rebuild(spark, data_dir, scale, tmp_path):
+    small = os.path.join(data_dir, scale)
     landed = inputs.landed_admissions(spark, small)
     population = staged_inputs(spark, small)[1]
     population.write.parquet(str(tmp_path / "pop"))
