@@ -261,6 +261,10 @@ def stay_length_histogram(spark, folder):
     return A.stay_length_histogram(_staged(spark, folder))
 
 
+def cost_per_stay_day(spark, folder):
+    return A.cost_per_stay_day(_staged(spark, folder))
+
+
 def lethality_by_facility(spark, folder):
     return A.lethality_by_facility(_staged(spark, folder))
 

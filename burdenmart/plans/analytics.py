@@ -181,6 +181,22 @@ def stay_length_histogram(staged: DataFrame, study: Study = SMOKING) -> DataFram
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def cost_per_stay_day(staged: DataFrame, study: Study = SMOKING) -> DataFrame:
+    """Amount paid per day of stay by reporting year and disease group, over eligible rows
+    with both an amount and a stay; bed-day cost is what hospital budgets plan on."""
+    rows = (eligible_rows(staged, study)
+            .select(diagnosis_group("DIAG_PRINC", study).alias("desc_doenca"),
+                    cast_blank_safe("ANO_CMPT", "int").alias("year"),
+                    cast_blank_safe("DIAS_PERM", "long").alias("days"),
+                    cast_blank_safe("VAL_TOT", "decimal(15,2)").alias("paid"))
+            .filter(F.col("days").isNotNull() & F.col("paid").isNotNull()))
+    t = rows.groupBy("year", "desc_doenca").agg(
+        F.count(F.lit(1)).alias("admissions"), F.sum("days").cast("long").alias("days"),
+        F.sum("paid").cast("decimal(25,2)").alias("paid"))
+    return t.withColumn("paid_per_day", F.try_divide(F.col("paid").cast("double"),
+                                                     F.col("days").cast("double")))
+
+
 def lethality_by_facility(staged: DataFrame, study: Study = SMOKING,
                           min_admissions: int = 50) -> DataFrame:
     """In-hospital lethality per facility with at least ``min_admissions`` eligible
@@ -475,3 +491,14 @@ SELECT state, cd_cnes, approx_rows FROM (
   SELECT *, sum(approx_rows) OVER (PARTITION BY state) AS total FROM p) t
 WHERE approx_rows >= total * 0.01
 """
+
+COST_PER_STAY_DAY_SQL = STAR_SQL_CTES + f"""
+SELECT year, desc_doenca, count(*) AS admissions, CAST(sum(d) AS BIGINT) AS days,
+  CAST(sum(v) AS DECIMAL(25,2)) AS paid,
+  CAST(sum(v) AS DOUBLE) / nullif(CAST(sum(d) AS DOUBLE), 0) AS paid_per_day
+FROM (SELECT {_GROUP} AS desc_doenca, {_i('ANO_CMPT')} AS year,
+        {_i('DIAS_PERM', 'BIGINT')} AS d, {_i('VAL_TOT', 'DECIMAL(15,2)')} AS v
+      FROM staged WHERE {_ELIGIBLE}) t
+WHERE d IS NOT NULL AND v IS NOT NULL
+GROUP BY ALL
+"""

@@ -52,6 +52,7 @@ CASES = {
     "stay_continuations": A.STAY_CONTINUATIONS_SQL,
     "smoothed_municipal_rates": A.SMOOTHED_MUNICIPAL_RATES_SQL,
     "approx_heavy_facilities": A.APPROX_HEAVY_FACILITIES_SQL,
+    "cost_per_stay_day": A.COST_PER_STAY_DAY_SQL,
     "fact_key_integrity": I.FACT_KEY_INTEGRITY_SQL,
     "reconcile_staging_to_fact": I.RECONCILE_STAGING_TO_FACT_SQL,
     "population_revisions": Q.POPULATION_REVISIONS_SQL,
