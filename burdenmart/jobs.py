@@ -67,58 +67,72 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- star
 
 def build_dim_calendar(spark, folder):
+    """Calendar dimension: reporting months seen in staging, keyed chronologically."""
     return star_of(spark, folder).calendar
 
 
 def build_dim_locality(spark, folder):
+    """Locality dimension: residence codes with name and state from population labels."""
     return star_of(spark, folder).locality
 
 
 def build_dim_patient(spark, folder):
+    """Patient-profile dimension: age, decoded sex and race, age band (35+)."""
     return star_of(spark, folder).patient
 
 
 def build_dim_diagnosis(spark, folder):
+    """Diagnosis dimension: principal codes with disease group and attributable fraction."""
     return star_of(spark, folder).diagnosis
 
 
 def build_dim_facility(spark, folder):
+    """Facility dimension: facility codes with the state of the hospital's municipality."""
     return star_of(spark, folder).facility
 
 
 def build_fact_admissions(spark, folder):
+    """Admission fact: admissions, deaths, days and attributable cost per five keys."""
     return star_of(spark, folder).admissions
 
 
 def build_fact_population(spark, folder):
+    """Population fact: yearly estimates copied to each calendar month and locality member."""
     return star_of(spark, folder).population_fact
 
 
 def run_study(spark, folder):
+    """Stage, build and publish the whole star; return the flagship overview."""
     return _run_study(spark, folder)
 
 
 def report_overview(spark, folder):
+    """Admissions, deaths and attributable cost by disease group, with a total row."""
     return R.report_overview(star_of(spark, folder))
 
 
 def report_severity(spark, folder):
+    """Lethality and mean length of stay by disease group."""
     return R.report_severity(star_of(spark, folder))
 
 
 def report_demographics(spark, folder):
+    """Admissions, deaths and cost by sex, by age band and by race."""
     return R.report_demographics(star_of(spark, folder))
 
 
 def report_geography(spark, folder):
+    """Admission and mortality rates per 100,000 person-years by state and municipality."""
     return R.report_geography(star_of(spark, folder))
 
 
 def report_per_capita(spark, folder):
+    """Attributable cost per person-year by residence state and year."""
     return R.report_per_capita(star_of(spark, folder))
 
 
 def report_trend(spark, folder):
+    """Yearly totals and admission rate with the change from the previous year."""
     return R.report_trend(star_of(spark, folder))
 
 
@@ -129,30 +143,37 @@ def slice_star(spark, folder):
 
 
 def rates_by_state_year(spark, folder):
+    """All headline measures per residence state and year."""
     return R.rates_by_state_year(star_of(spark, folder))
 
 
 def person_years(spark, folder):
+    """Person-years per residence state and year."""
     return R.person_years(star_of(spark, folder))
 
 
 def yearly_change_by_group(spark, folder):
+    """Year-over-year change of admissions and cost per disease group."""
     return R.yearly_change_by_group(star_of(spark, folder))
 
 
 def rolling_12_month_admissions(spark, folder):
+    """Trailing twelve-month admissions per residence state, month by month."""
     return R.rolling_12_month_admissions(star_of(spark, folder))
 
 
 def seasonality_by_group(spark, folder):
+    """Each disease group's admissions by month of year as a share of its total."""
     return R.seasonality_by_group(star_of(spark, folder))
 
 
 def state_year_group_cube(spark, folder):
+    """All subtotals over residence state, year and disease group."""
     return R.state_year_group_cube(star_of(spark, folder))
 
 
 def top_facilities_by_cost(spark, folder):
+    """The ten facility members with the highest attributable cost per state."""
     return R.top_facilities_by_cost(star_of(spark, folder))
 
 
@@ -165,33 +186,40 @@ def denormalized_admissions(spark, folder):
 
 
 def fact_key_integrity(spark, folder):
+    """Fact keys that are NULL, unresolved, or repeated in their dimension."""
     return I.fact_key_integrity(star_of(spark, folder))
 
 
 def reconcile_staging_to_fact(spark, folder):
+    """Eligible staged rows against fact admissions per year."""
     return I.reconcile_staging_to_fact(star_of(spark, folder))
 
 
 # ---------------------------------------------------------------- quality
 
 def batch_status_report(spark, folder):
+    """Each listed source file as loaded, superseded or missing."""
     return Q.batch_status_report(inputs.source_files(spark, folder),
                                  inputs.landed_admissions(spark, folder))
 
 
 def late_rows_report(spark, folder):
+    """Rows reporting a month other than their batch month, by months of lag."""
     return Q.late_rows_report(inputs.landed_admissions(spark, folder))
 
 
 def duplicate_records_report(spark, folder):
+    """Exact repeated rows and repeated record numbers per landed file."""
     return Q.duplicate_records_report(inputs.landed_admissions(spark, folder))
 
 
 def field_completeness_by_year(spark, folder):
+    """Null, blank and padded values of every source column per batch year."""
     return Q.field_completeness_by_year(inputs.landed_admissions(spark, folder))
 
 
 def cohort_funnel(spark, folder):
+    """Rows landed, kept, eligible and eligible with a record number per batch year."""
     return Q.cohort_funnel(inputs.landed_admissions(spark, folder))
 
 
@@ -206,95 +234,117 @@ def quarantine_invalid_staged(spark, folder):
 
 
 def secondary_only_share(spark, folder):
+    """Staged rows admitted only by their secondary diagnosis, per reporting year."""
     return Q.secondary_only_share(_staged(spark, folder))
 
 
 def locality_label_conflicts(spark, folder):
+    """Municipality codes whose population labels differ between elements."""
     return Q.locality_label_conflicts(_population(spark, folder))
 
 
 def facility_state_conflicts(spark, folder):
+    """Facilities seen under hospital municipalities of two or more states."""
     staged, population = staged_inputs(spark, folder)
     return Q.facility_state_conflicts(staged, population)
 
 
 def unmatched_residence_codes(spark, folder):
+    """Residence codes with no population element."""
     staged, population = staged_inputs(spark, folder)
     return Q.unmatched_residence_codes(staged, population)
 
 
 def population_quality_report(spark, folder):
+    """Usable, sentinel, missing and other population values per year."""
     return Q.population_quality_report(_population(spark, folder))
 
 
 def population_revisions(spark, folder):
+    """Values revised between the last two valid responses of each period list."""
     return Q.population_revisions(inputs.population_responses(spark, folder))
 
 
 def population_by_state_year(spark, folder):
+    """Population per state and year from staged elements, with growth."""
     return Q.population_by_state_year(_population(spark, folder))
 
 
 # ---------------------------------------------------------------- analyses
 
 def travel_share_by_municipality(spark, folder):
+    """Share of admissions treated in another municipality, and the main destination."""
     return A.travel_share_by_municipality(_staged(spark, folder))
 
 
 def patient_flow_matrix(spark, folder):
+    """Admissions by hospital file state and residence state code, with shares."""
     return A.patient_flow_matrix(_staged(spark, folder))
 
 
 def icu_days_by_group(spark, folder):
+    """Intensive-care days by disease group and reporting year."""
     return A.icu_days_by_group(inputs.landed_admissions(spark, folder))
 
 
 def cost_quantiles_by_group(spark, folder):
+    """Exact median, 90th and 99th percentile and mean amount paid per disease group."""
     return A.cost_quantiles_by_group(_staged(spark, folder))
 
 
 def approx_cost_quantiles(spark, folder):
+    """One-pass approximate percentiles of the amount paid per disease group."""
     return A.approx_cost_quantiles(_staged(spark, folder))
 
 
 def stay_length_histogram(spark, folder):
+    """Length-of-stay buckets of eligible admissions per disease group."""
     return A.stay_length_histogram(_staged(spark, folder))
 
 
 def cost_per_stay_day(spark, folder):
+    """Amount paid per day of stay by reporting year and disease group."""
     return A.cost_per_stay_day(_staged(spark, folder))
 
 
 def lethality_by_facility(spark, folder):
+    """Lethality of facilities with at least 50 eligible admissions, ranked."""
     return A.lethality_by_facility(_staged(spark, folder))
 
 
 def attributable_vs_total_cost(spark, folder):
+    """Amount paid against its attributable part by year and disease group."""
     return A.attributable_vs_total_cost(_staged(spark, folder))
 
 
 def procedure_mix_by_group(spark, folder):
+    """The five most frequent procedures per disease group."""
     return A.procedure_mix_by_group(inputs.landed_admissions(spark, folder))
 
 
 def stay_continuations(spark, folder):
+    """Record numbers presented in two or more reporting months, linked into stays."""
     return A.stay_continuations(_staged(spark, folder))
 
 
 def smoothed_municipal_rates(spark, folder):
+    """Municipal admission rates shrunk toward the national rate (empirical Bayes)."""
     staged, population = staged_inputs(spark, folder)
     return A.smoothed_municipal_rates(staged, population)
 
 
 def approx_distinct_records_per_batch(spark, folder):
+    """Staged rows and approximate distinct record numbers per batch."""
     return A.approx_distinct_records_per_batch(_staged(spark, folder))
 
 
 def approx_facility_catchment(spark, folder):
+    """Admissions and approximate distinct residence municipalities per facility."""
     return A.approx_facility_catchment(_staged(spark, folder))
 
 
 def approx_heavy_facilities(spark, folder):
+    """Facilities holding at least 1 % of their state's staged admissions."""
     return A.approx_heavy_facilities(_staged(spark, folder))
 
 
@@ -311,20 +361,24 @@ def audit_sample_by_batch(spark, folder):
 # ---------------------------------------------------------------- flow graph
 
 def health_regions_by_flow(spark, folder):
+    """Regions: connected components of flows of at least 20 admissions."""
     return FL.health_regions_by_flow(_staged(spark, folder))
 
 
 def referral_centrality(spark, folder):
+    """PageRank of municipalities over the residence-to-hospital flow graph."""
     return FL.referral_centrality(_staged(spark, folder))
 
 
 # ---------------------------------------------------------------- models
 
 def death_risk_model(spark, folder):
+    """Death-risk model trained on 2011-2019, scored on later years."""
     return M.death_risk_model(_staged(spark, folder), new_run_dir(spark, "death_risk_model"))
 
 
 def stay_length_model(spark, folder):
+    """Length-of-stay model trained on 2011-2019, scored on later years."""
     return M.stay_length_model(_staged(spark, folder), new_run_dir(spark, "stay_length_model"))
 
 
@@ -350,4 +404,5 @@ def admissions_forecast(spark, folder):
 
 
 def cost_anomaly_flags(spark, folder):
+    """Admissions with an unusual amount for their group, age band and stay."""
     return M.cost_anomaly_flags(_staged(spark, folder))
