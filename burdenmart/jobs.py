@@ -61,6 +61,7 @@ def stage_population(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read and rows kept by the diagnosis filter for every landed file."""
     return ST.batch_audit(inputs.landed_admissions(spark, folder))
 
 
