@@ -68,3 +68,20 @@ def test_refresh_equals_full_rebuild(spark, data_dir, scale, tmp_path):
     ref = denormalized_admissions(star_of(spark, small))
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
     assert os.path.isdir(os.path.join(folder, "f_internacao", "_ledger"))
+
+
+def test_health_regions_sum_both_directions(spark):
+    from burdenmart.plans.flows import health_regions_by_flow, referral_centrality
+
+    # Made-up flows: 12 + 8 rows between A and B reach the threshold together; 19 rows
+    # between C and D do not; 25 rows from E to D do; rows staying home never count.
+    pairs = ([("A", "B")] * 12 + [("B", "A")] * 8 + [("C", "D")] * 19 + [("E", "D")] * 25
+             + [("A", "A")] * 50 + [(None, "A")] * 30)
+    staged = spark.createDataFrame(pairs, "MUNIC_RES string, MUNIC_MOV string")
+    got = {r.cd_municipio: (r.region, r.region_size)
+           for r in health_regions_by_flow(staged).collect()}
+    assert got == {"A": ("A", 2), "B": ("A", 2), "D": ("D", 2), "E": ("D", 2)}
+    scores = {r.cd_municipio: (r.score, r.in_rows) for r in referral_centrality(staged).collect()}
+    assert set(scores) == {"A", "B", "C", "D", "E"}
+    assert abs(sum(s for s, _ in scores.values()) - 1) < 1e-9
+    assert scores["D"][1] == 44 and scores["C"][1] == 0
