@@ -84,3 +84,17 @@ def test_invalid_chosen_body_fails(spark):
     responses = responses_df(spark, [(1, "2011", 200, population_body(GOLDEN_POPULATION)[:50])])
     with pytest.raises(Exception):
         stage_population(responses).collect()
+
+
+def test_staging_rerun_replaces_batches(spark, tmp_path):
+    from burdenmart.plans.staging import write_staged_admissions
+
+    path = str(tmp_path / "raw_sih")
+    v1 = stage_admissions(landed_df(spark, GOLDEN, version=1), load_time=None)
+    write_staged_admissions(v1, path)
+    write_staged_admissions(v1, path)
+    assert spark.read.parquet(path).count() == 11
+    # A re-sent version of the same batch replaces its rows.
+    v2 = stage_admissions(landed_df(spark, GOLDEN[:3], version=2))
+    write_staged_admissions(v2, path)
+    assert sorted(r.N_AIH for r in spark.read.parquet(path).collect()) == ["1", "2", "3"]
