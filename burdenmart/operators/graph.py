@@ -1,68 +1,64 @@
 """Iterative graph algorithms on edge DataFrames: connected components and PageRank.
 
-Both iterate whole-graph DataFrame joins and aggregations. The per-node state (a label
-or a score) is persisted each round and written to the checkpoint folder every few rounds,
-so lineage stays short and a lost executor recomputes at most a few rounds. When the node
-count is within a checked bound the state is broadcast into the edge join, which keeps a
-hub node with a large share of the edges from landing in one task.
+Both iterate whole-graph DataFrame joins and aggregations and loop until the result is
+final. The state of a round is written to the shared checkpoint folder, so lineage stays
+short and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burdenmart.operators.keys import broadcast_if_bounded
 from burdenmart.sources.tables import work_dir
 
-CHECKPOINT_EVERY = 5
+def _saved(df: DataFrame) -> DataFrame:
+    """Write a round's state to the shared checkpoint folder and continue from there."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def _cut(df: DataFrame, round_: int) -> DataFrame:
-    """Persist a round's state; every CHECKPOINT_EVERY rounds checkpoint it reliably instead.
-
-    The state is cached before the checkpoint so it is computed once, then the cache is
-    released because later rounds read the checkpoint files.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if round_ % CHECKPOINT_EVERY == 0:
-        work_dir(df.sparkSession)
-        saved = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return saved
-    return cached
+def _neighbour_minimum(edges: DataFrame) -> DataFrame:
+    """(u, m): the smallest neighbour of each node u. Combined before the shuffle, so a hub
+    sends one row per task."""
+    return edges.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node of its connected component
-    (ordering of the node type). Edges are taken as undirected.
-
-    Min-label propagation: each round every node takes the smallest label among itself and
-    its neighbours; it stops when no label changes (at most the graph's diameter rounds).
+    (ordering of the node type). Edges are taken as undirected; rows with a NULL end are
+    ignored.
+
+    Every round first links each node's larger neighbours to the smallest node around it,
+    then each node's smaller neighbours to the smallest of them. The edges turn into one star
+    per component, around its smallest node, in a number of rounds that grows with the
+    logarithm of the longest chain. The loop ends when a round changes nothing; there is no
+    limit on rounds.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .union(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .distinct())
-    both = _cut(both, 0)
-    nodes = both.select(F.col("a").alias("node")).distinct()
-    n_nodes = nodes.count()
-    labels = _cut(nodes.select("node", F.col("node").alias("label")), 0)
-    for round_ in range(1, max_rounds + 1):
-        lab = broadcast_if_bounded(labels.select(F.col("node").alias("a"), "label"), n_nodes)
-        offers = both.join(lab, "a").select(F.col("b").alias("node"), "label")
-        new = (labels.unionByName(offers).groupBy("node")
-               .agg(F.min("label").alias("label")))
-        new = _cut(new, round_)
-        changed = (new.join(broadcast_if_bounded(labels.withColumnRenamed("label", "old"),
-                                                 n_nodes), "node")
-                   .filter(F.col("label") != F.col("old")).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
+    given = _saved(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                   .distinct())
+    links = given.filter(F.col("u") != F.col("v"))
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        around = _neighbour_minimum(both).select("u", F.least("u", "m").alias("m"))
+        upper = (both.filter(F.col("v") > F.col("u")).join(around, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = _neighbour_minimum(upper)
+        lower = (upper.join(lowest, "u").filter(F.col("v") != F.col("m"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = _saved(lower.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+                        ).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    alone = (given.select(F.col("v").alias("u")).union(given.select("u")).distinct()
+             .join(links.select("u"), "u", "left_anti"))
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(alone.select(F.col("u").alias("node"), F.col("u").alias("component"))))
 
 
 # Key of the virtual node that gathers the scores of nodes without out-edges; real keys
@@ -71,7 +67,7 @@ DANGLING_NODE = "\u0000dangling"
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 10_000,
+             damping: float = 0.85, tol: float = 1e-10,
              rounds_per_job: int = 10) -> DataFrame:
     """(node, score) by weighted PageRank over the nodes that appear on an edge (string keys).
 
@@ -88,8 +84,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                      F.col(weight).cast("double").alias("w"))
     e = e.groupBy("u", "v").agg(F.sum("w").alias("w"))
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
-    nodes = _cut(e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node")))
-                 .distinct(), 0)
+    nodes = _saved(e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node")))
+                   .distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -103,7 +99,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                                        F.lit(1.0 / n).alias("p"), F.lit(False).alias("carry")))
              .unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v"),
                                        F.lit(0.0).alias("p"), F.lit(True).alias("carry"))))
-    terms = _cut(terms, 0)
+    terms = _saved(terms)
     base = (1.0 - damping) / n
 
     def one_round(ranks: DataFrame) -> DataFrame:
@@ -116,18 +112,14 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             F.lit(base) + F.lit(damping) * F.col("c"))
         return agg.select(F.col("v").alias("node"), score.alias("score"), "_old")
 
-    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("score")), 0)
-    done, blocks = 0, 0
-    while done < max_rounds:
+    ranks = _saved(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    while True:
         block = ranks
-        for _ in range(min(rounds_per_job, max_rounds - done)):
+        for _ in range(rounds_per_job):
             block = one_round(block.select("node", "score"))
-            done += 1
-        blocks += 1
-        block = _cut(block, 0)
+        block = _saved(block)
         delta = (block.filter(F.col("node") != star)
                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-        ranks.unpersist()
         ranks = block
         if delta is not None and delta < tol:
             break

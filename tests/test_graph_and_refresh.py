@@ -85,3 +85,15 @@ def test_health_regions_sum_both_directions(spark):
     assert set(scores) == {"A", "B", "C", "D", "E"}
     assert abs(sum(s for s, _ in scores.values()) - 1) < 1e-9
     assert scores["D"][1] == 44 and scores["C"][1] == 0
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(0, 1100).selectExpr("id AS src", "id + 1 AS dst")
+    got = connected_components(chain).groupBy("component").count().collect()
+    assert [(r["component"], r["count"]) for r in got] == [(0, 1101)]
+
+
+def test_components_without_edges_and_with_null_ends(spark):
+    edges = spark.createDataFrame([(1, None), (None, None), (4, 4)], "src long, dst long")
+    assert [tuple(r) for r in connected_components(edges).collect()] == [(4, 4)]
+    assert connected_components(edges.limit(0)).collect() == []
