@@ -1,7 +1,7 @@
 """Iterative graph algorithms on edge DataFrames: connected components and PageRank.
 
 Both iterate whole-graph DataFrame joins and aggregations and loop until the result is
-final. The state of a round is written to the shared checkpoint folder, so lineage stays
+final. The state of a round is written to the shared work folder, so lineage stays
 short and a lost executor recomputes at most one round.
 """
 
@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burdenmart.operators.keys import broadcast_if_bounded
-from burdenmart.sources.tables import work_dir
-
-def _saved(df: DataFrame) -> DataFrame:
-    """Write a round's state to the shared checkpoint folder and continue from there."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+from burdenmart.sources.tables import saved
 
 def _neighbour_minimum(edges: DataFrame) -> DataFrame:
     """(u, m): the smallest neighbour of each node u. Combined before the shuffle, so a hub
@@ -37,8 +31,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     limit on rounds.
     """
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna()
-    given = _saved(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                   .distinct())
+    given = saved(given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                   .distinct(), "graph")
     links = given.filter(F.col("u") != F.col("v"))
     before = None
     while True:
@@ -49,7 +43,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         lowest = _neighbour_minimum(upper)
         lower = (upper.join(lowest, "u").filter(F.col("v") != F.col("m"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = _saved(lower.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+        links = saved(lower.unionByName(lowest.withColumnRenamed("m", "v")).distinct(), "graph")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
                         ).first()
         if now == before:
@@ -84,8 +78,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                      F.col(weight).cast("double").alias("w"))
     e = e.groupBy("u", "v").agg(F.sum("w").alias("w"))
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
-    nodes = _saved(e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node")))
-                   .distinct())
+    nodes = saved(e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node")))
+                   .distinct(), "graph")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -99,7 +93,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                                        F.lit(1.0 / n).alias("p"), F.lit(False).alias("carry")))
              .unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v"),
                                        F.lit(0.0).alias("p"), F.lit(True).alias("carry"))))
-    terms = _saved(terms)
+    terms = saved(terms, "graph")
     base = (1.0 - damping) / n
 
     def one_round(ranks: DataFrame) -> DataFrame:
@@ -112,12 +106,12 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             F.lit(base) + F.lit(damping) * F.col("c"))
         return agg.select(F.col("v").alias("node"), score.alias("score"), "_old")
 
-    ranks = _saved(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    ranks = saved(nodes.select("node", F.lit(1.0 / n).alias("score")), "graph")
     while True:
         block = ranks
         for _ in range(rounds_per_job):
             block = one_round(block.select("node", "score"))
-        block = _saved(block)
+        block = saved(block, "graph")
         delta = (block.filter(F.col("node") != star)
                  .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
         ranks = block

@@ -48,6 +48,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared work folder and read back.
+
+    Later steps start from the files, so a lost executor costs no more than its running tasks.
+    """
+    return materialize(df, new_run_dir(df.sparkSession, name))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
