@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenmart.llm.decontamination import with_benchmark_hits
 from burdenmart.llm.line_dedup import without_repeated_lines
 from burdenmart.llm.similarity_join import near_duplicate_components
 
@@ -25,3 +26,17 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_components(_table(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document also stands in the benchmark, and in which items."""
+    found = with_benchmark_hits(_table(spark, folder, "documents").select("doc_id", "text"),
+                                _table(spark, folder, "benchmark"), "found")
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"),
+                        lambda total, s: total + s["end"] - s["start"])
+    items = F.array_sort(F.transform("found.items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("found.spans") > 0).alias("contaminated"))
