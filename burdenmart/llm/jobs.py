@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.llm.decontamination import with_benchmark_hits
 from burdenmart.llm.line_dedup import without_repeated_lines
+from burdenmart.llm.packing import packed_sequences
 from burdenmart.llm.similarity_join import near_duplicate_components
 
+#: The vocabulary that packing uses, in the folder of public tokenizers.
+VOCABULARY = "byte_bpe_50k.tiktoken"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -40,3 +46,15 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("found.spans") > 0).alias("contaminated"))
+
+
+def vocabulary_file() -> str:
+    """Path of the vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packed_sequences(_table(spark, folder, "documents"), vocabulary_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
