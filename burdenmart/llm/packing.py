@@ -28,6 +28,9 @@ END_OF_DOCUMENT = 1
 #: Tokens in a shard of the index.
 SHARD_TOKENS = 4 << 20
 
+#: Documents encoded together.
+TOGETHER = 2000
+
 #: The seed's strongest terms that the search uses.
 QUERY_TERMS = 24
 
@@ -137,16 +140,15 @@ def _packed(ids: list[np.ndarray]) -> Iterator[list[tuple[int, int, int]]]:
 
 def _pack(ranks_file: str):
     """Task function: pieces of documents with their place in a sequence."""
-    end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+    end = np.array([END_OF_DOCUMENT], dtype="<u4")
 
-    def pieces(names: list, ids: list[bytes], numbers: Iterator[int]) -> pa.RecordBatch:
-        arrays = [np.frombuffer(x, dtype="<u4") for x in ids]
+    def pieces(names: list, ids: list[np.ndarray], numbers: Iterator[int]) -> pa.RecordBatch:
         rows = []
-        for sequence in _packed(arrays):
+        for sequence in _packed(ids):
             number, offset = next(numbers), 0
             for doc, start, length in sequence:
-                rows.append((names[doc], start, length, ids[doc][4 * start:4 * (start + length)],
-                             len(arrays[doc]), number, offset))
+                rows.append((names[doc], start, length, ids[doc][start:start + length].tobytes(),
+                             len(ids[doc]), number, offset))
                 offset += length
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3]
         columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
@@ -158,12 +160,12 @@ def _pack(ranks_file: str):
         numbers = count(TaskContext.get().partitionId() << 33)
         names, ids, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
                 names += part.column(0).to_pylist()
-                new = [x + end for x in tokenizer.encode(part.column(1).to_pylist())]
+                new = [np.append(x, end) for x in tokenizer.encode(part.column(1).to_pylist())]
                 ids += new
-                size += sum(map(len, new)) // 4
+                size += sum(map(len, new))
                 if size >= SHARD_TOKENS:
                     yield pieces(names, ids, numbers)
                     names, ids, size = [], [], 0

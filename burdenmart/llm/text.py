@@ -61,10 +61,10 @@ def _segments(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """One 64-bit hash for each word (words hold no space)."""
+def word_hashes(data: bytes) -> np.ndarray:
+    """One 64-bit hash for each word of ``data``; a space follows every word."""
     parts = []
-    for piece in _segments(b" ".join(words) + b" ") if words else ():
+    for piece in _segments(data) if data else ():
         if len(piece) > SEGMENT:  # one word longer than a segment
             parts.append(np.array([_long_word(piece[:-1])], dtype=np.uint64))
             continue
@@ -90,7 +90,8 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     A-Z count as a-z; words are runs without ASCII white space. A text of fewer words has
     its whole word sequence as the one shingle; a text without words has none.
     """
-    words = word_hashes(encoded(text).translate(LOWER).split())
+    split = encoded(text).translate(LOWER).split()
+    words = word_hashes(b" ".join([*split, b""]))
     if not len(words):
         return words
     n = max(1, len(words) - width + 1)
