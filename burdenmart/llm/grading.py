@@ -27,6 +27,9 @@ FEATURES = SLOTS + 1
 #: Rated documents used for training, at most.
 TRAINING_DOCUMENTS = 5000
 
+#: Documents that reach a grade with at least this probability count as reaching it.
+LEAST_PROBABILITY = 0.3
+
 #: Steps of the optimiser, its step size and the weight decay.
 STEPS, RATE, DECAY = 400, 0.1, 1e-5
 
@@ -126,7 +129,7 @@ def graded(model: OrdinalModel, text: str = "text") -> Column:
     return F.arrow_udf(grade, "expected double, tails array<double>")(text)
 
 
-def good_enough(model: OrdinalModel, grade: int = 1, least: float = 0.3,
+def good_enough(model: OrdinalModel, grade: int = 1, least: float = LEAST_PROBABILITY,
                 text: str = "text") -> Column:
     """Whether a text reaches ``grade`` with a probability of at least ``least``."""
     return F.coalesce(F.get(graded(model, text)["tails"], F.lit(grade - 1)), F.lit(0.0)) >= least

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.llm.decontamination import with_benchmark_hits
+from burdenmart.llm.grading import LEAST_PROBABILITY, fit_grades, graded
+from burdenmart.llm.likelihood import judged
 from burdenmart.llm.line_dedup import without_repeated_lines
 from burdenmart.llm.packing import packed_sequences
+from burdenmart.llm.secret_scan import KINDS, secrets
 from burdenmart.llm.similarity_join import near_duplicate_components
+from burdenmart.llm.toxicity import TOXIC, fit_toxicity, toxicity
 
 #: The vocabulary that packing uses, in the folder of public tokenizers.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -58,3 +62,52 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed_sequences(_table(spark, folder, "documents"), vocabulary_file()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
+
+
+def quality_grades(labels: DataFrame) -> DataFrame:
+    """Grades from the labels: 0 junk, 1 readable but toxic, 2 readable."""
+    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(
+        F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2)).alias("grade"))
+
+
+def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of each document, and whether it is good enough to keep."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_grades(documents, quality_grades(_table(spark, folder, "labels")))
+    found = documents.select("doc_id", graded(model).alias("found"))
+    readable = F.get("found.tails", F.lit(0))
+    return found.select("doc_id", F.col("found.expected").alias("expected_grade"),
+                        readable.alias("p_readable"), (readable >= LEAST_PROBABILITY).alias("kept"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether quality rules keep it."""
+    return judged(_table(spark, folder, "documents").select("doc_id", "text"),
+                  _table(spark, folder, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "ratio")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document. Every fourth document by a hash of its id is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(documents, _table(spark, folder, "labels").filter(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), toxicity(model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.score").alias("score"),
+        (F.col("found.score") >= TOXIC).cast("int").alias("predicted"),
+        F.col("found.sentences").alias("sentences"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: how many stand plainly, and where all of them lie."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    found = _table(spark, folder, "documents").select("doc_id", secrets().alias("found"))
+    counts = [F.expr(f"CAST(size(filter(found.plain, s -> s.kind = '{kind}')) AS long) n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("found.plain"), 256).alias("base_sha256"),
+                        listed("found.every").alias("spans"))
