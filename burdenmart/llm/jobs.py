@@ -15,6 +15,7 @@ from burdenmart.llm.packing import packed_sequences
 from burdenmart.llm.secret_scan import KINDS, secrets
 from burdenmart.llm.similarity_join import near_duplicate_components
 from burdenmart.llm.toxicity import TOXIC, fit_toxicity, toxicity
+from burdenmart.llm.wrappers import extracted
 
 #: The vocabulary that packing uses, in the folder of public tokenizers.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -111,3 +112,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
               for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("found.plain"), 256).alias("base_sha256"),
                         listed("found.every").alias("spans"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extracted(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
