@@ -9,6 +9,7 @@ of the lines to keep, not its text.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -19,12 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from burdenmart.llm.bloom import bloom_filter, with_possible_hits
+from burdenmart.llm.text import LOWER, encoded
 from burdenmart.sources.tables import saved
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 #: ASCII white space, stripped from both ends of a line before it is compared.
-BLANKS = " \t\n\x0b\f\r"
+BLANKS = b" \t\n\x0b\f\r"
 
 #: Lines with a shorter key are never dropped.
 LEAST_KEY = 10
@@ -37,17 +37,26 @@ def document_row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Two key hashes, document and position of every line that could be dropped."""
-    line = F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
-    key = F.translate(F.btrim("line", F.lit(BLANKS)), UPPER, LOWER)
-    return (documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-            .select("doc_id", document_row().alias("row"),
-                    F.size(F.split("text", "\n", -1)).alias("n_lines"), line)
-            .withColumn("key", key).filter(F.length("key") >= LEAST_KEY)
-            .select(F.xxhash64("key").alias("first"),
-                    F.xxhash64(F.lit("second"), "key").alias("second"),
-                    "doc_id", "row", "place", "n_lines"))
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: key hash (two halves), document and place of every line that could go."""
+    names = ["first", "second", "doc_id", "row", "place", "n_lines"]
+    for batch in batches:
+        hashes, owners, places, sizes = [], [], [], []
+        for owner, text in enumerate(batch.column(2)):
+            lines = encoded(text.as_py()).translate(LOWER).split(b"\n")
+            for place, line in enumerate(lines):
+                key = line.strip(BLANKS)
+                if len(key) >= LEAST_KEY and (len(key) >= 4 * LEAST_KEY
+                                              or len(key.decode()) >= LEAST_KEY):
+                    hashes.append(hashlib.blake2b(key, digest_size=16).digest())
+                    owners.append(owner)
+                    places.append(place)
+                    sizes.append(len(lines))
+        halves = np.frombuffer(b"".join(hashes), dtype="<i8").reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(halves[:, 0]), pa.array(halves[:, 1]),
+             *[batch.column(i).take(pa.array(owners, pa.int64())) for i in (0, 1)],
+             pa.array(places, pa.int32()), pa.array(sizes, pa.int32())], names=names)
 
 
 def _later_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +108,9 @@ def keep_bitmaps(documents: DataFrame) -> DataFrame:
     fewer than LEAST_KEY characters always stay. Rows without doc_id or text keep everything
     and own no line. Rows that share a doc_id are one document.
     """
-    found = saved(_lines(documents)
+    rows = documents.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), document_row().alias("row"), "text")
+    found = saved(rows.mapInArrow(_keys, _FOUND)
                   .repartitionByRange("first", "second", "doc_id", "place")
                   .sortWithinPartitions("first", "second", "doc_id", "place")
                   .mapInArrow(_later_lines, _FOUND), "later-lines")
