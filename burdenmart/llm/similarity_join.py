@@ -150,32 +150,47 @@ def _post(width: int, levels: np.ndarray, threshold: Fraction):
     return run
 
 
-def _with_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function over postings sorted by shingle and set: drop repeated rows and shingles of
-    a single set, and name the first set of each other shingle as its hub.
+    a single set.
 
     Only the last row is carried from batch to batch, so a shingle of any number of sets
     streams through.
     """
-    names = ["token", "set_id", "size", "shared", "hub", "hub_size"]
     last, sent = None, False  # the row before this batch, and whether its shingle has more sets
     for batch in batches:
         if not batch.num_rows:
             continue
         cols = [c.to_numpy() for c in batch.columns]
-        cols += [cols[1].copy(), cols[2].copy()]
         if last is not None:
             cols = [np.concatenate((x, c)) for x, c in zip(last, cols)]
         same = (cols[0][1:] == cols[0][:-1]) & (cols[1][1:] == cols[1][:-1])
         cols = [c[np.concatenate(([True], ~same))] for c in cols]
         follows = np.concatenate(([False], cols[0][1:] == cols[0][:-1]))
-        first = np.maximum.accumulate(np.where(follows, 0, np.arange(len(follows))))
-        cols[4:] = [c[first] for c in cols[4:]]
         keep = follows | np.concatenate((follows[1:], [False]))
         keep[0] &= not sent
         sent = bool(follows[-1]) or (sent and len(follows) == 1)
         last = [c[-1:] for c in cols]
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in cols], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in cols],
+                                         names=batch.schema.names)
+
+
+def _pairs_with_hubs(listed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs (a, b) of a set and the hub of a list that it is in.
+
+    A list's hub is the member whose shingles are the most common in their lists: the text that
+    near copies were made from has no shingles of its own, so it is close to all of them.
+    """
+    lengths = listed.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    posted = F.col("size") * float(1 - threshold) + F.col("shared")
+    common = (listed.join(lengths, "token").groupBy("set_id")
+              .agg((F.sum("n") / F.first(posted)).alias("common")))
+    hubs = (listed.join(common, "set_id").groupBy("token")
+            .agg(F.max(F.struct("common", "set_id", "size")).alias("hub")))
+    return (listed.join(hubs, "token").filter(F.col("set_id") != F.col("hub.set_id"))
+            .filter(_of_similar_size(F.col("size"), F.col("hub.size"), threshold))
+            .select(F.greatest("set_id", "hub.set_id").alias("a"),
+                    F.least("set_id", "hub.set_id").alias("b")).distinct())
 
 
 def _sets(width: int):
@@ -281,12 +296,9 @@ def near_duplicate_components(documents: DataFrame, width: int = 5,
         .mapInArrow(_post(width, levels, threshold),
                     "token long, set_id long, size int, shared int")
         .repartition("token").sortWithinPartitions("token", "set_id")
-        .mapInArrow(_with_hubs, "token long, set_id long, size int, shared int, hub long, "
-                    "hub_size int"), "listed")
+        .mapInArrow(_shared, "token long, set_id long, size int, shared int"), "listed")
 
-    to_hubs = saved(listed.filter(F.col("set_id") != F.col("hub"))
-                     .filter(_of_similar_size(F.col("size"), F.col("hub_size"), threshold))
-                     .select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "to-hubs")
+    to_hubs = saved(_pairs_with_hubs(listed, threshold), "to-hubs")
     links = _verified(documents, described, to_hubs, width, threshold)
     components = connected_components(links, "a", "b")
     rest = saved(_across_components(listed, components, threshold)
