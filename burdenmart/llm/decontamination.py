@@ -176,8 +176,10 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, column: str,
 
 
 @F.udf(StringType(), useArrow=False)
-def without_words(text: str, spans: list) -> str:
+def without_words(text: str | None, spans: list) -> str | None:
     """A text without the given spans of words; white space around a cut stays."""
+    if not spans:
+        return text
     words = [m.span() for m in _WORD.finditer(text)]
     kept, at = [], 0
     for start, end in spans:
@@ -190,5 +192,4 @@ def decontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` with all benchmark passages cut from ``text``; every row stays."""
     found = with_benchmark_hits(documents, benchmark, "_found")
     return found.withColumn(
-        "text", F.when(F.size("_found.spans") > 0, without_words("text", "_found.spans"))
-        .otherwise(F.col("text"))).drop("_found")
+        "text", without_words("text", "_found.spans")).drop("_found")

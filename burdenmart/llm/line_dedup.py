@@ -127,8 +127,10 @@ def keep_bitmaps(documents: DataFrame) -> DataFrame:
 
 
 @F.udf(StringType(), useArrow=False)
-def kept_lines(text: str, keep: bytes) -> str:
-    """The lines of a text that its bitmap keeps, joined again."""
+def kept_lines(text: str | None, keep: bytes | None) -> str | None:
+    """The lines of a text that its bitmap keeps, joined again; all of them without a bitmap."""
+    if keep is None:
+        return text
     lines = text.split("\n")
     bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), dtype=np.uint8), count=len(lines))
     return "\n".join([line for line, bit in zip(lines, bits) if bit])
@@ -150,7 +152,6 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         *columns, "text", F.lit(0).cast("long").alias("n_dropped"))
     cut = (flagged.filter("_possible").withColumn("_key", document_row())
            .join(bitmaps, F.col("_key") == F.col("_row"), "left")
-           .select(*columns, F.when(F.col("_keep").isNull(), F.col("text"))
-                   .otherwise(kept_lines("text", "_keep")).alias("text"),
+           .select(*columns, kept_lines("text", "_keep").alias("text"),
                    F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped")))
     return same.unionByName(cut)

@@ -101,7 +101,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Sent
     for step in range(1, STEPS + 1):
         odds = state[-1] + np.bincount(places, state[words], minlength=total)
         clean = np.bincount(owner, np.logaddexp(0, odds), minlength=len(labels))
-        pull = np.where(toxic, 1 / np.expm1(np.maximum(clean, 1e-6))[owner], -1.0)
+        pull = np.where(toxic, 1 / np.expm1(np.clip(clean, 1e-6, 500))[owner], -1.0)
         by_odds = -pull / (1 + np.exp(-np.clip(odds, -50, 50))) / len(labels)
         slope = np.append(np.bincount(words, by_odds[places], minlength=len(used)),
                           by_odds.sum())
