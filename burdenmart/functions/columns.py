@@ -42,7 +42,7 @@ def cast_blank_safe(c: str | Column, type_: str, lenient: bool = False) -> Colum
 
 def is_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def starts_with_any(c: str | Column, prefixes: Iterable[str]) -> Column:

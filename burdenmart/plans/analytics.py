@@ -307,18 +307,22 @@ def smoothed_municipal_rates(staged: DataFrame, population: DataFrame,
 
 # ---------------------------------------------------------------- approximate monitoring
 
-def approx_distinct_records_per_batch(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+#: Registers of a distinct-count sketch, as a power of two: a standard error of about 0.8 %.
+SKETCH_BITS = 14
+
+
+def approx_distinct_records_per_batch(staged: DataFrame) -> DataFrame:
     """Staged rows per batch (exact) and distinct record numbers (HyperLogLog++)."""
     return staged.groupBy("state", "batch_year", "batch_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("N_AIH", rsd).alias("approx_distinct_records"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("N_AIH", SKETCH_BITS)).alias("approx_distinct_records"))
 
 
-def approx_facility_catchment(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_facility_catchment(staged: DataFrame) -> DataFrame:
     """Admissions per facility (exact) and distinct residence municipalities (HLL++)."""
     return (staged.filter(F.col("CNES").isNotNull()).groupBy(F.col("CNES").alias("cd_cnes"))
             .agg(F.count(F.lit(1)).alias("admissions"),
-                 F.approx_count_distinct("MUNIC_RES", rsd).alias("approx_residences")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("MUNIC_RES", SKETCH_BITS)).alias("approx_residences")))
 
 
 def approx_heavy_facilities(staged: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -338,9 +342,13 @@ def approx_heavy_facilities(staged: DataFrame, min_share: float = 0.01) -> DataF
 
 def audit_sample_by_batch(staged: DataFrame, fraction: float = 0.01, seed: int = 20240301
                           ) -> DataFrame:
-    """A reproducible Bernoulli sample: each staged row chosen with probability ``fraction``."""
-    return staged.select(*STAGED_COLUMNS).sample(withReplacement=False, fraction=fraction,
-                                                 seed=seed)
+    """A reproducible sample: each staged row chosen with probability ``fraction``.
+
+    The choice depends on the seed and the row's values alone, not on how the input is split
+    into files and tasks. Exact copies are chosen together.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), *STAGED_COLUMNS), F.lit(1_000_000))
+    return staged.select(*STAGED_COLUMNS).filter(place < F.lit(int(fraction * 1_000_000)))
 
 
 def write_audit_sample(sample: DataFrame, path: str) -> None:

@@ -132,9 +132,9 @@ def invalid_field(c: str) -> F.Column:
     """True when a non-blank trimmed value does not parse for its field."""
     value = blank_to_null(c)
     if c == "VAL_TOT":
-        bad = ~value.rlike(r"^[0-9]+(\.[0-9]{1,2})?$")
+        bad = ~value.rlike(r"^[0-9]+(\.[0-9]{1,2})?\z")
     elif c == "MES_CMPT":
-        bad = ~is_digits(value) | ~value.try_cast("int").between(1, 12)
+        bad = ~is_digits(value) | ~_flag(value.try_cast("int").between(1, 12))
     else:
         bad = ~is_digits(value)
     return F.when(value.isNull(), F.lit(False)).otherwise(_flag(bad))

@@ -319,7 +319,7 @@ def build_star(staged: DataFrame, population: DataFrame, folder: str | None = No
             sizes[name] = members.count()
             key, order = DIMENSION_KEYS[name]
             path = os.path.join(folder, TABLE_NAMES[name])
-            write_typed(surrogate_keys(members, key, order, rows=sizes[name]), path,
+            write_typed(surrogate_keys(members, key, order), path,
                         DIMENSION_DDL[name])
             dims[name] = members.sparkSession.read.parquet(path)
     adm = fact_admissions(staged, dims["calendar"], dims["patient"], dims["locality"],

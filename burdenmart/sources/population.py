@@ -25,10 +25,15 @@ def latest_successful(responses: DataFrame) -> DataFrame:
 def parse_body(body: str = "body", strict: bool = True):
     """Parse a body as a JSON array of flat objects.
 
-    With ``strict`` an invalid body fails the job (FAILFAST); otherwise it parses to NULL.
+    With ``strict`` a body that is anything else fails the job; otherwise it parses to NULL. The
+    brackets are checked because the JSON reader also takes a single object, an empty text, and
+    text after the array.
     """
     options = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
-    return F.from_json(F.col(body), schemas.POPULATION_BODY, options)
+    is_array = F.col(body).rlike(r"(?s)\A\s*\[.*\]\s*\z")
+    parsed = F.when(is_array, F.from_json(F.col(body), schemas.POPULATION_BODY, options))
+    return parsed.otherwise(F.raise_error(F.lit("a population response is not a JSON array"))
+                            ) if strict else parsed
 
 
 def spread_bodies(responses: DataFrame) -> DataFrame:

@@ -92,10 +92,10 @@ def on_time_counts(rows: DataFrame, study: Study = SMOKING, grace_days: int = 90
     """
     year = F.nullif(F.trim("ANO_CMPT"), F.lit("")).cast("int")
     month = F.nullif(F.trim("MES_CMPT"), F.lit("")).cast("int")
-    month_end = F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-                                 F.lit("UTC"))
-    deadline = F.timestamp_add("DAY", F.lit(grace_days),
-                               F.timestamp_add("MONTH", F.lit(1), month_end))
+    # plain arithmetic, because adding months or days follows the session's time zone
+    next_month = F.make_timestamp((year + F.floor(month / 12)).cast("int"), month % 12 + 1,
+                                  F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    deadline = F.timestamp_seconds(F.unix_seconds(next_month) + F.lit(grace_days * 86_400))
     on_time = F.col("landed_at") < deadline
     kept = (rows.filter(diagnosis_kept(rows, study))
             .select("state", year.alias("year"), month.alias("month"), on_time.alias("_ok"))

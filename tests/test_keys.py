@@ -1,6 +1,7 @@
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from burdenmart.operators.keys import surrogate_keys, surrogate_keys_in_one_task
+from burdenmart.operators.keys import surrogate_keys
 
 
 def test_distributed_keys_equal_window_keys(spark):
@@ -9,7 +10,8 @@ def test_distributed_keys_equal_window_keys(spark):
             for m in range(0, 14)]
     df = spark.createDataFrame(rows, "y int, m int, t string").repartition(7)
     a = surrogate_keys(df, "k", ["y", "m", "t"]).collect()
-    b = surrogate_keys_in_one_task(df, "k", ["y", "m", "t"]).collect()
+    order = Window.orderBy("y", "m", F.col("t").asc_nulls_last())
+    b = df.select(F.row_number().over(order).cast("long").alias("k"), "*").collect()
     assert sorted(a) == sorted(b)
     assert sorted(r.k for r in a) == list(range(1, len(rows) + 1))
 
