@@ -10,6 +10,9 @@ sets are one class. The join looks for pairs of classes with adaptive prefixes:
 - A set whose prefix holds frequent shingles would meet many others. Its prefix gets longer
   (a larger m), and a partner must share correspondingly more shingles before the two sets
   are compared.
+- The place of a common shingle in both prefixes bounds the overlap: what comes before it is
+  shared only where some other set has it too. A near copy with many shingles of its own
+  drops out here.
 
 A group of thousands of near copies is not expanded into all its pairs. The sets that share a
 shingle are first compared with one of them, the hub, and linked sets become components. The
@@ -25,7 +28,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burdenmart.llm.bloom import bloom_filter, with_possible_hits
@@ -123,7 +126,10 @@ def _prefix(found: np.ndarray, levels: np.ndarray, threshold: Fraction):
 
 
 def _post(width: int, levels: np.ndarray, threshold: Fraction):
-    """Task function: (shingle, set_id, size, shared) for every shingle of every prefix."""
+    """Task function: (shingle, set_id, size, shared, place) for every shingle of every prefix.
+
+    ``place`` counts from 1 in the global order.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, tokens, names, sizes, needs = set(), [], [], [], []
@@ -144,8 +150,10 @@ def _post(width: int, levels: np.ndarray, threshold: Fraction):
                     pa.array(np.concatenate(tokens).view(np.int64)),
                     pa.array(np.repeat(np.array([x for x, _ in names], np.int64), lengths)),
                     pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                    pa.array(np.repeat(np.array(needs, np.int32), lengths))],
-                    names=["token", "set_id", "size", "shared"])
+                    pa.array(np.repeat(np.array(needs, np.int32), lengths)),
+                    pa.array(np.concatenate([np.arange(1, k + 1, dtype=np.int32)
+                                             for k in lengths]))],
+                    names=["token", "set_id", "size", "shared", "place"])
 
     return run
 
@@ -247,6 +255,19 @@ def _of_similar_size(x: Column, y: Column, threshold: Fraction) -> Column:
     return (x.cast("long") * q >= y.cast("long") * p) & (y.cast("long") * q >= x.cast("long") * p)
 
 
+def _can_overlap(x: str, y: str, threshold: Fraction) -> Column:
+    """Whether two sets that meet at a shingle can still share enough.
+
+    Up to that shingle they share no more than either has in common with any set (``rank``),
+    after it no more than either has left.
+    """
+    p, q = threshold.numerator, threshold.denominator
+    most = (F.least(f"{x}.rank", f"{y}.rank")
+            + F.least(F.col(f"{x}.size") - F.col(f"{x}.place"),
+                      F.col(f"{y}.size") - F.col(f"{y}.place"))).cast("long")
+    return most * (p + q) >= (F.col(f"{x}.size").cast("long") + F.col(f"{y}.size")) * p
+
+
 def _across_components(listed: DataFrame, components: DataFrame,
                        threshold: Fraction) -> DataFrame:
     """Pairs (a, b), a > b, of sets in different components that share enough of their prefixes.
@@ -254,19 +275,21 @@ def _across_components(listed: DataFrame, components: DataFrame,
     Two sets of different components are not both in the largest component of a shingle's
     list, so it is enough to pair the members outside it with all members.
     """
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("place"))
     placed = (listed.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+              .withColumns({"component": F.coalesce("component", "set_id"), "rank": rank}))
     mixed_lists = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("token").agg(F.max(F.struct("n", "component")).alias("top"),
                                          F.count(F.lit(1)).alias("k"))
                    .filter("k > 1").select("token", F.col("top.component").alias("largest")))
     members = saved(placed.join(mixed_lists, "token")
-                     .select("token", "set_id", "size", "shared", "component",
+                     .select("token", "set_id", "size", "shared", "place", "rank", "component",
                              (F.col("component") == F.col("largest")).alias("inner")), "members")
     x, y = members.filter("NOT inner").alias("x"), members.alias("y")
     met = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
     once = F.col("y.inner") | (F.col("x.set_id") < F.col("y.set_id"))
-    return (x.join(y, met & once & _of_similar_size(F.col("x.size"), F.col("y.size"), threshold))
+    return (x.join(y, met & once & _can_overlap("x", "y", threshold)
+                   & _of_similar_size(F.col("x.size"), F.col("y.size"), threshold))
             .groupBy(F.greatest("x.set_id", "y.set_id").alias("a"),
                      F.least("x.set_id", "y.set_id").alias("b"))
             .agg(F.count(F.lit(1)).alias("n"),
@@ -291,12 +314,13 @@ def near_duplicate_components(documents: DataFrame, width: int = 5,
                              "set_id long, slots array<int>, counts array<long>"), "described")
     levels = _frequency_levels(described)
     described = described.select("doc_id", "row", "n_shingles", "set_id")
+    posting = "token long, set_id long, size int, shared int, place int"
     listed = saved(
         documents.select("text")
         .mapInArrow(_post(width, levels, threshold),
-                    "token long, set_id long, size int, shared int")
+                    posting)
         .repartition("token").sortWithinPartitions("token", "set_id")
-        .mapInArrow(_shared, "token long, set_id long, size int, shared int"), "listed")
+        .mapInArrow(_shared, posting), "listed")
 
     to_hubs = saved(_pairs_with_hubs(listed, threshold), "to-hubs")
     links = _verified(documents, described, to_hubs, width, threshold)

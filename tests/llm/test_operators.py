@@ -46,23 +46,46 @@ def documents(spark):
     return spark.createDataFrame(made_up_texts(), SCHEMA).repartition(3)
 
 
-def test_near_duplicate_components(documents):
-    rows = [(d, set(shingles(t).tolist())) for d, t, *_ in made_up_texts()]
+def near_duplicates_by_hand(texts):
+    """(doc_id, n_shingles, component_id) by comparing every text with every other."""
+    rows = [(d, set(shingles(t).tolist())) for d, t in texts]
     group = list(range(len(rows)))
-    for _ in rows:
-        for i, (_, a) in enumerate(rows):
-            for j, (_, b) in enumerate(rows):
-                if a and b and len(a & b) >= Fraction(4, 5) * len(a | b):
-                    group[i] = min(group[i], group[j])
-    want = []
-    for i, (doc, found) in enumerate(rows):
-        ids = [d for (d, _), g in zip(rows, group) if g == group[i] and d is not None]
-        want.append((doc, len(found), min(ids) if found and ids else doc))
+    for i, (_, a) in enumerate(rows):
+        for j, (_, b) in enumerate(rows[:i]):
+            if a and b and len(a & b) >= Fraction(4, 5) * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    found = []
+    for (doc, held), own in zip(rows, group):
+        ids = [d for (d, _), g in zip(rows, group) if g == own and d is not None]
+        found.append((doc, len(held), min(ids) if held and ids else doc))
+    return found
+
+
+def test_near_duplicate_components(documents):
+    want = near_duplicates_by_hand([r[:2] for r in made_up_texts()])
     got = [tuple(r) for r in near_duplicate_components(documents).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert near_duplicate_components(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    """Copies with a few to many changes, cuts and additions: about half just miss a link."""
+    rng = np.random.default_rng(11)
+    sources = [rng.choice(WORDS, 150).tolist() for _ in range(3)]
+    texts = []
+    for i in range(240):
+        words = list(sources[i % 3])
+        for at in rng.integers(0, len(words), rng.integers(0, 9)):
+            words[at] = f"own{rng.integers(0, 300)}"
+        words = words[rng.integers(0, 20):] + rng.choice(WORDS, rng.integers(0, 20)).tolist()
+        texts.append((i, " ".join(words)))
+    got = near_duplicate_components(
+        spark.createDataFrame(texts, "doc_id long, text string").repartition(5))
+    want = near_duplicates_by_hand(texts)
+    assert 10 < len({c for *_, c in want}) < 200
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_repeated_lines(documents):
     rows, first = made_up_texts(), {}
 
