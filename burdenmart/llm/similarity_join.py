@@ -194,9 +194,12 @@ def _pairs_with_hubs(listed: DataFrame, threshold: Fraction) -> DataFrame:
     common = (listed.join(lengths, "token").groupBy("set_id")
               .agg((F.sum("n") / F.first(posted)).alias("common")))
     hubs = (listed.join(common, "set_id").groupBy("token")
-            .agg(F.max(F.struct("common", "set_id", "size")).alias("hub")))
-    return (listed.join(hubs, "token").filter(F.col("set_id") != F.col("hub.set_id"))
+            .agg(F.max(F.struct("common", "set_id", "size", "place", "rank")).alias("hub")))
+    own = F.struct("size", "place", "rank")
+    return (listed.withColumn("own", own).join(hubs, "token")
+            .filter(F.col("set_id") != F.col("hub.set_id"))
             .filter(_of_similar_size(F.col("size"), F.col("hub.size"), threshold))
+            .filter(_can_overlap("own", "hub", threshold))
             .select(F.greatest("set_id", "hub.set_id").alias("a"),
                     F.least("set_id", "hub.set_id").alias("b")).distinct())
 
@@ -268,6 +271,19 @@ def _can_overlap(x: str, y: str, threshold: Fraction) -> Column:
     return most * (p + q) >= (F.col(f"{x}.size").cast("long") + F.col(f"{y}.size")) * p
 
 
+def _needed_in_prefixes(x: str, y: str, threshold: Fraction) -> Column:
+    """How many shingles of their prefixes two similar sets share at least.
+
+    The prefix that ends first in the global order holds all common shingles up to its end, so
+    the rest of the needed overlap must fit behind it.
+    """
+    p, q = threshold.numerator, threshold.denominator
+    sizes = F.col(f"{x}.size").cast("long") + F.col(f"{y}.size")
+    behind = [F.ceil(F.col(f"{s}.size").cast("long") * p / q) - F.col(f"{s}.shared")
+              for s in (x, y)]
+    return F.ceil(sizes * p / (p + q)) - F.greatest(*behind)
+
+
 def _across_components(listed: DataFrame, components: DataFrame,
                        threshold: Fraction) -> DataFrame:
     """Pairs (a, b), a > b, of sets in different components that share enough of their prefixes.
@@ -275,9 +291,8 @@ def _across_components(listed: DataFrame, components: DataFrame,
     Two sets of different components are not both in the largest component of a shingle's
     list, so it is enough to pair the members outside it with all members.
     """
-    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("place"))
     placed = (listed.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumns({"component": F.coalesce("component", "set_id"), "rank": rank}))
+              .withColumn("component", F.coalesce("component", "set_id")))
     mixed_lists = (placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("token").agg(F.max(F.struct("n", "component")).alias("top"),
                                          F.count(F.lit(1)).alias("k"))
@@ -287,13 +302,13 @@ def _across_components(listed: DataFrame, components: DataFrame,
                              (F.col("component") == F.col("largest")).alias("inner")), "members")
     x, y = members.filter("NOT inner").alias("x"), members.alias("y")
     met = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
+    needed = _needed_in_prefixes("x", "y", threshold)
     once = F.col("y.inner") | (F.col("x.set_id") < F.col("y.set_id"))
     return (x.join(y, met & once & _can_overlap("x", "y", threshold)
                    & _of_similar_size(F.col("x.size"), F.col("y.size"), threshold))
             .groupBy(F.greatest("x.set_id", "y.set_id").alias("a"),
                      F.least("x.set_id", "y.set_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.min(F.least("x.shared", "y.shared")).alias("needed"))
+            .agg(F.count(F.lit(1)).alias("n"), F.first(needed).alias("needed"))
             .filter("n >= needed").select("a", "b"))
 
 
@@ -315,12 +330,13 @@ def near_duplicate_components(documents: DataFrame, width: int = 5,
     levels = _frequency_levels(described)
     described = described.select("doc_id", "row", "n_shingles", "set_id")
     posting = "token long, set_id long, size int, shared int, place int"
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("place"))
     listed = saved(
         documents.select("text")
         .mapInArrow(_post(width, levels, threshold),
                     posting)
         .repartition("token").sortWithinPartitions("token", "set_id")
-        .mapInArrow(_shared, posting), "listed")
+        .mapInArrow(_shared, posting).withColumn("rank", rank), "listed")
 
     to_hubs = saved(_pairs_with_hubs(listed, threshold), "to-hubs")
     links = _verified(documents, described, to_hubs, width, threshold)
