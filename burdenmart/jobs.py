@@ -23,7 +23,9 @@ from burdenmart.plans import reports as R
 from burdenmart.plans import staging as ST
 from burdenmart.plans.study import run_study as _run_study
 from burdenmart.plans.study import staged_inputs, star_of
+from burdenmart.sources.admissions import files_without_rows
 from burdenmart.sources.tables import new_run_dir
+from burdenmart.streaming.ingest import publish_batches, read_staging
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,21 +38,21 @@ def _population(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
-def stage_admissions(spark: SparkSession, folder: str) -> DataFrame:
+def stage_admissions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stage admissions into a staging table partitioned by batch and return it.
 
-    Unreadable landed files are skipped (``ignoreCorruptFiles``); the rows read and kept
-    per landed file are written beside the staging table, and listed files that never
-    landed are reported by ``batch_status_report``.
+    ``table`` is the folder of the staging table, a new one by default. In a table that exists
+    every batch offered replaces its earlier rows, also when none of its rows are kept.
+    Unreadable landed files are skipped. Beside the staging table stand ``batch_audit``, the
+    rows read and kept per landed file, and ``files_without_rows``, the skipped or empty files.
     """
-    out = new_run_dir(spark, "raw_sih")
-    landed = (spark.read.option("ignoreCorruptFiles", "true")
-              .schema(inputs.landed_admissions(spark, folder).schema)
-              .parquet(inputs.table_path(folder, inputs.ADMISSIONS_TABLE)))
-    ST.write_staged_admissions(ST.stage_admissions(landed), os.path.join(out, "staging"))
+    out = table or new_run_dir(spark, "raw_sih")
+    landed = inputs.landed_admissions(spark, folder)
+    publish_batches(landed, os.path.join(out, "staging"))
     ST.batch_audit(landed).write.mode("overwrite").parquet(os.path.join(out, "batch_audit"))
-    return spark.read.parquet(os.path.join(out, "staging")).select(*ST.STAGED_COLUMNS,
-                                                                   "data_carga")
+    files_without_rows(spark, inputs.table_path(folder, inputs.ADMISSIONS_TABLE)).write.mode(
+        "overwrite").parquet(os.path.join(out, "files_without_rows"))
+    return read_staging(spark, os.path.join(out, "staging"))
 
 
 def stage_population(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ calendar member. Applying newly landed files:
    months; the fact rows of other months are not touched.
 
 Every step is idempotent for the same input and version number, so a replay after a
-failure writes the same result.
+failure writes the same result. What staging held before a write is noted under ``pending``
+until the fact includes that write, so a stop between the two loses no month to recompute.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from burdenmart import schemas
 from burdenmart.functions import age_band, attributable_fraction, cast_blank_safe, classify_diagnosis
@@ -118,12 +120,14 @@ def fact_path(folder: str) -> str:
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The stored admission fact: each month's current version."""
-    return versioned.read_current(spark, fact_path(folder), FACT_KEY).select(
+    return versioned.read_current(spark, fact_path(folder), FACT_KEY,
+                                  StructType.fromDDL(schemas.FACT_ADMISSIONS)).select(
         *schemas.ddl_columns(schemas.FACT_ADMISSIONS))
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
-    return versioned.read_current(spark, staging_path(folder), BATCH).select(
+    return versioned.read_current(spark, staging_path(folder), BATCH,
+                                  schemas.STAGED_ADMISSIONS).select(
         *[c for c in schemas.STAGED_ADMISSIONS.fieldNames()])
 
 
@@ -148,6 +152,26 @@ def _snapshot(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _noted_before(spark: SparkSession, folder: str, landed: DataFrame,
+                  population: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Active facilities as of the last fact write, and months that replaced batches report.
+
+    Both are kept under the number of the fact write to come: a rerun after a stop finds them
+    there, although staging has moved on.
+    """
+    write = versioned.next_version(spark, fact_path(folder))
+    noted = os.path.join(folder, "pending", str(write))
+    facilities, months = os.path.join(noted, "facilities"), os.path.join(noted, "months")
+    before = read_staged(spark, folder)
+    if not exists(spark, os.path.join(facilities, "_SUCCESS")):
+        _active_facilities(before, population).write.mode("overwrite").parquet(facilities)
+    offered = landed.select(*BATCH).distinct()
+    (_reported_months(before.join(offered, BATCH, "left_semi"))
+     .write.mode("append").parquet(months))
+    return (spark.read.schema("cd_cnes string, no_uf string").parquet(facilities),
+            spark.read.schema("nu_ano int, nu_mes int").parquet(months).distinct())
+
+
 def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population: DataFrame,
                  study: Study = SMOKING) -> None:
     """Apply landed admission rows (any files, any versions) to the stored star."""
@@ -155,12 +179,8 @@ def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population
     had_fact = versioned.has_ledger(spark, fact_path(folder))
     active_before = old_months = None
     if had_staging:
-        before = read_staged(spark, folder)
-        offered = landed.select(*BATCH).distinct()
-        active_before = _snapshot(_active_facilities(before, population))
-        old_months = _snapshot(_reported_months(
-            before.join(F.broadcast(offered), BATCH, "left_semi")))
-    published = _snapshot(publish_batches(landed, staging_path(folder), study))
+        active_before, old_months = _noted_before(spark, folder, landed, population)
+    published = _snapshot(publish_batches(landed, staging_path(folder), study, by_batch=False))
     if published.isEmpty():
         return
     after = read_staged(spark, folder)

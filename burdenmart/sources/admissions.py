@@ -16,10 +16,19 @@ def read_landed_admissions(spark: SparkSession, path: str) -> DataFrame:
     """Read landed admission records with an explicit all-text schema.
 
     Every source value stays text, so leading zeros and padding survive. Unreadable files are
-    skipped when the session sets ``spark.sql.files.ignoreCorruptFiles``; :func:`
-    burdenmart.plans.staging.batch_status` reports what is missing.
+    skipped; :func:`files_without_rows` names them.
     """
-    return spark.read.schema(schemas.LANDED_ADMISSIONS).parquet(path)
+    return (spark.read.schema(schemas.LANDED_ADMISSIONS).option("ignoreCorruptFiles", "true")
+            .parquet(path))
+
+
+def files_without_rows(spark: SparkSession, path: str) -> DataFrame:
+    """(file, size_bytes) of the files under ``path`` that gave no rows: unreadable or empty."""
+    file = F.col("_metadata.file_path").alias("file")
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+              .select(file, F.col("length").alias("size_bytes")))
+    return listed.join(read_landed_admissions(spark, path).select(file).distinct(), "file",
+                       "left_anti")
 
 
 def scan_batches(df: DataFrame, states: Iterable[str] | None = None,

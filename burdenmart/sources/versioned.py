@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from burdenmart.sources.tables import path_exists
 
@@ -58,30 +59,37 @@ def next_version(spark: SparkSession, path: str) -> int:
     return (top or 0) + 1
 
 
-def write_versions(df: DataFrame, slices: DataFrame, path: str, keys: list[str]) -> int:
+def write_versions(df: DataFrame, slices: DataFrame, path: str, keys: list[str],
+                   by_key: bool = False) -> int:
     """Write the rows of ``df`` as new slices for the keys listed in ``slices``.
 
     ``slices`` holds the keys being replaced, including keys whose new slice has no rows,
     with their ``_rank``; without a ``_rank`` column the write id is the rank, so the
-    newest write wins. Returns the write id.
+    newest write wins. With ``by_key`` each key gets a folder of its own within the write, so
+    readers of some keys skip the others. Returns the write id.
     """
     spark = df.sparkSession
     version = next_version(spark, path)
     if RANK not in slices.columns:
         slices = slices.withColumn(RANK, F.lit(version))
-    (df.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(_data(path)))
+    folders = [VERSION, *keys] if by_key else [VERSION]
+    rows = df.hint("rebalance", *keys) if by_key else df
+    (rows.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(_data(path)))
     (slices.select(*keys, RANK).withColumn(VERSION, F.lit(version))
      .write.mode("append").parquet(_ledger(path)))
     return version
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """The current rows: each key's rows from the write its current slice names."""
+    """The current rows: each key's rows from the write its current slice names.
+
+    With a ``schema`` a table whose writes had no rows can be read too.
+    """
     versions = current_versions(spark, path, keys)
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(StructType([*schema.fields, StructField(VERSION, IntegerType())]))
     data = reader.option("basePath", _data(path)).parquet(_data(path))
     if versions is None:
         return data.limit(0).drop(VERSION)

@@ -29,19 +29,20 @@ BATCH = list(schemas.BATCH_COLUMNS)
 def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None
                   ) -> DataFrame:
     """Admission files landing in ``landing`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schemas.LANDED_ADMISSIONS).option("latestFirst", "false")
+    reader = spark.readStream.schema(schemas.LANDED_ADMISSIONS).options(
+        latestFirst="false", ignoreCorruptFiles="true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing)
 
 
 def publish_batches(rows: DataFrame, staging: str, study: Study = SMOKING,
-                    load_time: dt.datetime | None = None) -> DataFrame:
+                    load_time: dt.datetime | None = None, by_batch: bool = True) -> DataFrame:
     """Stage one micro-batch of landed rows into the versioned staging table.
 
     For every batch in ``rows`` the highest file version offered is staged if it is at
     least the batch's current version; its kept rows (possibly none) become the batch's
-    rows. Returns (state, batch_year, batch_month, _rank) of the batches replaced.
+    rows. ``by_batch`` gives each batch a folder of its own. Returns (state, batch_year, batch_month, _rank) of the batches replaced.
     """
     spark = rows.sparkSession
     offered = rows.groupBy(*BATCH).agg(F.max("file_version").alias(versioned.RANK))
@@ -60,13 +61,13 @@ def publish_batches(rows: DataFrame, staging: str, study: Study = SMOKING,
             .join(F.broadcast(newer), BATCH + [versioned.RANK], "left_semi")
             .filter(diagnosis_kept(rows, study)))
     staged = stamp_load_time(kept.select(*STAGED_COLUMNS), load_time)
-    versioned.write_versions(staged, newer, staging, BATCH)
+    versioned.write_versions(staged, newer, staging, BATCH, by_key=by_batch)
     return newer
 
 
 def read_staging(spark: SparkSession, staging: str) -> DataFrame:
-    """The current staging table written by :func:`ingest_stream`."""
-    cur = versioned.read_current(spark, staging, BATCH)
+    """The current staging table written by :func:`publish_batches`."""
+    cur = versioned.read_current(spark, staging, BATCH, schemas.STAGED_ADMISSIONS)
     return cur.select(*STAGED_COLUMNS, "data_carga")
 
 
