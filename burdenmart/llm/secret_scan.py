@@ -1,18 +1,21 @@
 """Secrets in texts, also in encoded parts of them.
 
-A worklist holds layers of a text, first the text itself. Each layer is scanned, and whatever it
-holds in URL, Unicode-escape or base64 form, compressed or not, becomes a new layer. The list
-ends when nothing new turns up; a layer seen before is not decoded again. Every layer knows
-which part of the original text each of its characters comes from.
+The text is the first layer. Each layer is scanned, and whatever it holds in URL, Unicode-escape
+or base64 form, compressed or not, becomes a new layer. The search ends when nothing new turns up;
+a layer seen before at the same place is not decoded again. Every layer knows which part of the
+original text each of its characters comes from. Compressed content is expanded piece by piece, so
+one small document that grows to gigabytes needs little memory.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -32,10 +35,23 @@ _NAMES = ("passw", "secret", "token", "api")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
-#: Bytes that one compressed part may grow to.
-LARGEST_PART = 64 << 20
+#: The shortest secret with its name has 12 bytes, which are 16 characters in base64.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?=\s|\W|\Z)")
+
+#: Bytes that texts don't have.
+_CONTROL = re.compile(rb"[\0-\x08\x0e-\x1b\x7f]")
+
+#: Bytes of compressed content expanded at a time.
+PIECE = 4 << 20
+
+#: Characters that a piece shares with the next one at least.
+OVERLAP = 1 << 12
+
+#: Where no run of characters that secrets and codes consist of goes on: at a short word, which
+#: is no full line of base64, or at any other character.
+_BREAK = re.compile(r"""(?<!\S)\S{1,15}\s+(?=\S)|[^\w\s+/=.%\\"':-]""", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -46,6 +62,10 @@ class Layer:
     starts: list[int] | range
     ends: list[int] | range
 
+    def key(self) -> int:
+        """Tells layers apart by their text and where it comes from."""
+        return hash((self.text, tuple(self.starts), tuple(self.ends)))
+
 
 def found_in(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of the secrets that stand plainly in a text."""
@@ -83,38 +103,118 @@ def _utf16(escapes: str) -> str:
     return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be")
 
 
-def _expanded(data: bytes) -> bytes | None:
-    """A gzip or zlib stream as plain bytes; None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and data[1:2] in b"\x01\x5e\x9c\xda"):
-        return None
+def _compressed(data: bytes) -> bool:
+    """Whether data begins like a gzip or zlib stream."""
+    return data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+
+
+def _inflated(stream: Iterator[bytes]) -> Iterator[bytes]:
+    """Pieces of what a compressed stream holds, up to its end or first damage."""
+    engine = zlib.decompressobj(wbits=47)
     try:
-        return zlib.decompressobj(wbits=47).decompress(data, LARGEST_PART)
+        for data in stream:
+            while data:
+                piece = engine.decompress(data, PIECE)
+                if piece:
+                    yield piece
+                data = engine.unconsumed_tail
+                if engine.eof:  # another stream may follow
+                    data, engine = engine.unused_data, zlib.decompressobj(wbits=47)
+        piece = engine.flush()
+        if piece:
+            yield piece
     except zlib.error:
+        return
+
+
+def _contents(data: bytes) -> Iterator[bytes]:
+    """Pieces of what lies in compressed data, however many times it was compressed."""
+    stream, begun = iter([data]), set()
+    while True:
+        first, second = next(stream, b""), next(stream, None)
+        stream = chain([first], () if second is None else chain([second], stream))
+        if not _compressed(first) or first in begun:  # some streams expand to themselves
+            return stream
+        begun.add(first)
+        stream = _inflated(stream)
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """The text in compressed data, in pieces that overlap. None ends within an unbroken run or
+    a block of base64 lines, whatever their length."""
+    decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for piece in _contents(data):
+        unsearched = max(0, len(held) - OVERLAP)
+        held += decoder.decode(piece)
+        last = len(held) - OVERLAP
+        for start in (max(unsearched, last - OVERLAP), unsearched):
+            cuts = [m.start() for m in _BREAK.finditer(held, start, max(start, last))]
+            if cuts and cuts[-1]:
+                yield held
+                held = held[cuts[-1]:]
+                break
+    yield held
+
+
+def _bytes(packed: str) -> bytes:
+    """Base64 of either alphabet as bytes; a last character that makes no byte is left out."""
+    packed = packed.rstrip("=").replace("-", "+").replace("_", "/")
+    packed = packed[:len(packed) - (len(packed) % 4 == 1)]
+    return base64.b64decode(packed + "=" * (-len(packed) % 4))
+
+
+def _lines(text: str, start: int, end: int, compressed: bool) -> list[tuple[int, int]]:
+    """The lines that continue base64 from its first line on: as long as that, the last one
+    shorter. Lines that don't decode to text end an uncompressed part."""
+    spans, width = [(start, end)], end - start
+    while end - start == width and text[end - 1] != "=":
+        m = _NEXT_LINE.match(text, end)
+        if not m or len(m[1]) > width:
+            break
+        if not compressed and width % 4 == 0 and _CONTROL.search(_bytes(m[1])):
+            break
+        start, end = m.span(1)
+        spans.append((start, end))
+    return spans
+
+
+def _readable(data: bytes) -> str | None:
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
         return None
+    return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
 def _base64_parts(layer: Layer) -> Iterator[Layer]:
-    for m in _BASE64.finditer(layer.text):
-        packed = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(packed) % 4 == 1:
+    at = 0
+    while m := _BASE64.search(layer.text, at):
+        at = m.end()
+        data = _bytes(m[0])
+        compressed = _compressed(data)
+        if not compressed and _CONTROL.search(data):
             continue
-        data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-        first, last = layer.starts[m.start()], layer.ends[m.end() - 1]
-        plain = _expanded(data)
-        compressed = plain is not None
-        while plain is not None:
-            data, plain = plain, _expanded(plain) if plain != data else None
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
+        lines = _lines(layer.text, *m.span(), compressed)
+        first = layer.starts[m.start()]
+        if compressed:  # what follows its first line is looked at again, as it may be something else
+            last = layer.ends[lines[-1][1] - 1]
+            for text in _texts(_bytes("".join(layer.text[a:b] for a, b in lines))):
+                yield Layer(text, [first] * len(text), [last] * len(text))
             continue
-        if not all(c.isprintable() or c.isspace() for c in text):
+        for taken in dict.fromkeys([len(lines), max(1, len(lines) - 1), 1]):
+            data = _bytes("".join(layer.text[a:b] for a, b in lines[:taken]))
+            text = _readable(data)
+            if text is not None:
+                break
+        else:
             continue
-        if compressed or len(text) != len(data):
-            yield Layer(text, [first] * len(text), [last] * len(text))
+        at = lines[taken - 1][1]
+        if len(text) != len(data):
+            yield Layer(text, [first] * len(text), [layer.ends[at - 1]] * len(text))
         else:  # byte i lies in bits 8i to 8i + 8, a character holds six
-            yield Layer(text, [layer.starts[m.start() + 8 * i // 6] for i in range(len(text))],
-                        [layer.ends[m.start() - (-(8 * i + 8) // 6) - 1] for i in range(len(text))])
+            places = [i for a, b in lines[:taken] for i in range(a, b)]
+            yield Layer(text, [layer.starts[places[8 * i // 6]] for i in range(len(text))],
+                        [layer.ends[places[-(-(8 * i + 8) // 6) - 1]] for i in range(len(text))])
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
@@ -135,13 +235,15 @@ def scan(text: str | None) -> tuple[list, list]:
     text = text or ""
     plain = sorted((start, KINDS.index(kind), end) for kind, start, end in found_in(text))
     every = set(plain)
-    work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1))], {text}
+    whole = Layer(text, range(len(text)), range(1, len(text) + 1))
+    work, seen = [_decoded(whole)], set()
     while work:
-        for layer in _decoded(work.pop()):
-            if layer.text in seen:
-                continue
-            seen.add(layer.text)
-            work.append(layer)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.key() not in seen:
+            seen.add(layer.key())
+            work.append(_decoded(layer))
             every.update((layer.starts[start], KINDS.index(kind), layer.ends[end - 1])
                          for kind, start, end in found_in(layer.text))
     return plain, sorted(every)

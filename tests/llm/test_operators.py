@@ -173,6 +173,33 @@ def test_secrets_in_nested_encodings():
     assert scan(None) == scan("") == ([], [])
 
 
+def test_encoded_secrets_wherever_they_stand():
+    # none of these is a real credential
+    short = base64.b64encode(b"secret=hunter2").decode()
+    text = f"a {short} b {short} c"
+    assert [text[a:b] for a, _, b in scan(text)[1]] == [short[:19]] * 2
+
+    rng = np.random.default_rng(3)
+    prose = " ".join(rng.choice(WORDS, 60))
+    for cut in range(0, 76, 4):  # the secret lies at a line break for some of these
+        lines = base64.encodebytes(f"{prose[:cut]} password=made-up-for-this-test {prose}"
+                                   .encode()).decode()
+        (start, kind, end), = scan(f"x:\n{lines}\nend")[1]
+        part = f"x:\n{lines}"[start:end].replace("\n", "")
+        assert kind == 0 and 4 * 30 // 3 <= len(part) <= 4 * 30 // 3 + 2
+
+    packed = base64.encodebytes(gzip.compress(
+        f"{' '.join(rng.choice(WORDS, 900))} token: made-up-for-this-test".encode())).decode()
+    assert scan(f"{packed}\nend")[1] == [(0, 0, len(packed) - 1)]
+
+
+@pytest.mark.parametrize("filler", ["words and ", "\0", "%%%% "])
+def test_secrets_at_the_end_of_large_compressed_parts(filler):
+    large = filler * ((70 << 20) // len(filler)) + " token=made-up-for-this-test"  # not a real one
+    packed = base64.b64encode(gzip.compress(large.encode())).decode()
+    assert scan(packed)[1] == [(0, 0, len(packed))]
+
+
 def test_text_statistics(spark):
     texts = ["a b c a b c", "x\nx\n \n \ny", "#a $b", "", None, "one two", "q w e q w e q"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
