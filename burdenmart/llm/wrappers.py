@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from burdenmart.llm.url_filter import host
 
-#: Comments, declarations, elements whose content is not text, and tags.
+#: Comments, elements whose content is not text (empty ones first), declarations and tags.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|select)\b[^>]*>"""
+    r"""<!--.*?(?:-->|\Z)"""
+    r"""|<(?:script|style|template|noscript|svg|iframe|textarea|select)(?:\s(?:[^>]*[\s"'])?)?/>"""
+    r"""|<(script|style|template|noscript|svg|iframe|textarea|select)\b[^>]*>"""
     r"""(?:.*?</\1\s*>|.*\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""",
     re.DOTALL | re.IGNORECASE)
 
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 #: Elements that don't end a block of text.
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp "
@@ -39,16 +41,26 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins k
 
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+#: The end of a tag that closes itself.
+_CLOSED = re.compile(r"""(?:\A|[\s"'])/\Z""")
+
 #: Elements outside the article.
 _CHROME = frozenset("nav footer aside form head title button menu dialog".split())
 
-#: Parts of class, id and role names that mark menus, adverts, notices, comments and the like.
+#: Of these, the ones in which even an article element is not the page's own article.
+_ASIDE = frozenset("nav footer aside menu dialog".split())
+
+#: Class, id and role names that mark menus, adverts, notices, comments and the like.
 _CHROME_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer disqus footer form header masthead menu menus nav "
     "navbar navigation newsletter notice notices pagination popup promo related replies reply share "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: Words that may stand beside them in a name: site-footer is a footer, with-sidebar no sidebar.
+_BESIDE = frozenset("area bar block body bottom box global inner item left links list main posts primary "
+                    "right secondary section site text top".split())
+
 #: Elements and roles that hold the article.
 _MAIN = frozenset(["article", "main"])
 
@@ -69,8 +81,18 @@ class Block:
     main: bool
 
 
+def _marks_chrome(name: str) -> bool:
+    """Whether a whole class, id or role name stands for something outside the article."""
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    return bool(words & _CHROME_NAMES) and words <= _CHROME_NAMES | _BESIDE
+
+
 def blocks(html: str | None) -> list[Block]:
-    """The blocks of a page in order: character references decoded, white space as one space."""
+    """The blocks of a page in order: character references decoded, white space as one space.
+
+    An article or main element is the article also within an element whose name says otherwise,
+    such as a form around the whole page.
+    """
     found: list[Block] = []
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     parts: list[str] = []
@@ -94,15 +116,17 @@ def blocks(html: str | None) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
                 del stack[depth:]
-        elif name not in _EMPTY:
+        elif name not in _EMPTY and not _CLOSED.search(m[4]):
             if name in ("p", "li") and stack[-1][0] == name:  # their end tags may be left out
                 stack.pop()
-            names = {w for a in _ATTRIBUTE.findall(m[4])
-                     for w in re.split(r"[^a-z]+", a.lower()) if w}
+            whole = {w for a in _ATTRIBUTE.findall(m[4]) for w in a.lower().strip("\"'").split()}
+            names = {w for x in whole for w in re.split(r"[^a-z]+", x) if w}
             _, path, chrome, main = stack[-1]
-            main = main or name in _MAIN or "main" in names
+            if name in _MAIN and not main and not any(e[0] in _ASIDE for e in stack):
+                chrome = False
+            main = main or name in _MAIN or "main" in whole
             chrome = (chrome or name in _CHROME or (name == "header" and not main)
-                      or (name not in ("html", "body") and bool(names & _CHROME_NAMES)))
+                      or (name not in ("html", "body", "main") and any(map(_marks_chrome, whole))))
             stack.append((name, f"{path}/{'.'.join([name, *sorted(names)])}", chrome, main))
     parts.append(html[at:])
     close()

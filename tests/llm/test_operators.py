@@ -22,7 +22,7 @@ from burdenmart.llm.similarity_join import near_duplicate_components
 from burdenmart.llm.text import shingles
 from burdenmart.llm.tokens import WordTokenizer
 from burdenmart.llm.url_filter import judged_urls
-from burdenmart.llm.wrappers import extracted
+from burdenmart.llm.wrappers import article, extracted
 
 WORDS = [f"w{i}" for i in range(400)]
 SCHEMA = "doc_id long, text string, row string, n_dropped string"
@@ -230,6 +230,17 @@ def test_articles_without_what_surrounds_them(spark):
     assert got == {**{i: f"News no. {i} a < b" for i in range(4)}, 9: "", 10: "H x y"}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout with-sidebar'><article>Text</article><div class=sidebar>s</div></div>",
+    "<article class='post comments-open'>Text<section id=comments><article>c</article></section>",
+    "<form id=page><div class=widget><main>Text</main></div></form>",
+    "<svg class='i' /><article>Text</article><svg><text>s</text></svg>",
+    "<svg/><div class=ad /><article>Text</article><div class='site-footer'>f</div>",
+    "<div data-id=menu>Text</div><aside><article>a</article></aside>"])
+def test_no_article_is_taken_for_its_surroundings(page):
+    assert article(page) == "Text"
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
