@@ -3,8 +3,8 @@
 A page is a stream of text slots, each under a path of elements. A host's wrapper is a
 union-free regular expression over such slots: pages are aligned with it one after the other,
 slots that some pages lack become optional, runs of the same slot become repeated, and slots
-whose text differs between pages become text slots. What stays fixed on every page that has it
-is the site's, not the article's.
+whose text differs between pages become text slots. What stays fixed on every page that has the
+slot is the site's, not the article's, be it around the article or between its paragraphs.
 
 Wrappers grow in two steps: each task aligns its own pages, and only these partial wrappers are
 shuffled and aligned by host. A host of any number of pages thus sends a few small rows.
@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,9 @@ _MAIN = frozenset(["article", "main"])
 #: Pages that must show a text in the same slot before it counts as the site's.
 LEAST_PAGES = 3
 
+#: The same for a text in a run, such as a paragraph: a few related articles may share one.
+LEAST_PAGES_IN_RUN = 10
+
 #: Hosts whose wrappers a task holds before it sends them on.
 HOSTS_HELD = 2000
 
@@ -135,10 +139,15 @@ def blocks(html: str | None) -> list[Block]:
 
 @dataclass
 class Slot:
-    """A place for text in a wrapper; ``text`` is a checksum while all pages agree, else None."""
+    """A place for text in a wrapper, or for a run of texts.
+
+    ``fixed`` has the checksums of the texts that every page shows there; ``varies`` tells whether
+    pages also show others.
+    """
 
     path: str
-    text: int | None
+    fixed: frozenset[int]
+    varies: bool = False
     pages: int = 1
     optional: bool = False
     repeated: bool = False
@@ -154,11 +163,9 @@ class Wrapper:
     @staticmethod
     def of(page: list[Block]) -> Wrapper:
         slots: list[Slot] = []
-        for block in page:
-            if slots and slots[-1].path == block.path:
-                slots[-1].repeated, slots[-1].text = True, None
-            else:
-                slots.append(Slot(block.path, zlib.crc32(block.text.encode("utf-8", "replace"))))
+        for path, run in groupby(page, lambda block: block.path):
+            texts = [zlib.crc32(b.text.encode("utf-8", "replace")) for b in run]
+            slots.append(Slot(path, frozenset(texts), repeated=len(texts) > 1))
         return Wrapper(slots, 1)
 
     def align(self, other: Wrapper) -> Wrapper:
@@ -179,8 +186,8 @@ class Wrapper:
                     j = skip_b
                 continue
             x, y = a[i], b[j]
-            out.append(Slot(x.path, x.text if x.text == y.text else None, x.pages + y.pages,
-                            repeated=x.repeated or y.repeated))
+            out.append(Slot(x.path, x.fixed & y.fixed, x.varies or y.varies or x.fixed != y.fixed,
+                            x.pages + y.pages, repeated=x.repeated or y.repeated))
             i, j = i + 1, j + 1
         pages = self.pages + other.pages
         out += a[i:] + b[j:]
@@ -190,25 +197,25 @@ class Wrapper:
 
     def fixed(self) -> list[str]:
         """Path and checksum of each text that stays the same, if others differ."""
-        if all(s.text is not None for s in self.slots):
+        if not any(s.varies for s in self.slots):
             return []
-        return [f"{s.path} {s.text}" for s in self.slots
-                if s.text is not None and s.pages >= LEAST_PAGES]
+        return [f"{s.path} {text}" for s in self.slots for text in s.fixed
+                if s.pages >= (LEAST_PAGES_IN_RUN if s.repeated else LEAST_PAGES)]
 
     def expression(self) -> str:
         """The wrapper as a regular expression over slots."""
-        return " ".join(f"({s.path}{' #' if s.text is None else ''})"
+        return " ".join(f"({s.path}{' #' if s.varies else ''})"
                         f"{'+' if s.repeated else ''}{'?' if s.optional else ''}"
                         for s in self.slots)
 
     def dumps(self) -> str:
-        return json.dumps([self.pages, [[s.path, s.text, s.pages, s.optional, s.repeated]
-                                        for s in self.slots]])
+        return json.dumps([self.pages, [[s.path, sorted(s.fixed), s.varies, s.pages, s.optional,
+                                         s.repeated] for s in self.slots]])
 
     @staticmethod
     def loads(text: str) -> Wrapper:
         pages, slots = json.loads(text)
-        return Wrapper([Slot(*s) for s in slots], pages)
+        return Wrapper([Slot(path, frozenset(fixed), *rest) for path, fixed, *rest in slots], pages)
 
 
 def _aligned(wrapper_of):
@@ -248,14 +255,14 @@ def wrappers(pages: DataFrame) -> DataFrame:
 def article(html: str | None, fixed: frozenset[str] = frozenset()) -> str:
     """The blocks of the article, joined by one space.
 
-    If the page marks its main part, the article lies there. Blocks whose text the host's wrapper
-    fixes are left out elsewhere.
+    Blocks whose text the host's wrapper fixes are left out. If the page marks its main part, the
+    article lies there, even if all of it is the same on every page.
     """
     page = [b for b in blocks(html) if not b.chrome]
-    if any(b.main for b in page):
-        return " ".join(b.text for b in page if b.main)
-    return " ".join(b.text for b in page if not fixed or
-                    f"{b.path} {zlib.crc32(b.text.encode('utf-8', 'replace'))}" not in fixed)
+    marked = [b for b in page if b.main]
+    own = [b for b in marked or page if not fixed or
+           f"{b.path} {zlib.crc32(b.text.encode('utf-8', 'replace'))}" not in fixed]
+    return " ".join(b.text for b in own or marked)
 
 
 def main_text(html: str = "html", wrapper: str = "wrapper") -> Column:

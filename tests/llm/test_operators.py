@@ -241,6 +241,17 @@ def test_no_article_is_taken_for_its_surroundings(page):
     assert article(page) == "Text"
 
 
+def test_what_a_site_repeats_within_its_articles_is_left_out(spark):
+    pages = [(i, "http://h.net/", f"<article><h1>Title {i}</h1><p>Read our app!<p>News {i}"
+              f"{'<p>More' * (i % 2)}<p>Call us.</p><div>All rights reserved</div></article>")
+             for i in range(12)]
+    pages += [(i, "http://same.net/", f"<div>{i}</div><main>Always</main>") for i in range(12, 16)]
+    got = {r.page_id: r.text for r in extracted(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Title {i} News {i}{' More' * (i % 2)}" for i in range(12)},
+                   **{i: "Always" for i in range(12, 16)}}
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
