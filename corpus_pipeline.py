@@ -38,10 +38,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_components(docs)
-    extra = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, then content hash.
+
+    Rows are told apart by numbers of their own, as ids may be missing or repeated. Rows without
+    words are copies of each other if they have the same id.
+    """
+    rows = saved(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered-rows")
+    groups = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("_blank"))
+    own_id = F.when(F.col("_blank"), F.col("doc_id"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_content", "_row"))["_row"]
+    kept = (rows.select("_row", "doc_id", F.xxhash64(*docs.columns).alias("_content"))
+            .join(groups, "_row")
+            .groupBy(own_id.alias("_id"), F.when(own_id.isNull(), F.col("component_id")).alias("_group"))
+            .agg(first.alias("_row")).select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

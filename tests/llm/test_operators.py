@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each_group
 from burdenmart.llm import grading, toxicity
 from burdenmart.llm.decontamination import decontaminated, with_benchmark_hits
 from burdenmart.llm.fm_index import FMIndex
@@ -68,6 +69,18 @@ def test_near_duplicate_components(documents):
     assert near_duplicate_components(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(WORDS[i:i + 60]) for i in (0, 100, 200))
+    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (3, c + " more"),
+            (4, a[::-1]), (4, b[::-1]), (5, ""), (5, ""), (6, None), (None, ""), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for table in (docs.repartition(3), docs.union(docs).filter("doc_id IS NOT NULL OR text <> ''")):
+        got = [tuple(r) for r in keep_one_of_each_group(spark, table, "").collect()]
+        assert sum(d == 3 for d, _ in got) == 1
+        assert sorted((r for r in got if r[0] != 3 and r != (None, "")), key=str) == sorted(
+            [(1, a), (None, b), (4, a[::-1]), (4, b[::-1]), (5, ""), (6, None), (7, "")], key=str)
+
+
 def test_near_duplicates_around_the_threshold(spark):
     """Copies with a few to many changes, cuts and additions: about half just miss a link."""
     rng = np.random.default_rng(11)
