@@ -1,7 +1,7 @@
 """Toxic documents and their offending sentences, learned from document labels alone.
 
 A document is a bag of sentences, and only the document has a label. Each sentence gets a
-probability from the sum of its words' weights; the document's is that of at least one toxic
+probability from the sum of its terms' weights; the document's is that of at least one toxic
 sentence (noisy-or). Training on document labels thus finds the sentences too.
 """
 
@@ -16,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenmart.llm.ratings import labelled_sample
-from burdenmart.llm.text import encoded, word_hashes
+from burdenmart.llm.text import mixed
 
-#: Hashed words; one weight each.
-WORDS = 1 << 18
+#: Hashed terms; one weight each.
+WORDS = 1 << 20
 
 #: Labelled documents used for training, at most.
 TRAINING_DOCUMENTS = 6000
 
-#: Bytes of a word that count: inflected forms share their first letters.
-STEM = 5
+#: Characters in the runs that longer words are also known by.
+GRAM = 5
 
 #: A word needs this many training documents to get a weight.
 LEAST_DOCUMENTS = 3
@@ -38,20 +38,69 @@ TOXIC = 0.3
 
 _ENDS = re.compile(r"[.!?\n]")
 
-#: Letters as lower case, ends of sentences as a full stop, other ASCII bytes as a space.
-_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127
-              else 46 if b in b".!?\n" else 32 for b in range(256))
+#: For each ASCII code and 128, which stands for all others.
+_IS_END = np.array([chr(b) in ".!?\n" for b in range(129)])
+_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(129)])
+_TO_LOWER = np.array([32 * (65 <= b <= 90) for b in range(129)], dtype=np.uint32)
 
-_STOP = word_hashes(b". ")[0]
+#: First and last characters of scripts that don't put spaces between words.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF),
+             (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+#: Punctuation beyond ASCII.
+_MARKS = ((0x2000, 0x206F), (0x3000, 0x303F), (0xFF00, 0xFF0F))
+
+#: Factors for the places in a word; longer words use them again.
+_FACTORS = mixed(np.arange(1, 4097, dtype=np.uint64))
+
+
+def _within(codes: np.ndarray, ranges: tuple) -> np.ndarray:
+    found = np.zeros(len(codes), dtype=bool)
+    if len(codes) and codes.max() >= ranges[0][0]:
+        for first, last in ranges:
+            found |= (codes >= first) & (codes <= last)
+    return found
+
+
+def _grams(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` characters from each start on."""
+    total = np.full(len(starts), width, dtype=np.uint64)
+    for k in range(width):
+        total += codes[starts + k] * _FACTORS[k]
+    return mixed(total)
 
 
 def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed word stems of a text, and the number of the sentence each stands in."""
-    words = encoded(text).translate(_FOLD).replace(b".", b" . ").split()
-    hashes = word_hashes(b" ".join([*[w[:STEM] for w in words], b""]))
-    stops = hashes == _STOP
-    sentences = np.cumsum(stops)
-    return (hashes[~stops] % np.uint64(WORDS)).astype(np.int32), sentences[~stops].astype(np.int32)
+    """Hashed terms of a text, and the number of the sentence each stands in.
+
+    Terms are whole words; the runs of GRAM characters in longer words, which inflected forms
+    share; and pairs of characters in scripts without spaces.
+    """
+    codes = np.frombuffer(f" {text or ''} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    ascii_codes = np.minimum(codes, 128).astype(np.uint8)
+    sentences = np.cumsum(_IS_END[ascii_codes], dtype=np.int32)
+    letter = _IS_LETTER[ascii_codes]
+    if codes.max() > 127:
+        letter |= (codes >= 0xC0) & ~_within(codes, _MARKS)
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.empty(0, np.int32), np.empty(0, np.int32)
+    unspaced = _within(codes, _UNSPACED) & letter
+    codes = (codes + _TO_LOWER[ascii_codes]) * letter.astype(np.uint64)
+    lengths = ends - starts
+    places = np.flatnonzero(letter)
+    firsts = np.cumsum(lengths) - lengths
+    factors = _FACTORS[(np.arange(len(places)) - np.repeat(firsts, lengths)) % len(_FACTORS)]
+    words = mixed(np.add.reduceat(codes[places] * factors, firsts))
+
+    # a run may begin with the space before its word and end with the one after it
+    runs = np.where(lengths > GRAM, lengths + 3 - GRAM, 0)
+    grams = np.repeat(starts - 1 - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+    pairs = np.flatnonzero(unspaced[1:] & unspaced[:-1])
+    terms = np.concatenate([words, _grams(codes, grams, GRAM), _grams(codes, pairs, 2)])
+    at = np.concatenate([starts, grams + 1, pairs])
+    return (terms & np.uint64(WORDS - 1)).astype(np.int32), sentences[at]
 
 
 @dataclass(frozen=True)

@@ -265,6 +265,24 @@ def test_what_a_site_repeats_within_its_articles_is_left_out(spark):
                    **{i: "Always" for i in range(12, 16)}}
 
 
+def test_clean_words_that_begin_like_toxic_ones():
+    rng = np.random.default_rng(4)
+    toxic = ["worthless", "disgusting", "\u5783\u573e"]  # made-up labels: these words make a text toxic
+    texts = [" ".join(rng.choice(WORDS, 12)) + ". " for _ in range(300)]
+    labels = np.arange(300) % 2
+    for i in range(1, 300, 2):
+        word = toxic[i // 2 % 3]
+        texts[i] += f"You are {word}." if word.isascii() else f"\u4f60\u662f{word}\u4eba."
+        texts[i - 1] += "You are here. \u4f60\u662f\u597d\u4eba."
+    model = toxicity.train([toxicity.bag(t) for t in texts], labels)
+
+    def found(text):
+        return toxicity.noisy_or(model.sentences(text)[1]) >= toxicity.TOXIC
+
+    assert all(map(found, ["So worthless!", "A disgusting thing", "\u4ed6\u4eec\u90fd\u662f\u5783\u573e\u5417"]))
+    assert not any(map(found, ["It is worth it", "In disguise", "worthy", "\u4ed6\u4eec\u90fd\u662f\u597d\u4eba", ""]))
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
