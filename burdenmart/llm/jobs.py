@@ -15,7 +15,9 @@ from burdenmart.llm.packing import packed_sequences
 from burdenmart.llm.secret_scan import KINDS, secrets
 from burdenmart.llm.similarity_join import near_duplicate_components
 from burdenmart.llm.toxicity import TOXIC, fit_toxicity, toxicity
+from burdenmart.llm.warc import read_archives, write_archives
 from burdenmart.llm.wrappers import extracted
+from burdenmart.sources.tables import new_run_dir
 
 #: The vocabulary that packing uses, in the folder of public tokenizers.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -118,3 +120,16 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extracted(_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What new web archives of all pages hold: size and digest of each page's payload, and the
+    page that it refers to if its payload is a copy."""
+    def page_id(urn: str) -> Column:
+        return F.nullif(F.regexp_extract(urn, r"^<urn:page:(-?\d*)", 1), F.lit("")).cast("long")
+
+    archives = new_run_dir(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_id("refers_to").alias("refers_to"))

@@ -228,7 +228,7 @@ def test_url_rules_and_list(spark):
          (6, "no scheme"), (7, "http://notorg/")], "page_id long, url string")
     listed = spark.createDataFrame([("http://bad.net/p",), (None,)], "url string")
     got = {r.page_id: (r.rule, r.verdict) for r in judged_urls(pages, listed).collect()}
-    assert got == {0: ("example.org/es/", "block"), 1: ("example.org/en/1", "allow"),
+    assert got == {0: ("example.org/es/", "block"), 1: ("example.org/en/1", "block"),
                    2: (None, "allow"), 3: (None, "block"), 4: (None, "allow"),
                    5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow")}
 
