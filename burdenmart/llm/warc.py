@@ -28,8 +28,9 @@ SEGMENT = 1 << 15
 #: Shorter payloads are stored with every page that has them.
 LEAST_REVISIT = 100
 
-#: What ends a record and opens the next one.
-BETWEEN = "\r\n\r\nWARC/1."
+#: What opens a record after another one. Its first character comes only once: Spark's reader can
+#: miss a separator that repeats its own beginning where a read buffer ends.
+BETWEEN = "\nWARC/1."
 
 _RESPONSE = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT = "HTTP/1.1 200 OK\r\nContent-Length: {}\r\n\r\n"

@@ -39,6 +39,18 @@ def test_round_trip(spark, tmp_path):
     assert {r.url for r in got if page(r.record_id) == "3"} == {"http://b/%0D%0A%0D%0AWARC/1.1"}
 
 
+def test_no_record_is_lost_where_the_read_buffer_ends(spark, tmp_path):
+    pages = spark.range(2000).selectExpr("id AS page_id", "'u' AS url", "repeat('x', int(id % 61)) AS html")
+    write_archives(pages.coalesce(1), str(tmp_path / "a"))
+    spark.conf.set("io.file.buffer.size", "97")
+    try:
+        got = read_archives(spark, str(tmp_path / "a")).select("record_id", "payload_bytes").collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert sorted((int(re.match(r"<urn:page:(\d+)", i)[1]), n) for i, n in got) == [
+        (i, i % 61) for i in range(2000)]
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "a"))
     assert read_archives(spark, str(tmp_path / "a")).count() == 0
