@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from burdenmart.llm.bloom import bloom_filter, with_possible_hits
-from burdenmart.llm.text import LOWER, encoded
+from burdenmart.llm.text import LOWER, encoded, slices
 from burdenmart.sources.tables import saved
 
 #: ASCII white space, stripped from both ends of a line before it is compared.
@@ -40,7 +40,7 @@ def document_row() -> Column:
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function: key hash (two halves), document and place of every line that could go."""
     names = ["first", "second", "doc_id", "row", "place", "n_lines"]
-    for batch in batches:
+    for batch in slices(batches, 2):
         hashes, owners, places, sizes = [], [], [], []
         for owner, text in enumerate(batch.column(2)):
             lines = encoded(text.as_py()).translate(LOWER).split(b"\n")

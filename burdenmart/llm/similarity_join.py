@@ -32,15 +32,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burdenmart.llm.bloom import bloom_filter, with_possible_hits
-from burdenmart.llm.text import mixed, shingles
+from burdenmart.llm.text import mixed, shingles, slices
 from burdenmart.operators.graph import connected_components
 from burdenmart.sources.tables import saved
 
 #: Slots of the frequency table; it is one byte each and goes to every task.
 FREQUENCY_SLOTS = 1 << 20
 
-#: A shingle counts towards the frequency table when this many texts of a batch hold it.
-REPEATED_IN_BATCH = 4
+#: A shingle counts towards the frequency table when this many texts of a slice hold it.
+REPEATED_IN_SLICE = 3
 
 #: Shingles found this often by that count are frequent.
 FREQUENT = 32
@@ -61,14 +61,14 @@ def _needed(n: int, threshold: Fraction) -> int:
 
 
 def _describe(width: int):
-    """Task function: a row for each document, and the batch's frequent shingles beside its
+    """Task function: a row for each document, and the frequent shingles of each slice beside its
     first row as (slot, count) pairs."""
     schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()),
                         ("set_id", pa.int64()), ("slots", pa.list_(pa.int32())),
                         ("counts", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2):
             sizes, names, kept, seen = [], [], [], set()
             for text in batch.column(2):
                 found = shingles(text.as_py(), width)
@@ -81,7 +81,7 @@ def _describe(width: int):
             if not sizes:
                 continue
             values, counts = np.unique(np.concatenate(kept), return_counts=True)
-            often = counts >= REPEATED_IN_BATCH
+            often = counts >= REPEATED_IN_SLICE
             total = np.bincount((values[often] % np.uint64(FREQUENCY_SLOTS)).astype(np.int64),
                                 weights=counts[often])
             slots = np.flatnonzero(total)
@@ -131,7 +131,7 @@ def _post(width: int, levels: np.ndarray, threshold: Fraction):
     ``place`` counts from 1 in the global order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             seen, tokens, names, sizes, needs = set(), [], [], [], []
             for text in batch.column(0):
                 found = shingles(text.as_py(), width)
@@ -207,7 +207,7 @@ def _pairs_with_hubs(listed: DataFrame, threshold: Fraction) -> DataFrame:
 def _sets(width: int):
     """Task function: the shingle set of each text, as the bytes of its sorted hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             found = [shingles(t.as_py(), width) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([_set_id(x) for x in found], pa.int64()),
@@ -300,15 +300,24 @@ def _across_components(listed: DataFrame, components: DataFrame,
     members = saved(placed.join(mixed_lists, "token")
                      .select("token", "set_id", "size", "shared", "place", "rank", "component",
                              (F.col("component") == F.col("largest")).alias("inner")), "members")
-    x, y = members.filter("NOT inner").alias("x"), members.alias("y")
-    met = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-    needed = _needed_in_prefixes("x", "y", threshold)
+    # which places of a shingle in sets of which sizes allow enough overlap; other sets never meet
+    kind = ["token", "size", "shared", "place", "rank"]
+    kinds = members.select(*kind).distinct()
+    x, y = kinds.alias("x"), kinds.alias("y")
+    allowed = x.join(y, (F.col("x.token") == F.col("y.token")) & _can_overlap("x", "y", threshold)
+                     & _of_similar_size(F.col("x.size"), F.col("y.size"), threshold)).select(
+        *[F.col(f"x.{c}").alias(c) for c in kind], F.struct("y.size", "y.shared", "y.place", "y.rank")
+        .alias("partner"), _needed_in_prefixes("x", "y", threshold).alias("needed"))
+    x = members.filter("NOT inner").join(allowed, kind).alias("x")
+    y = members.select("token", "set_id", "component", "inner", F.struct(
+        "size", "shared", "place", "rank").alias("partner")).alias("y")
+    met = (F.col("x.token") == F.col("y.token")) & (F.col("x.partner") == F.col("y.partner")) & (
+        F.col("x.component") != F.col("y.component"))
     once = F.col("y.inner") | (F.col("x.set_id") < F.col("y.set_id"))
-    return (x.join(y, met & once & _can_overlap("x", "y", threshold)
-                   & _of_similar_size(F.col("x.size"), F.col("y.size"), threshold))
+    return (x.join(y, met & once)
             .groupBy(F.greatest("x.set_id", "y.set_id").alias("a"),
                      F.least("x.set_id", "y.set_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.first(needed).alias("needed"))
+            .agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed"))
             .filter("n >= needed").select("a", "b"))
 
 

@@ -10,6 +10,8 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A-Z to a-z; every other byte stays.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -49,6 +51,24 @@ def encoded(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 
 
+#: Bytes of text that a task works on at a time, unless a single text is longer.
+SLICE = 4 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces with about SLICE bytes in their column ``text``.
+
+    What a task derives from texts can be several times their size, and a batch can hold many
+    long texts.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(lengths, dtype=np.int64) // SLICE
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(int(start), int(end - start))
+
+
 def _segments(data: bytes) -> Iterator[bytes]:
     """Pieces of about SEGMENT bytes that end at a space."""
     at = 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each_group
-from burdenmart.llm import grading, toxicity
+from burdenmart.llm import grading, similarity_join, toxicity
 from burdenmart.llm.decontamination import decontaminated, with_benchmark_hits
 from burdenmart.llm.fm_index import FMIndex
 from burdenmart.llm.jobs import vocabulary_file
@@ -99,6 +99,18 @@ def test_near_duplicates_around_the_threshold(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_short_texts_of_one_template_never_meet(spark, monkeypatch):
+    """They share most shingles, but too few for a link."""
+    texts = [(i, f"this order was sent to you by our shop {i}") for i in range(3000)]
+    compared = []
+    across = similarity_join._across_components
+    monkeypatch.setattr(similarity_join, "_across_components",
+                        lambda *a: compared.append(across(*a)) or compared[0])
+    got = near_duplicate_components(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert all(r.component_id == r.doc_id for r in got.collect())
+    assert compared[0].count() == 0
+
+
 def test_repeated_lines(documents):
     rows, first = made_up_texts(), {}
 
