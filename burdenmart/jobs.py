@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from burdenmart.plans import analytics as A
 from burdenmart.plans import flows as FL
+from burdenmart.plans import history as H
 from burdenmart.plans import inputs
 from burdenmart.plans import integrity as I
 from burdenmart.plans import models as M
+from burdenmart.plans import patients as P
 from burdenmart.plans import quality as Q
 from burdenmart.plans import reports as R
 from burdenmart.plans import staging as ST
 from burdenmart.plans.study import run_study as _run_study
 from burdenmart.plans.study import staged_inputs, star_of
 from burdenmart.sources.admissions import files_without_rows
-from burdenmart.sources.tables import new_run_dir
+from burdenmart.sources.tables import new_run_dir, replace_table
 from burdenmart.streaming.ingest import publish_batches, read_staging
 
 
@@ -409,3 +411,34 @@ def admissions_forecast(spark, folder):
 def cost_anomaly_flags(spark, folder):
     """Admissions with an unusual amount for their group, age band and stay."""
     return M.cost_anomaly_flags(_staged(spark, folder))
+
+
+# ---------------------------------------------------------------- label history and patients
+
+def build_dim_locality_history(spark, folder, table=None):
+    """Locality dimension with years of validity: one label per municipality and year. ``table``
+    is the folder to replace, a new one by default."""
+    table = table or new_run_dir(spark, "d_localidade_historia")
+    replace_table(H.locality_history(_population(spark, folder)), table)
+    return spark.read.parquet(table)
+
+
+def municipal_burden_by_valid_label(spark, folder):
+    """Admissions, deaths, cost and population per year and municipality under its label then."""
+    return H.municipal_burden(*staged_inputs(spark, folder))
+
+
+def readmissions_by_group(spark, folder):
+    """Share of admissions followed by another of the same patient within 30 days, by group."""
+    return P.readmissions_by_group(inputs.landed_admissions(spark, folder),
+                                   inputs.patient_links(spark, folder))
+
+
+def daily_bed_occupancy(spark, folder):
+    """Beds that the study's patients occupy per state and day."""
+    return P.daily_bed_occupancy(_staged(spark, folder))
+
+
+def resent_file_changes(spark, folder):
+    """Records added, removed or changed by re-sent admission files, with both amounts."""
+    return P.resent_file_changes(inputs.landed_admissions(spark, folder))

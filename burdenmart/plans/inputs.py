@@ -12,6 +12,7 @@ from burdenmart.sources.population import read_population_responses
 ADMISSIONS_TABLE = "admission_records"
 POPULATION_TABLE = "population_responses"
 SOURCE_FILES_TABLE = "source_files"
+PATIENT_LINKS_TABLE = "patient_links"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,3 +29,9 @@ def population_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_source_files(spark, table_path(folder, SOURCE_FILES_TABLE))
+
+
+def patient_links(spark: SparkSession, folder: str) -> DataFrame:
+    """(N_AIH, patient_id): the patient of each admission record number."""
+    return spark.read.schema("N_AIH string, patient_id long").parquet(
+        table_path(folder, PATIENT_LINKS_TABLE))

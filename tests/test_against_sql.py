@@ -9,7 +9,9 @@ import pytest
 
 from burdenmart import jobs
 from burdenmart.plans import analytics as A
+from burdenmart.plans import history as H
 from burdenmart.plans import integrity as I
+from burdenmart.plans import patients as P
 from burdenmart.plans import quality as Q
 from burdenmart.plans import reports as R
 
@@ -56,6 +58,11 @@ CASES = {
     "fact_key_integrity": I.FACT_KEY_INTEGRITY_SQL,
     "reconcile_staging_to_fact": I.RECONCILE_STAGING_TO_FACT_SQL,
     "population_revisions": Q.POPULATION_REVISIONS_SQL,
+    "build_dim_locality_history": H.LOCALITY_HISTORY_SQL,
+    "municipal_burden_by_valid_label": H.MUNICIPAL_BURDEN_SQL,
+    "readmissions_by_group": P.READMISSIONS_BY_GROUP_SQL,
+    "daily_bed_occupancy": P.DAILY_BED_OCCUPANCY_SQL,
+    "resent_file_changes": P.RESENT_FILE_CHANGES_SQL,
 }
 
 
@@ -79,7 +86,7 @@ def _sorted(rows):
 def _duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for t in ("admission_records", "population_responses", "source_files"):
+    for t in ("admission_records", "population_responses", "source_files", "patient_links"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
     return con
 
