@@ -101,37 +101,30 @@ def month_quarter(c: str | Column) -> Column:
     return F.when(col.between(1, 12), ((col - 1) / 3).cast("int") + 1).otherwise(0)
 
 
-def _rule_condition(p: Column, rule: S.DiagnosisRule) -> Column:
-    if rule.first == rule.last:
-        return p == rule.first
-    return (p >= rule.first) & (p <= rule.last)
-
-
-def _category(c: str | Column) -> Column:
-    return F.substring(_col(c), 1, 3)
+def _by_rule(c: str | Column, rules: Sequence[S.DiagnosisRule], value, other: Column) -> Column:
+    """``value(rule)`` of the rule for a code, longer codes first; ``other`` if none fits."""
+    arms = []
+    for rule in sorted(rules, key=lambda r: -len(r.first)):
+        start = F.substring(_col(c), 1, len(rule.first))
+        fits = start == rule.first if rule.first == rule.last else (
+            (start >= rule.first) & (start <= rule.last))
+        arms.append(F.when(fits, value(rule)))
+    return F.coalesce(*arms, other)
 
 
 def classify_diagnosis(c: str | Column,
                        rules: Sequence[S.DiagnosisRule] = S.DIAGNOSIS_RULES) -> Column:
-    """Disease group of a code by its first three characters compared as text; else Outros."""
-    p = _category(c)
-    expr = None
-    for rule in rules:
-        cond = _rule_condition(p, rule)
-        expr = F.when(cond, rule.group) if expr is None else expr.when(cond, rule.group)
-    return expr.otherwise(S.OTHER_GROUP)
+    """Disease group of a code by its first characters compared as text; else Outros."""
+    return _by_rule(c, rules, lambda rule: rule.group, F.lit(S.OTHER_GROUP))
 
 
 def attributable_fraction(c: str | Column,
                           rules: Sequence[S.DiagnosisRule] = S.DIAGNOSIS_RULES) -> Column:
     """Attributable fraction of a code as decimal(3,2); 0.00 when no rule matches."""
-    p = _category(c)
-    expr = None
-    for rule in rules:
-        cond = _rule_condition(p, rule)
-        value = F.lit(rule.fraction).cast("decimal(3,2)")
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(F.lit(S.OTHER_FRACTION).cast("decimal(3,2)"))
+    def decimal(text: str) -> Column:
+        return F.lit(text).cast("decimal(3,2)")
+
+    return _by_rule(c, rules, lambda rule: decimal(rule.fraction), decimal(S.OTHER_FRACTION))
 
 
 def place_name(label: str | Column) -> Column:

@@ -23,9 +23,10 @@ from burdenmart.plans import patients as P
 from burdenmart.plans import quality as Q
 from burdenmart.plans import reports as R
 from burdenmart.plans import staging as ST
+from burdenmart.plans.study import run_regional_study as _run_regional_study
 from burdenmart.plans.study import run_study as _run_study
 from burdenmart.plans.study import staged_inputs, star_of
-from burdenmart.sources.admissions import files_without_rows
+from burdenmart.sources.admissions import checked_files, read_sound_files
 from burdenmart.sources.tables import new_run_dir, replace_table
 from burdenmart.streaming.ingest import publish_batches, read_staging
 
@@ -45,15 +46,18 @@ def stage_admissions(spark: SparkSession, folder: str, table: str | None = None)
 
     ``table`` is the folder of the staging table, a new one by default. In a table that exists
     every batch offered replaces its earlier rows, also when none of its rows are kept.
-    Unreadable landed files are skipped. Beside the staging table stand ``batch_audit``, the
-    rows read and kept per landed file, and ``files_without_rows``, the skipped or empty files.
+    Every landed file is read through first and damaged ones are left out whole. Beside the staging
+    table stand ``batch_audit``, the rows read and kept per landed file, and ``files_without_rows``,
+    the damaged or empty files.
     """
     out = table or new_run_dir(spark, "raw_sih")
-    landed = inputs.landed_admissions(spark, folder)
+    path = inputs.table_path(folder, inputs.ADMISSIONS_TABLE)
+    checked = checked_files(spark, path)
+    landed = read_sound_files(spark, path, checked)
     publish_batches(landed, os.path.join(out, "staging"))
     ST.batch_audit(landed).write.mode("overwrite").parquet(os.path.join(out, "batch_audit"))
-    files_without_rows(spark, inputs.table_path(folder, inputs.ADMISSIONS_TABLE)).write.mode(
-        "overwrite").parquet(os.path.join(out, "files_without_rows"))
+    checked.filter("rows IS NULL").select("file", "size_bytes").write.mode("overwrite").parquet(
+        os.path.join(out, "files_without_rows"))
     return read_staging(spark, os.path.join(out, "staging"))
 
 
@@ -111,6 +115,11 @@ def run_study(spark, folder):
     return _run_study(spark, folder)
 
 
+def run_regional_study(spark, folder):
+    """The study for four states and finer diagnosis codes, each admission counted once."""
+    return _run_regional_study(spark, folder)
+
+
 def report_overview(spark, folder):
     """Admissions, deaths and attributable cost by disease group, with a total row."""
     return R.report_overview(star_of(spark, folder))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burdenmart.operators.keys import broadcast_if_bounded
-from burdenmart.plans.star import STAR_SQL_CTES, Star
+from burdenmart.plans.star import STAR_SQL_CTES, Star, _sql_list, diagnosis_case_sql
+from burdenmart.study import REGIONAL, Study
 
 PER_100K = 100_000
 
@@ -115,6 +116,16 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: list[str]) -> D
 
 # ---------------------------------------------------------------- reports
 
+def burden_by_state_and_group(star: Star) -> DataFrame:
+    """Admissions, deaths and attributable cost by residence state and disease group."""
+    rows = (star.admissions
+            .join(star.locality, F.col("Id_localidade") == F.col("sk_localidade"))
+            .join(star.diagnosis, F.col("Id_diagnostico") == F.col("sk_diagnostico")))
+    return rows.groupBy("no_uf", "desc_doenca").agg(
+        F.sum("qt_internacoes").alias("admissions"), F.sum("qt_mortes").alias("deaths"),
+        F.sum("vl_total").cast("decimal(25,2)").alias("cost"))
+
+
 def report_overview(star: Star) -> DataFrame:
     """Admissions, deaths and attributable cost by disease group, plus a total row."""
     fact = admissions_with(star, "diagnosis")
@@ -508,3 +519,38 @@ SELECT f.nu_ano, f.nu_mes, c.no_mes, CAST(c.nu_trimestre AS INTEGER) AS nu_trime
   no_uf_fac AS no_uf_estabelecimento, qt_internacoes, qt_mortes, qt_dias_permanencia, vl_total
 FROM fact f JOIN c ON f.nu_ano = c.nu_ano AND f.nu_mes = c.nu_mes
 """
+
+
+def regional_burden_sql(study: Study) -> str:
+    """Reference SQL of :func:`burden_by_state_and_group` for a study that counts admissions once."""
+    prefixes = " OR ".join(f"starts_with({c}, '{p}')" for c in ("DIAG_PRINC", "DIAG_SECUN")
+                           for p in study.prefixes)
+    return STAR_SQL_CTES + f""",
+chosen_rows AS (
+  SELECT *, CAST(nullif(trim(ANO_CMPT), '') AS INTEGER) AS y, CAST(nullif(trim(IDADE), '') AS INTEGER) AS age,
+    {diagnosis_case_sql("DIAG_PRINC", study)} AS desc_doenca,
+    CAST(nullif(trim(VAL_TOT), '') AS DECIMAL(15,2))
+      * {diagnosis_case_sql("DIAG_PRINC", study, "fraction")} AS cost
+  FROM landed_latest WHERE ({prefixes}) AND state IN ({_sql_list(study.states)})
+    AND batch_year BETWEEN {min(study.batch_years)} AND {max(study.batch_years)}),
+newest AS (
+  SELECT substr(D1C, 1, 6) AS cd, arg_min(trim(split_part(D1N, ' - ', 2)),
+    [CAST(10000 - CAST(D2C AS INTEGER) AS VARCHAR), trim(split_part(D1N, ' - ', 1)),
+     trim(split_part(D1N, ' - ', 2))]) AS uf
+  FROM pop WHERE D1C IS NOT NULL AND D1N IS NOT NULL AND D2C IS NOT NULL GROUP BY ALL),
+facts AS (
+  SELECT y, trim(MES_CMPT) AS m, age, CASE WHEN SEXO IN ('1', '3') THEN SEXO END AS sex,
+    CASE WHEN RACA_COR IN ('01', '02', '03', '04', '05') THEN RACA_COR END AS race, MUNIC_RES,
+    DIAG_PRINC, CNES, desc_doenca, count(N_AIH) AS admissions,
+    sum(CAST(nullif(trim(MORTE), '') AS INTEGER)) AS deaths, CAST(sum(cost) AS DECIMAL(15,2)) AS cost
+  FROM chosen_rows WHERE y BETWEEN {study.first_year} AND {study.last_year} AND age >= {study.min_age}
+    AND MUNIC_RES IS NOT NULL AND DIAG_PRINC IS NOT NULL AND CNES IS NOT NULL
+    AND nullif(trim(MES_CMPT), '') IS NOT NULL GROUP BY ALL)
+SELECT CASE WHEN MUNIC_RES LIKE '530%' THEN 'DF' ELSE uf END AS no_uf, desc_doenca,
+  CAST(sum(admissions) AS BIGINT) AS admissions, CAST(sum(deaths) AS BIGINT) AS deaths,
+  CAST(sum(cost) AS DECIMAL(25,2)) AS cost
+FROM facts LEFT JOIN newest ON MUNIC_RES = cd GROUP BY ALL
+"""
+
+
+REGIONAL_BURDEN_SQL = regional_burden_sql(REGIONAL)

@@ -60,21 +60,30 @@ def dim_calendar(staged: DataFrame, keyed: bool = True) -> DataFrame:
     return _keyed(members, "calendar", keyed)
 
 
-def place_labels(population: DataFrame) -> DataFrame:
-    """Distinct (6-character municipality code, label) pairs of staged population elements.
+def place_labels(population: DataFrame, newest: bool = False) -> DataFrame:
+    """Distinct (6-character municipality code, label) pairs of staged population elements; with
+    ``newest`` only the label of each code's latest year, the first in text order.
 
     Bounded by municipalities x label variants; deduplicated before any join so each
     admission code meets each label once instead of once per year.
     """
+    if newest:
+        year = -F.col("D2C").cast("int")
+        return (population.dropna(subset=["D1C", "D1N", "D2C"])
+                .groupBy(truncate_code("D1C").alias("code6"))
+                .agg(F.min(F.struct(year, place_name("D1N"), place_state("D1N"), "D1N"))["D1N"]
+                     .alias("D1N")))
     return (population.filter(F.col("D1C").isNotNull())
             .select(truncate_code("D1C").alias("code6"), "D1N").distinct())
 
 
-def locality_members(staged: DataFrame, population: DataFrame) -> DataFrame:
-    """Residence codes with the name and state of every population label they match."""
+def locality_members(staged: DataFrame, population: DataFrame,
+                     study: Study = SMOKING) -> DataFrame:
+    """Residence codes with the name and state of every population label they match, or of the
+    newest one if the study counts each admission once."""
     codes = (staged.select(F.col("MUNIC_RES").alias("cd_municipio"))
              .filter(F.col("cd_municipio").isNotNull()).distinct())
-    labels = place_labels(population)
+    labels = place_labels(population, study.count_once)
     joined = codes.join(F.broadcast(labels), codes.cd_municipio == labels.code6, "left")
     df_prefix = S.FEDERAL_DISTRICT_PREFIX
     return joined.select(
@@ -86,9 +95,11 @@ def locality_members(staged: DataFrame, population: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_locality(staged: DataFrame, population: DataFrame, keyed: bool = True) -> DataFrame:
-    """Locality dimension: one member per (code, name, state); a renamed code gets two."""
-    return _keyed(locality_members(staged, population), "locality", keyed)
+def dim_locality(staged: DataFrame, population: DataFrame, study: Study = SMOKING,
+                 keyed: bool = True) -> DataFrame:
+    """Locality dimension: one member per (code, name, state); a renamed code gets two unless the
+    study counts each admission once."""
+    return _keyed(locality_members(staged, population, study), "locality", keyed)
 
 
 def patient_attributes(df: DataFrame) -> list:
@@ -133,10 +144,14 @@ def facility_states(staged: DataFrame, population: DataFrame) -> DataFrame:
     return joined.select("CNES", "MUNIC_MOV", state.alias("no_uf"))
 
 
-def dim_facility(staged: DataFrame, population: DataFrame, keyed: bool = True) -> DataFrame:
-    """Facility dimension: one member per (CNES, hospital state); two states give two rows."""
+def dim_facility(staged: DataFrame, population: DataFrame, study: Study = SMOKING,
+                 keyed: bool = True) -> DataFrame:
+    """Facility dimension: one member per (CNES, hospital state); two states give two rows, or the
+    first of them if the study counts each admission once."""
     members = (facility_states(staged, population)
                .select(F.col("CNES").alias("cd_cnes"), "no_uf").distinct())
+    if study.count_once:
+        members = members.groupBy("cd_cnes").agg(F.min("no_uf").alias("no_uf"))
     return _keyed(members, "facility", keyed)
 
 
@@ -286,10 +301,10 @@ def build_dimensions(staged: DataFrame, population: DataFrame,
     """The five dimension DataFrames of a staging pair."""
     dims = {
         "calendar": dim_calendar(staged, keyed),
-        "locality": dim_locality(staged, population, keyed),
+        "locality": dim_locality(staged, population, study, keyed),
         "patient": dim_patient(staged, study, keyed),
         "diagnosis": dim_diagnosis(staged, study, keyed),
-        "facility": dim_facility(staged, population, keyed),
+        "facility": dim_facility(staged, population, study, keyed),
     }
     return dims
 
@@ -345,10 +360,10 @@ def _sql_list(values) -> str:
 
 
 def diagnosis_case_sql(col: str, study: Study = SMOKING, what: str = "group") -> str:
-    """SQL CASE giving a code's disease group (or fraction) by its first three characters."""
-    p = f"substr({col}, 1, 3)"
+    """SQL CASE giving a code's disease group (or fraction) by its first characters."""
     arms = []
-    for r in study.rules:
+    for r in sorted(study.rules, key=lambda r: -len(r.first)):
+        p = f"substr({col}, 1, {len(r.first)})"
         cond = f"{p} = '{r.first}'" if r.first == r.last else \
             f"{p} BETWEEN '{r.first}' AND '{r.last}'"
         val = f"'{r.group}'" if what == "group" else f"CAST({r.fraction} AS DECIMAL(3,2))"

@@ -9,11 +9,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenmart.plans import inputs
-from burdenmart.plans.reports import report_overview
+from burdenmart.plans.reports import burden_by_state_and_group, report_overview
 from burdenmart.plans.staging import stage_admissions, stage_population
 from burdenmart.plans.star import TABLE_NAMES, Star, build_star
+from burdenmart.sources.admissions import scan_batches
 from burdenmart.sources.tables import materialize, new_run_dir, work_dir
-from burdenmart.study import SMOKING, Study
+from burdenmart.study import REGIONAL, SMOKING, Study
 
 PUBLISHED_DIR = "published"
 
@@ -23,8 +24,12 @@ _STAGED: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 def stage_inputs(spark: SparkSession, folder: str, study: Study = SMOKING,
                  load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Lazy plans staging the admissions and the population responses in ``folder``."""
-    staged = stage_admissions(inputs.landed_admissions(spark, folder), study, load_time)
+    """Lazy plans staging the admissions and the population responses in ``folder``.
+
+    Only files of the study's states and batch years are read.
+    """
+    landed = scan_batches(inputs.landed_admissions(spark, folder), study.states, study.batch_years)
+    staged = stage_admissions(landed, study, load_time)
     population = stage_population(inputs.population_responses(spark, folder), load_time)
     return staged, population
 
@@ -59,16 +64,13 @@ def star_of(spark: SparkSession, folder: str, study: Study = SMOKING) -> Star:
     return _STARS[key]
 
 
-def run_study(spark: SparkSession, folder: str, warehouse: str | None = None,
-              study: Study = SMOKING) -> DataFrame:
-    """Stage both inputs, build the five dimensions and the two facts in order, publish
-    them and return the flagship overview.
+def published_star(spark: SparkSession, folder: str, warehouse: str, study: Study) -> Star:
+    """Stage both inputs, build the five dimensions and the two facts in order and publish them.
 
     Every table of a run is written under ``<warehouse>/runs/<run id>/``; only when all
     of them are written is the run marked as published, and readers take the latest
     published run, so a failure in any step leaves the tables of earlier runs current.
     """
-    warehouse = warehouse or os.path.join(work_dir(spark), "warehouse")
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + \
         uuid.uuid4().hex[:8]
     run_folder = os.path.join(warehouse, "runs", run_id)
@@ -79,7 +81,22 @@ def run_study(spark: SparkSession, folder: str, warehouse: str | None = None,
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
     _STARS[key] = star
     _STAGED[key] = (star.staged, star.population)
-    return report_overview(star)
+    return star
+
+
+def run_study(spark: SparkSession, folder: str, warehouse: str | None = None,
+              study: Study = SMOKING) -> DataFrame:
+    """Build and publish the study's star; return the flagship overview."""
+    warehouse = warehouse or os.path.join(work_dir(spark), "warehouse")
+    return report_overview(published_star(spark, folder, warehouse, study))
+
+
+def run_regional_study(spark: SparkSession, folder: str, warehouse: str | None = None,
+                       study: Study = REGIONAL) -> DataFrame:
+    """Build and publish a regional study in a warehouse of its own, beside that of the main study;
+    return its burden by residence state and disease group."""
+    warehouse = warehouse or os.path.join(work_dir(spark), "warehouse-regional")
+    return burden_by_state_and_group(published_star(spark, folder, warehouse, study))
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -115,5 +132,5 @@ def published_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame
     return spark.read.parquet(os.path.join(warehouse, "runs", run_id, name))
 
 
-__all__ = ["run_study", "star_of", "stage_inputs", "staged_inputs", "published_table",
+__all__ = ["run_study", "run_regional_study", "star_of", "stage_inputs", "staged_inputs", "published_table",
            "TABLE_NAMES"]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart import schemas
+from burdenmart.sources.tables import saved
 
 BATCH = list(schemas.BATCH_COLUMNS)
 
@@ -15,20 +17,71 @@ BATCH = list(schemas.BATCH_COLUMNS)
 def read_landed_admissions(spark: SparkSession, path: str) -> DataFrame:
     """Read landed admission records with an explicit all-text schema.
 
-    Every source value stays text, so leading zeros and padding survive. Unreadable files are
-    skipped; :func:`files_without_rows` names them.
+    Every source value stays text, so leading zeros and padding survive. Files that can't be opened
+    are left out (:func:`checked_files` names them); a file that turns out to be damaged later on
+    fails the job instead of losing rows.
     """
-    return (spark.read.schema(schemas.LANDED_ADMISSIONS).option("ignoreCorruptFiles", "true")
-            .parquet(path))
+    return _read(spark, path, _rows_by_file(_reader(spark, ignore=True).parquet(path)))
 
 
-def files_without_rows(spark: SparkSession, path: str) -> DataFrame:
-    """(file, size_bytes) of the files under ``path`` that gave no rows: unreadable or empty."""
-    file = F.col("_metadata.file_path").alias("file")
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-              .select(file, F.col("length").alias("size_bytes")))
-    return listed.join(read_landed_admissions(spark, path).select(file).distinct(), "file",
-                       "left_anti")
+def _reader(spark: SparkSession, ignore: bool = False):
+    return spark.read.schema(schemas.LANDED_ADMISSIONS).option("ignoreCorruptFiles", ignore)
+
+
+def _rows_by_file(rows: DataFrame, *counts: Column) -> DataFrame:
+    """(file, rows, ...). Without further counts only the files' footers are read."""
+    return rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), *counts)
+
+
+def _listed(spark: SparkSession, path: str) -> DataFrame:
+    """(file, size_bytes) of the files under ``path``; their content is not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "[!_.]*").load(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("size_bytes")))
+
+
+def _read(spark: SparkSession, path: str, sound: DataFrame) -> DataFrame:
+    """The records of the ``sound`` (file) files under ``path``; the whole path if none is damaged.
+
+    The driver holds the names of the files if some are damaged, one for each landed file.
+    """
+    if _listed(spark, path).join(sound, "file", "left_anti").isEmpty():
+        return _reader(spark).parquet(path)
+    names = [unquote(r.file) for r in sound.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], schemas.LANDED_ADMISSIONS)
+    return _reader(spark).option("basePath", path).parquet(*names)
+
+
+def checked_files(spark: SparkSession, path: str, checks: int = 2) -> DataFrame:
+    """(file, size_bytes, rows) of every landed file under ``path``; ``rows`` is NULL if it has none
+    or can't be read to its end.
+
+    All columns of all files are read. A file is sound if that gives as many rows as its footer
+    names. What fails is read again, up to ``checks`` times in all, so that a passing fault of the
+    storage doesn't count as damage.
+    """
+    listed = saved(_listed(spark, path), "landed-files")
+    sound, left = None, listed
+    for _ in range(checks):
+        names = [unquote(r.file) for r in left.select("file").collect()] if sound else [path]
+        if not names:
+            break
+        rows = _reader(spark, ignore=True).parquet(*names)
+        read = F.xxhash64(*schemas.LANDED_ADMISSIONS.fieldNames())
+        found = (_rows_by_file(rows, F.bit_xor(read).alias("read"))
+                 .join(_rows_by_file(rows).withColumnRenamed("rows", "named"), "file")
+                 # using the hash keeps its columns in the scan
+                 .filter("rows = named AND read IS NOT NULL").select("file", "rows"))
+        found = saved(found if sound is None else sound.unionByName(found), "sound-files")
+        sound, left = found, listed.join(found, "file", "left_anti")
+    return listed.join(sound, "file", "left")
+
+
+def read_sound_files(spark: SparkSession, path: str, checked: DataFrame) -> DataFrame:
+    """The landed records of the files that :func:`checked_files` found sound."""
+    return _read(spark, path, checked.filter("rows IS NOT NULL"))
 
 
 def scan_batches(df: DataFrame, states: Iterable[str] | None = None,

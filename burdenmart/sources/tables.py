@@ -120,8 +120,19 @@ def write_sql(df: DataFrame, url: str, table: str, ddl: str | None = None,
     writer.save()
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` (local, HDFS or object store) and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """True when ``path`` exists on its file system."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []

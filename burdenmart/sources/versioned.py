@@ -8,8 +8,8 @@ current ledger row names.
 
 A write of a slice with a higher or equal rank replaces the key's rows even when the new
 slice is empty; a lower rank changes nothing. Data is written before the ledger, so a
-failure in between leaves the previous slices current, and a replayed write only adds
-another, identical, slice.
+failure in between leaves the previous slices current: no later write uses its number. A
+replayed write only adds another, identical, slice.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from burdenmart.sources.tables import path_exists
+from burdenmart.sources.tables import file_names, path_exists
 
 VERSION = "_version"
 RANK = "_rank"
@@ -52,13 +52,20 @@ def current_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFra
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    """A write id larger than every id in the ledger."""
+    """A write id larger than every id in the ledger, the same until a write is complete."""
     if not has_ledger(spark, path):
         return 1
     top = spark.read.parquet(_ledger(path)).agg(F.max(VERSION)).first()[0]
     return (top or 0) + 1
 
 
+def _unused_version(spark: SparkSession, path: str) -> int:
+    """A write id that no earlier write has used, also none that stopped before its ledger rows."""
+    used = [int(name.split("=")[1]) for name in file_names(spark, _data(path))
+            if name.startswith(f"{VERSION}=")]
+    return max([next_version(spark, path), *[u + 1 for u in used]])
+
+
 def write_versions(df: DataFrame, slices: DataFrame, path: str, keys: list[str],
                    by_key: bool = False) -> int:
     """Write the rows of ``df`` as new slices for the keys listed in ``slices``.
@@ -69,7 +76,7 @@ def write_versions(df: DataFrame, slices: DataFrame, path: str, keys: list[str],
     readers of some keys skip the others. Returns the write id.
     """
     spark = df.sparkSession
-    version = next_version(spark, path)
+    version = _unused_version(spark, path)
     if RANK not in slices.columns:
         slices = slices.withColumn(RANK, F.lit(version))
     folders = [VERSION, *keys] if by_key else [VERSION]

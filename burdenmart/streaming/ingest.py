@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -85,6 +85,14 @@ def ingest_stream(spark: SparkSession, landing: str, staging: str, checkpoint: s
     return writer.start()
 
 
+def days_after_month(year: Column, month: Column, days: int) -> Column:
+    """00:00 UTC of the first day after a month, plus some days."""
+    # plain arithmetic, because adding months or days follows the session's time zone
+    next_month = F.make_timestamp((year + F.floor(month / 12)).cast("int"), month % 12 + 1,
+                                  F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.timestamp_seconds(F.unix_seconds(next_month) + F.lit(days * 86_400))
+
+
 def on_time_counts(rows: DataFrame, study: Study = SMOKING, grace_days: int = 90) -> DataFrame:
     """Kept rows by (state, reporting year, month) split into on-time and late.
 
@@ -93,11 +101,7 @@ def on_time_counts(rows: DataFrame, study: Study = SMOKING, grace_days: int = 90
     """
     year = F.nullif(F.trim("ANO_CMPT"), F.lit("")).cast("int")
     month = F.nullif(F.trim("MES_CMPT"), F.lit("")).cast("int")
-    # plain arithmetic, because adding months or days follows the session's time zone
-    next_month = F.make_timestamp((year + F.floor(month / 12)).cast("int"), month % 12 + 1,
-                                  F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    deadline = F.timestamp_seconds(F.unix_seconds(next_month) + F.lit(grace_days * 86_400))
-    on_time = F.col("landed_at") < deadline
+    on_time = F.col("landed_at") < days_after_month(year, month, grace_days)
     kept = (rows.filter(diagnosis_kept(rows, study))
             .select("state", year.alias("year"), month.alias("month"), on_time.alias("_ok"))
             .filter(F.col("year").isNotNull() & F.col("month").isNotNull()))

@@ -11,7 +11,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class DiagnosisRule:
-    """ICD-10 categories from ``first`` to ``last`` (inclusive, compared as text)."""
+    """ICD-10 codes that begin with ``first`` to ``last`` (inclusive, compared as text).
+
+    Both have the same length: three characters for a category, more for a finer code. The rule
+    with the longest codes decides.
+    """
 
     first: str
     last: str
@@ -42,14 +46,17 @@ OTHER_FRACTION = "0.00"
 
 def _expand(first: str, last: str) -> list[str]:
     letter, lo, hi = first[0], int(first[1:]), int(last[1:])
-    return [f"{letter}{n:02d}" for n in range(lo, hi + 1)]
+    return [f"{letter}{n:0{len(first) - 1}d}" for n in range(lo, hi + 1)]
+
+
+def rule_prefixes(rules: tuple[DiagnosisRule, ...]) -> tuple[str, ...]:
+    """The beginnings of all codes that some rule covers."""
+    return tuple(p for rule in rules for p in _expand(rule.first, rule.last))
 
 
 # The 47 three-character prefixes that admit a record into staging. Staging also admits
 # I70 together with I60-I69, so the list is the union of the rule ranges.
-STUDY_PREFIXES: tuple[str, ...] = tuple(
-    p for rule in DIAGNOSIS_RULES for p in _expand(rule.first, rule.last)
-)
+STUDY_PREFIXES: tuple[str, ...] = rule_prefixes(DIAGNOSIS_RULES)
 
 # Portuguese month names, January to December.
 MONTH_NAMES: tuple[str, ...] = (
@@ -89,13 +96,31 @@ POPULATION_SENTINELS: tuple[str, ...] = ("...",)
 
 @dataclass(frozen=True)
 class Study:
-    """One study configuration; the defaults are the smoking study."""
+    """One study configuration; the defaults are the smoking study.
+
+    ``states`` and ``batch_years`` choose the files to load, all by default. With ``count_once`` a
+    municipality has its newest label only and a facility one state, so no admission joins twice.
+    """
 
     rules: tuple[DiagnosisRule, ...] = DIAGNOSIS_RULES
     prefixes: tuple[str, ...] = STUDY_PREFIXES
     min_age: int = MIN_AGE
     first_year: int = FIRST_YEAR
     last_year: int = LAST_YEAR
+    states: tuple[str, ...] | None = None
+    batch_years: tuple[int, ...] | None = None
+    count_once: bool = False
 
 
 SMOKING = Study()
+
+
+# Finer codes in place of two categories of the smoking study.
+FINER_CODES = {"T65": "T652", "Z72": "Z720"}
+_FINER_RULES = tuple(DiagnosisRule(FINER_CODES.get(r.first, r.first), FINER_CODES.get(r.last, r.last),
+                                   r.group, r.fraction) for r in DIAGNOSIS_RULES)
+
+# The four states of the south-east, each admission counted once.
+REGIONAL = Study(rules=_FINER_RULES, prefixes=rule_prefixes(_FINER_RULES), first_year=2015,
+                 last_year=2019, states=("SP", "MG", "RJ", "ES"),
+                 batch_years=tuple(range(2015, 2021)), count_once=True)

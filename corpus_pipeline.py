@@ -19,6 +19,16 @@ from burdenmart.llm.similarity_join import near_duplicate_components
 from burdenmart.sources.tables import saved
 
 
+#: Bytes of texts that go to a Python worker at once; Spark's default is 64 MB.
+BATCH_BYTES = 4 << 20
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Let tasks of this session pass texts to Python in small batches: several copies of a batch are
+    in memory at a time, and documents are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     """``docs`` with n_chars, if it has that column, brought up to date."""
     if "n_chars" not in docs.columns:
@@ -28,12 +38,14 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality grades reject."""
+    _small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return docs.filter(good_enough(fit_grades(docs, quality_grades(labels))))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that an earlier document has; every document stays."""
+    _small_batches(spark)
     return _with_length(without_repeated_lines(docs).select(*docs.columns))
 
 
@@ -43,6 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows are told apart by numbers of their own, as ids may be missing or repeated. Rows without
     words are copies of each other if they have the same id.
     """
+    _small_batches(spark)
     rows = saved(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered-rows")
     groups = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("_blank"))
@@ -57,12 +70,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that the benchmark also has; every document stays."""
+    _small_batches(spark)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return _with_length(decontaminated(docs, benchmark).select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, laid into training sequences."""
+    _small_batches(spark)
     return packed_sequences(docs, vocabulary_file())
 
 

@@ -58,6 +58,7 @@ CASES = {
     "fact_key_integrity": I.FACT_KEY_INTEGRITY_SQL,
     "reconcile_staging_to_fact": I.RECONCILE_STAGING_TO_FACT_SQL,
     "population_revisions": Q.POPULATION_REVISIONS_SQL,
+    "run_regional_study": R.REGIONAL_BURDEN_SQL,
     "build_dim_locality_history": H.LOCALITY_HISTORY_SQL,
     "municipal_burden_by_valid_label": H.MUNICIPAL_BURDEN_SQL,
     "readmissions_by_group": P.READMISSIONS_BY_GROUP_SQL,
