@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from burdenmart.llm.text import release_memory
 from burdenmart.llm.tokens import WordTokenizer
 
 #: Tokens in a sequence.
@@ -169,8 +170,11 @@ def _pack(ranks_file: str):
                 if size >= SHARD_TOKENS:
                     yield pieces(names, ids, numbers)
                     names, ids, size = [], [], 0
+                    release_memory()
         if ids:
             yield pieces(names, ids, numbers)
+        del tokenizer, names, ids
+        release_memory()
 
     return run
 

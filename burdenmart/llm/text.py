@@ -6,6 +6,7 @@ segments, so temporary arrays stay small whatever the length of the text.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -51,6 +52,21 @@ def encoded(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 
 
+#: glibc's function that returns freed memory to the system; other C libraries lack it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps Python workers for later tasks. Without this, each holds on to the most that any task
+    has ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 #: Bytes of text that a task works on at a time, unless a single text is longer.
 SLICE = 4 << 20
 
@@ -67,6 +83,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBa
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+        release_memory()
 
 
 def _segments(data: bytes) -> Iterator[bytes]:
