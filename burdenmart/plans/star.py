@@ -234,7 +234,14 @@ def population_values(population: DataFrame) -> DataFrame:
 def fact_population(population: DataFrame, calendar: DataFrame, locality: DataFrame,
                     sizes: dict[str, int] | None = None) -> DataFrame:
     """Population fact: each yearly estimate copied, undivided, to every calendar month of
-    its year and to every locality member of its municipality (inner joins)."""
+    its year and to every locality member of its municipality (inner joins).
+
+    All values are checked first: in the joins, a value of an unmatched municipality is never read.
+    """
+    junk = drop_sentinels(population, "V", S.POPULATION_SENTINELS).filter(
+        F.col("V").try_cast("long").isNull()).select("V").first()
+    if junk is not None:
+        raise ValueError(f"a population value is not an integer: {junk.V!r}")
     sizes = sizes or {}
     cal = broadcast_if_bounded(calendar.select("sk_calendario", "nu_ano"),
                                sizes.get("calendar"))

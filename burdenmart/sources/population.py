@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from burdenmart import schemas
 
@@ -26,12 +27,14 @@ def parse_body(body: str = "body", strict: bool = True):
     """Parse a body as a JSON array of flat objects.
 
     With ``strict`` a body that is anything else fails the job; otherwise it parses to NULL. The
-    brackets are checked because the JSON reader also takes a single object, an empty text, and
-    text after the array.
+    brackets are checked because the JSON reader also takes a single object and an empty text. The
+    body is read as the value of a field, because the reader ignores what follows the first value.
     """
     options = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
     is_array = F.col(body).rlike(r"(?s)\A\s*\[.*\]\s*\z")
-    parsed = F.when(is_array, F.from_json(F.col(body), schemas.POPULATION_BODY, options))
+    wrapped = F.concat(F.lit('{"elements":'), F.col(body), F.lit("}"))
+    schema = StructType([StructField("elements", schemas.POPULATION_BODY)])
+    parsed = F.when(is_array, F.from_json(wrapped, schema, options)["elements"])
     return parsed.otherwise(F.raise_error(F.lit("a population response is not a JSON array"))
                             ) if strict else parsed
 

@@ -36,12 +36,12 @@ def report_overdue(landed: DataFrame, expected: DataFrame, folder: str, write: i
     (landed.groupBy(*BATCH).agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
      .write.mode("overwrite").parquet(os.path.join(arrivals, f"write={write}")))
     seen = _noted(spark, arrivals, _ARRIVALS)
-    clock = seen.agg(F.max("last").alias("clock"))
+    clock = seen.agg(F.unix_micros(F.max("last"))).first()[0]
     came = seen.groupBy(*BATCH).agg(F.min("first").alias("first"))
     due = days_after_month(F.col("batch_year"), F.col("batch_month"), grace_days)
     overdue = (expected.select(*BATCH).distinct().withColumn("due_at", due)
                .join(came, BATCH, "left").filter("first IS NULL OR first > due_at")
-               .join(F.broadcast(clock), F.col("due_at") < F.col("clock"))  # the clock is one row
+               .filter(F.unix_micros("due_at") < F.lit(clock))
                .select(*BATCH, "due_at"))
     if write > 0:
         before = _noted(spark, reports, _REPORTS).filter(F.col("write") < write)
