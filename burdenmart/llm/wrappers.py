@@ -4,10 +4,12 @@ A page is a stream of text slots, each under a path of elements. A host's wrappe
 union-free regular expression over such slots: pages are aligned with it one after the other,
 slots that some pages lack become optional, runs of the same slot become repeated, and slots
 whose text differs between pages become text slots. What stays fixed on every page that has the
-slot is the site's, not the article's, be it around the article or between its paragraphs.
+slot is the site's if it stands around the article or before or after its own paragraphs. Between
+them it stays, and so do headings of the article's own text, as articles of a kind share those.
 
 Wrappers grow in two steps: each task aligns its own pages, and only these partial wrappers are
-shuffled and aligned by host. A host of any number of pages thus sends a few small rows.
+shuffled and aligned by host. A host of any number of pages thus sends a few small rows. On the way
+back, the fixed texts of a large host are copied, so that its pages need not meet in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenmart.llm.url_filter import host
+from burdenmart.sources.tables import saved
 
 #: Comments, elements whose content is not text (empty ones first), declarations and tags.
 _MARKUP = re.compile(
@@ -59,8 +62,12 @@ _CHROME_NAMES = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 #: Words that may stand beside them in a name: site-footer is a footer, with-sidebar no sidebar.
-_BESIDE = frozenset("area bar block body bottom box global inner item left links list main posts primary "
-                    "right secondary section site text top".split())
+_BESIDE = frozenset("area bar block body bottom box container count desktop global guest inline inner item "
+                    "latest left links list main mobile new posts primary reader readers recent right secondary "
+                    "section site slot space sticky text thread top unit user users wrap wrapper x zone".split())
+
+#: Words for the article itself: post-comments are comments, but a post-header has its title.
+_ARTICLE_NAMES = frozenset("article entry page post story".split())
 
 #: Elements and roles that hold the article.
 _MAIN = frozenset(["article", "main"])
@@ -68,8 +75,16 @@ _MAIN = frozenset(["article", "main"])
 #: Pages that must show a text in the same slot before it counts as the site's.
 LEAST_PAGES = 3
 
-#: The same for a text in a run, such as a paragraph: a few related articles may share one.
-LEAST_PAGES_IN_RUN = 10
+#: The same for a text in an article element or in a run, such as a paragraph: a few related articles
+#: may share one.
+LEAST_PAGES_IN_ARTICLE = 10
+
+_IN_ARTICLE = re.compile(r"/(?:article|main)\b")
+
+_HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
+
+#: Parts of the pages table; a host with more than one of them gets as many copies of its fixed texts.
+PARTS = 1000
 
 #: Hosts whose wrappers a task holds before it sends them on.
 HOSTS_HELD = 2000
@@ -88,7 +103,8 @@ class Block:
 def _marks_chrome(name: str) -> bool:
     """Whether a whole class, id or role name stands for something outside the article."""
     words = {w for w in re.split(r"[^a-z]+", name) if w}
-    return bool(words & _CHROME_NAMES) and words <= _CHROME_NAMES | _BESIDE
+    beside = _BESIDE if "header" in words else _BESIDE | _ARTICLE_NAMES
+    return bool(words & _CHROME_NAMES) and words <= _CHROME_NAMES | beside
 
 
 def blocks(html: str | None) -> list[Block]:
@@ -200,7 +216,8 @@ class Wrapper:
         if not any(s.varies for s in self.slots):
             return []
         return [f"{s.path} {text}" for s in self.slots for text in s.fixed
-                if s.pages >= (LEAST_PAGES_IN_RUN if s.repeated else LEAST_PAGES)]
+                if s.pages >= (LEAST_PAGES_IN_ARTICLE if s.repeated or _IN_ARTICLE.search(s.path)
+                               else LEAST_PAGES)]
 
     def expression(self) -> str:
         """The wrapper as a regular expression over slots."""
@@ -252,36 +269,60 @@ def wrappers(pages: DataFrame) -> DataFrame:
             .mapInArrow(_aligned(Wrapper.loads), "host string, wrapper string"))
 
 
-def article(html: str | None, fixed: frozenset[str] = frozenset()) -> str:
+def article(html: str | None, fixed: Collection[str] = ()) -> str:
     """The blocks of the article, joined by one space.
 
-    Blocks whose text the host's wrapper fixes are left out. If the page marks its main part, the
-    article lies there, even if all of it is the same on every page.
+    Of the blocks whose text the host's wrapper fixes, those stay that lie between the article's own
+    paragraphs, or between a fixed heading and the first of them. A page that doesn't mark its main
+    part keeps only headings that own text follows at once. If the page marks it, the article lies
+    there, even if all of it is the same on every page.
     """
     page = [b for b in blocks(html) if not b.chrome]
     marked = [b for b in page if b.main]
-    own = [b for b in marked or page if not fixed or
-           f"{b.path} {zlib.crc32(b.text.encode('utf-8', 'replace'))}" not in fixed]
-    return " ".join(b.text for b in own or marked)
-
-
-def main_text(html: str = "html", wrapper: str = "wrapper") -> Column:
-    """The article text of a page, given its host's wrapper; '' for a NULL or empty page."""
+    page = marked or page
+    own = [not fixed or f"{b.path} {zlib.crc32(b.text.encode('utf-8', 'replace'))}" not in fixed
+           for b in page]
+    heading = [bool(_HEADING.search(b.path)) for b in page]
+    paragraphs = [i for i, b in enumerate(page) if own[i] and not heading[i]]
+    first, last = (paragraphs[0], paragraphs[-1]) if paragraphs else (0, 0)
+    above = [i for i in range(first) if heading[i]]
+    if marked and above and not own[above[-1]]:
+        first = above[-1]
+    return " ".join(b.text for i, b in enumerate(page) if own[i] or first <= i < last and (
+        marked or heading[i] and own[i + 1])) or " ".join(b.text for b in marked)
+
+
+def fixed_texts(wrapper: str = "wrapper") -> Column:
+    """Path and checksum of each text that a wrapper fixes, as an array."""
+    return F.arrow_udf(lambda found: pa.array([Wrapper.loads(w).fixed() for w in found.to_pylist()],
+                                              pa.list_(pa.string())), "array<string>")(wrapper)
+
+
+def main_text(html: str = "html", fixed: str = "fixed") -> Column:
+    """The article text of a page, given its host's fixed texts; '' for a NULL or empty page."""
     def extract(pages: pa.Array, found: pa.Array) -> pa.Array:
-        known: dict[str, frozenset[str]] = {}
-        out = []
-        for page, text in zip(pages, found.to_pylist()):
-            if text and text not in known:
-                known[text] = frozenset(Wrapper.loads(text).fixed())
-            out.append(article(page.as_py(), known.get(text, frozenset())))
-        return pa.array(out, pa.string())
+        return pa.array([article(page.as_py(), frozenset(texts.as_py() or ()))
+                         for page, texts in zip(pages, found)], pa.string())
 
-    return F.arrow_udf(extract, "string")(html, wrapper)
+    return F.arrow_udf(extract, "string")(html, fixed)
 
 
 def extracted(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) for every row of ``pages`` (page_id, url, html)."""
-    found = wrappers(pages).withColumnRenamed("host", "_host")
+    """(page_id, url, text) for every row of ``pages`` (page_id, url, html), repeated rows included.
+
+    Pages without an address count as one host. A page meets its host's fixed texts by host and part:
+    a host has one part for each thousandth of all pages, so at most a thousand hosts have several,
+    and only their names are broadcast.
+    """
+    found = saved(wrappers(pages), "page-wrappers").select(
+        "host", fixed_texts().alias("fixed"), F.get_json_object("wrapper", "$[0]").cast("long").alias("pages"))
+    total = F.lit(found.agg(F.sum("pages")).first()[0] or 1)
+    texts = saved(found.select("host", "fixed", F.ceil(F.col("pages") * PARTS / total).alias("parts")),
+                  "fixed-texts")
+    large = texts.filter("parts > 1").select(F.col("host").alias("large"), "parts")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     return (pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-            .join(found, F.col("host") == F.col("_host"), "left")
+            .join(F.broadcast(large), F.col("host") == F.col("large"), "left")
+            .withColumn("part", F.monotonically_increasing_id() % F.coalesce("parts", F.lit(1)))
+            .join(texts.select("host", "fixed", parts.alias("part")), ["host", "part"], "left")
             .select("page_id", "url", main_text().alias("text")))

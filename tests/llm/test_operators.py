@@ -261,7 +261,9 @@ def test_articles_without_what_surrounds_them(spark):
     "<form id=page><div class=widget><main>Text</main></div></form>",
     "<svg class='i' /><article>Text</article><svg><text>s</text></svg>",
     "<svg/><div class=ad /><article>Text</article><div class='site-footer'>f</div>",
-    "<div data-id=menu>Text</div><aside><article>a</article></aside>"])
+    "<div data-id=menu>Text</div><aside><article>a</article></aside>",
+    "<article>Text<div class='ad-slot'>Buy</div><div class='user-comments'>c</div></article>",
+    "<article><div class=post-header>Text</div><ul class='post-comments'><li>c</ul></article>"])
 def test_no_article_is_taken_for_its_surroundings(page):
     assert article(page) == "Text"
 
@@ -277,6 +279,24 @@ def test_what_a_site_repeats_within_its_articles_is_left_out(spark):
                    **{i: "Always" for i in range(12, 16)}}
 
 
+def test_what_articles_of_a_kind_share_stays(spark):
+    pages = [(i, "http://cook.net/", f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Salt<li>{i} eggs"
+              f"</ul><h2>Method</h2><p>Stir.<p>Wait {i} minutes</p><h2>About us</h2><p>We cook.</article>")
+             for i in range(12)]
+    got = {r.page_id: r.text for r in extracted(
+        spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)).collect()}
+    assert got == {i: f"Dish {i} Ingredients Salt {i} eggs Method Stir. Wait {i} minutes" for i in range(12)}
+
+
+def test_pages_of_a_large_host_keep_their_number(spark):
+    pages = [(i % 1500, f"http://{'big' if i % 3 else i}.net/", f"<div>Name</div><p>{i % 1500}") for i in range(3000)]
+    schema = "page_id long, url string, html string"
+    got = sorted((r.page_id, r.text[-len(str(r.page_id)):]) for r in extracted(
+        spark.createDataFrame(pages, schema)).collect())
+    assert got == sorted((i % 1500, str(i % 1500)) for i in range(3000))
+    assert extracted(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_clean_words_that_begin_like_toxic_ones():
     rng = np.random.default_rng(4)
     toxic = ["worthless", "disgusting", "\u5783\u573e"]  # made-up labels: these words make a text toxic
