@@ -364,7 +364,7 @@ def approx_heavy_facilities(spark, folder):
 
 def audit_sample_by_batch(spark, folder):
     """Draw the one-percent audit sample, write it per batch, return what was written."""
-    sample = A.audit_sample_by_batch(_staged(spark, folder))
+    sample = A.audit_sample_by_batch(ST.kept_by_diagnosis(inputs.landed_admissions(spark, folder)))
     out = new_run_dir(spark, "audit_sample")
     A.write_audit_sample(sample, out)
     return spark.read.parquet(out).select(*sample.columns)

@@ -22,6 +22,7 @@ from burdenmart.functions import (
 from burdenmart.operators.filters import eligible
 from burdenmart.plans.staging import STAGED_COLUMNS, kept_by_diagnosis
 from burdenmart.plans.star import STAR_SQL_CTES, diagnosis_case_sql
+from burdenmart.sources.admissions import BATCH
 from burdenmart.study import SMOKING, Study
 
 
@@ -233,13 +234,17 @@ def procedure_mix_by_group(landed: DataFrame, study: Study = SMOKING, k: int = 5
 
 
 def stay_continuations(staged: DataFrame) -> DataFrame:
-    """Record numbers presented in two or more reporting months, linked into one stay."""
-    rows = (staged.filter(F.col("N_AIH").isNotNull())
-            .select(*[c for c in STAGED_COLUMNS if c not in ("state", "batch_year",
-                                                             "batch_month")]).distinct())
-    year = cast_blank_safe("ANO_CMPT", "int")
-    month = cast_blank_safe("MES_CMPT", "int")
-    t = (rows.select("N_AIH", (year * 12 + month - 1).alias("_m"),
+    """Record numbers presented in two or more reporting months, linked into one stay.
+
+    Those are found by three columns; only their rows, few among all, are then compared in full.
+    """
+    month = cast_blank_safe("ANO_CMPT", "int") * 12 + cast_blank_safe("MES_CMPT", "int") - 1
+    known = staged.filter(F.col("N_AIH").isNotNull())
+    several = (known.groupBy("N_AIH").agg(F.min(month).alias("_first"), F.max(month).alias("_last"))
+               .filter("_first < _last").select("N_AIH"))
+    rows = (known.join(several, "N_AIH", "left_semi")
+            .select(*[c for c in STAGED_COLUMNS if c not in BATCH]).distinct())
+    t = (rows.select("N_AIH", month.alias("_m"),
                      cast_blank_safe("DIAS_PERM", "long").alias("_days"),
                      cast_blank_safe("VAL_TOT", "decimal(15,2)").alias("_paid"),
                      F.coalesce(F.trim("MORTE") == "1", F.lit(False)).alias("_died"))
@@ -249,7 +254,7 @@ def stay_continuations(staged: DataFrame) -> DataFrame:
               F.max("_m").alias("_last"), F.sum("_days").cast("long").alias("total_days"),
               F.sum("_paid").cast("decimal(25,2)").alias("total_paid"),
               F.max(F.col("_died").cast("int")).alias("died")))
-    return t.filter(F.col("months") >= 2).select(
+    return t.select(
         "N_AIH", "months",
         F.floor(F.col("_first") / 12).cast("int").alias("first_year"),
         (F.col("_first") % 12 + 1).cast("int").alias("first_month"),
@@ -342,18 +347,19 @@ def approx_heavy_facilities(staged: DataFrame, min_share: float = 0.01) -> DataF
 
 def audit_sample_by_batch(staged: DataFrame, fraction: float = 0.01, seed: int = 20240301
                           ) -> DataFrame:
-    """A reproducible sample: each staged row chosen with probability ``fraction``.
+    """A reproducible sample: each staged row chosen on its own with probability ``fraction``.
 
-    The choice depends on the seed and the row's values alone, not on how the input is split
-    into files and tasks. Exact copies are chosen together.
+    ``staged`` are rows read from Parquet, filtered or not. The choice depends on the seed, the batch and
+    the row's place in its file, so exact copies are chosen apart, and tasks may split files as they like.
     """
-    place = F.pmod(F.xxhash64(F.lit(seed), *STAGED_COLUMNS), F.lit(1_000_000))
+    place = F.pmod(F.xxhash64(F.lit(seed), *BATCH, F.col("_metadata.file_name"),
+                              F.col("_metadata.row_index")), F.lit(1_000_000))
     return staged.select(*STAGED_COLUMNS).filter(place < F.lit(int(fraction * 1_000_000)))
 
 
 def write_audit_sample(sample: DataFrame, path: str) -> None:
-    """Write the sample to an audit folder per batch."""
-    sample.write.mode("overwrite").partitionBy("state", "batch_year", "batch_month").parquet(path)
+    """Write the sample to an audit folder per batch, whose rows are gathered first: one file for most."""
+    sample.hint("rebalance", *BATCH).write.mode("overwrite").partitionBy("state", "batch_year", "batch_month").parquet(path)
 
 
 

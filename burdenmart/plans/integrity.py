@@ -11,38 +11,42 @@ from burdenmart.operators.keys import broadcast_if_bounded
 from burdenmart.plans.star import STAR_SQL_CTES, Star, admission_measures
 from burdenmart.study import SMOKING, Study
 
-FACT_KEY_DIMENSIONS = (
-    ("f_internacao", "admissions", "Id_calendario", "calendar", "sk_calendario"),
-    ("f_internacao", "admissions", "Id_paciente", "patient", "sk_paciente"),
-    ("f_internacao", "admissions", "Id_localidade", "locality", "sk_localidade"),
-    ("f_internacao", "admissions", "Id_diagnostico", "diagnosis", "sk_diagnostico"),
-    ("f_internacao", "admissions", "Id_estabelecimento", "facility", "sk_estabelecimento"),
-    ("f_populacao", "population_fact", "Id_calendario", "calendar", "sk_calendario"),
-    ("f_populacao", "population_fact", "Id_localidade", "locality", "sk_localidade"),
-)
+#: Key columns of each fact with the dimension they point to and its own key.
+FACT_KEYS = {
+    "f_internacao": {"Id_calendario": ("calendar", "sk_calendario"),
+                     "Id_paciente": ("patient", "sk_paciente"),
+                     "Id_localidade": ("locality", "sk_localidade"),
+                     "Id_diagnostico": ("diagnosis", "sk_diagnostico"),
+                     "Id_estabelecimento": ("facility", "sk_estabelecimento")},
+    "f_populacao": {"Id_calendario": ("calendar", "sk_calendario"),
+                    "Id_localidade": ("locality", "sk_localidade")},
+}
 
 
 def fact_key_integrity(star: Star) -> DataFrame:
     """Per (fact, key column): rows, NULL keys, keys with no dimension member, and
-    dimension keys that occur more than once."""
+    dimension keys that occur more than once. Each fact is read once for all of its keys."""
     parts = []
-    for table, attr, key, dim_name, sk in FACT_KEY_DIMENSIONS:
-        fact = getattr(star, attr)
-        dim = getattr(star, dim_name)
-        dim_keys = dim.groupBy(F.col(sk).alias(key)).agg(F.count(F.lit(1)).alias("_k"))
-        repeated = dim_keys.agg(F.count_if(F.col("_k") > 1).alias("repeated_dimension_keys"))
-        hits = broadcast_if_bounded(dim_keys.select(key, F.lit(True).alias("_hit")),
-                                    star.sizes.get(dim_name))
-        counts = fact.select(key).join(hits, [key], "left").agg(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
-            F.count_if(F.col(key).isNotNull() & F.col("_hit").isNull()).alias("unresolved"))
-        one = counts.unionByName(repeated, allowMissingColumns=True).agg(
-            *[F.max(c).alias(c) for c in ("fact_rows", "null_keys", "unresolved",
-                                          "repeated_dimension_keys")])
-        parts.append(one.select(F.lit(table).alias("fact_table"),
-                                F.lit(key).alias("key_column"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    for table, fact in (("f_internacao", star.admissions), ("f_populacao", star.population_fact)):
+        keys = FACT_KEYS[table]
+        found, repeated, counts = fact.select(*keys), [], [F.count(F.lit(1)).alias("fact_rows")]
+        for key, (name, own_key) in keys.items():
+            members = getattr(star, name).groupBy(F.col(own_key).alias(key)).agg(
+                F.count(F.lit(1)).alias(f"{key}_members"))
+            found = found.join(broadcast_if_bounded(members, star.sizes.get(name)), key, "left")
+            counts += [F.count_if(F.col(key).isNull()).alias(f"{key}_nulls"),
+                       F.count_if(F.col(key).isNotNull() & F.col(f"{key}_members").isNull())
+                       .alias(f"{key}_unresolved")]
+            repeated.append(members.agg(
+                F.lit(key).alias("key_column"),
+                F.count_if(F.col(f"{key}_members") > 1).alias("repeated_dimension_keys")))
+        entries = ", ".join(f"'{key}', {key}_nulls, {key}_unresolved" for key in keys)
+        stacked = found.agg(*counts).selectExpr(
+            f"'{table}' AS fact_table", "fact_rows",
+            f"stack({len(keys)}, {entries}) AS (key_column, null_keys, unresolved)")
+        parts.append(stacked.join(reduce(DataFrame.unionByName, repeated), "key_column"))
+    return reduce(DataFrame.unionByName, parts).select(
+        "fact_table", "key_column", "fact_rows", "null_keys", "unresolved", "repeated_dimension_keys")
 
 
 def reconcile_staging_to_fact(star: Star, study: Study = SMOKING) -> DataFrame:
@@ -96,7 +100,7 @@ FACT_KEY_INTEGRITY_SQL = STAR_SQL_CTES + " " + " UNION ALL ".join(
     f"SELECT '{table}' AS fact_table, '{key}' AS key_column, "
     f"(SELECT count(*) FROM {'fact' if table == 'f_internacao' else 'popfact'}) AS fact_rows, "
     "0::BIGINT AS null_keys, 0::BIGINT AS unresolved, 0::BIGINT AS repeated_dimension_keys"
-    for table, _, key, _, _ in FACT_KEY_DIMENSIONS)
+    for table, keys in FACT_KEYS.items() for key in keys)
 
 RECONCILE_STAGING_TO_FACT_SQL = STAR_SQL_CTES + """,
 e AS (SELECT r.nu_ano,

@@ -70,21 +70,18 @@ def duplicate_records_report(landed: DataFrame) -> DataFrame:
     """Exact repeated rows and record numbers repeated on distinct rows, per landed file.
 
     Distinct rows come from one aggregation over all columns, whose map-side partial
-    aggregate collapses copies before the shuffle, so a hot group of copies stays cheap.
+    aggregate collapses copies before the shuffle, so a hot group of copies stays cheap. They are
+    counted by record number and those counts by file.
     """
     distinct_rows = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_file = distinct_rows.groupBy("src_file").agg(
-        F.sum("_n").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"))
-    repeated = (distinct_rows.filter(F.col("N_AIH").isNotNull())
-                .groupBy("src_file", "N_AIH").agg(F.count(F.lit(1)).alias("_k"))
-                .filter(F.col("_k") >= 2)
-                .groupBy("src_file").agg(F.count(F.lit(1)).alias("repeated_record_numbers")))
-    return (per_file.join(repeated, ["src_file"], "left")
-            .select("src_file", "rows", "distinct_rows",
-                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                    F.coalesce("repeated_record_numbers", F.lit(0)).cast("long")
-                    .alias("repeated_record_numbers")))
+    per_record = distinct_rows.groupBy("src_file", "N_AIH").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    per_file = per_record.groupBy("src_file").agg(
+        F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct_rows"),
+        F.count_if(F.col("N_AIH").isNotNull() & (F.col("_distinct") >= 2)).alias("repeated_record_numbers"))
+    return per_file.select("src_file", "rows", "distinct_rows",
+                           (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+                           "repeated_record_numbers")
 
 
 def field_completeness_by_year(landed: DataFrame) -> DataFrame:

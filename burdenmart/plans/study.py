@@ -13,7 +13,7 @@ from burdenmart.plans.reports import burden_by_state_and_group, report_overview
 from burdenmart.plans.staging import stage_admissions, stage_population
 from burdenmart.plans.star import TABLE_NAMES, Star, build_star
 from burdenmart.sources.admissions import scan_batches
-from burdenmart.sources.tables import materialize, new_run_dir, work_dir
+from burdenmart.sources.tables import files_state, materialize, new_run_dir, work_dir
 from burdenmart.study import REGIONAL, SMOKING, Study
 
 PUBLISHED_DIR = "published"
@@ -22,6 +22,13 @@ _STARS: dict[tuple, Star] = {}
 _STAGED: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 
+def _inputs_key(spark: SparkSession, folder: str, study: Study) -> tuple:
+    """Tells apart what an application has staged: by folder, study and the state of the input files."""
+    tables = (inputs.ADMISSIONS_TABLE, inputs.POPULATION_TABLE)
+    return (spark.sparkContext.applicationId, os.path.abspath(folder), study,
+            files_state(spark, *[inputs.table_path(folder, name) for name in tables]))
+
+
 def stage_inputs(spark: SparkSession, folder: str, study: Study = SMOKING,
                  load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Lazy plans staging the admissions and the population responses in ``folder``.
@@ -36,13 +43,14 @@ def stage_inputs(spark: SparkSession, folder: str, study: Study = SMOKING,
 
 def staged_inputs(spark: SparkSession, folder: str, study: Study = SMOKING
                   ) -> tuple[DataFrame, DataFrame]:
-    """Staged admissions and staged population of ``folder``, staged once per application.
+    """Staged admissions and staged population of ``folder``, staged once per application
+    and state of the input files.
 
     The first call writes both staging tables under the work folder; later calls read
     them back, so every analysis scans the staged columns it needs instead of re-reading
     the landed files and re-parsing the population responses.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
+    key = _inputs_key(spark, folder, study)
     if key not in _STAGED:
         staged, population = stage_inputs(spark, folder, study)
         run = new_run_dir(spark, "staging")
@@ -52,11 +60,12 @@ def staged_inputs(spark: SparkSession, folder: str, study: Study = SMOKING
 
 
 def star_of(spark: SparkSession, folder: str, study: Study = SMOKING) -> Star:
-    """The materialised star of the inputs in ``folder``, built once per Spark application.
+    """The materialised star of the inputs in ``folder``, built once per Spark application and
+    state of the input files.
 
     Reports of one application share it, as dashboards share one loaded model.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
+    key = _inputs_key(spark, folder, study)
     if key not in _STARS:
         staged, population = staged_inputs(spark, folder, study)
         _STARS[key] = build_star(staged, population, new_run_dir(spark, "star"), study,
@@ -74,11 +83,11 @@ def published_star(spark: SparkSession, folder: str, warehouse: str, study: Stud
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + \
         uuid.uuid4().hex[:8]
     run_folder = os.path.join(warehouse, "runs", run_id)
+    key = _inputs_key(spark, folder, study)
     staged, population = stage_inputs(spark, folder, study)
     star = build_star(staged, population, run_folder, study)
     publish_run(spark, warehouse, run_id)
     # Later reports of this application read the star just published.
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), study)
     _STARS[key] = star
     _STAGED[key] = (star.staged, star.population)
     return star

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burdenmart import schemas
 
@@ -56,6 +57,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, new_run_dir(df.sparkSession, name))
 
 
+def files_state(spark: SparkSession, *paths: str) -> tuple[int, int | None]:
+    """Number and checksum of the names, sizes and times of all files under ``paths``. It changes when a
+    file lands, is replaced or goes; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "[!_.]*").load(list(paths)))
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)

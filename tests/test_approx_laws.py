@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from burdenmart.plans import analytics as A
 from burdenmart.plans.study import staged_inputs
+from burdenmart.sources.tables import saved
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,30 @@ def test_audit_sample_law_and_repeatability(staged):
     assert a.exceptAll(staged.select(*a.columns)).count() == 0
 
 
+def test_equal_rows_are_sampled_apart(spark, staged):
+    one = staged.limit(1).select(*A.STAGED_COLUMNS)
+    rows = saved(one.join(spark.range(0, 20_000, 1, 4)).drop("id"), "equal-rows")
+    counts = [A.audit_sample_by_batch(rows, 0.01, seed).count() for seed in (1, 2, 3)]
+    assert all(140 < n < 260 for n in counts) and len(set(counts)) > 1
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    again = [A.audit_sample_by_batch(rows, 0.01, seed).count() for seed in (1, 2, 3)]
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert again == counts
+
+
+def test_new_files_are_staged_again(spark, small, tmp_path):
+    for name in ("admission_records", "population_responses"):
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    first = staged_inputs(spark, str(tmp_path))[0]
+    assert staged_inputs(spark, str(tmp_path))[0] is first
+    last = spark.read.parquet(f"{small}/admission_records.parquet").filter("file_version = 1")
+    later = last.withColumn("file_version", F.lit(9))
+    later.write.mode("append").parquet(f"{tmp_path}/admission_records.parquet")
+    second = staged_inputs(spark, str(tmp_path))[0]
+    assert second is not first and second.count() > 0
+
+
 def test_batch_status_has_one_loaded_file_per_landed_batch(spark, small):
     from burdenmart import jobs
 
