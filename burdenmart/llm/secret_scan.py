@@ -43,6 +43,11 @@ _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?=\s|\W|\Z)")
 #: Bytes that texts don't have.
 _CONTROL = re.compile(rb"[\0-\x08\x0e-\x1b\x7f]")
 
+#: Plain characters in other bytes, at least as many as the shortest secret has: one by one, or with a
+#: zero byte before or after each, as UTF-16 has them.
+_PLAIN = ((re.compile(rb"[\t\n\r\x20-\x7e]{12,}"), 1),
+          (re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){12,}|(?:\0[\t\n\r\x20-\x7e]){12,}"), 2))
+
 #: Bytes of compressed content expanded at a time.
 PIECE = 4 << 20
 
@@ -85,10 +90,7 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with every match of an escape decoded in place; None if nothing changes."""
     parts, starts, ends, at = [], [], [], 0
     for m in pattern.finditer(layer.text):
-        try:
-            plain = decode(m[0])
-        except UnicodeDecodeError:
-            continue
+        plain = decode(m[0])
         parts += [layer.text[at:m.start()], plain]
         starts += [*layer.starts[at:m.start()], *[layer.starts[m.start()]] * len(plain)]
         ends += [*layer.ends[at:m.start()], *[layer.ends[m.end() - 1]] * len(plain)]
@@ -100,7 +102,7 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
 
 def _utf16(escapes: str) -> str:
-    return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be")
+    return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
 def _compressed(data: bytes) -> bool:
@@ -186,6 +188,26 @@ def _readable(data: bytes) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
+def _plain_parts(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """Plain text within a run of base64 characters that is no text as a whole: other letters or a path
+    stand before it, or it is in another encoding. The next line counts too, for what goes on there."""
+    text, length = layer.text, end - start
+    following = None if text[end - 1] == "=" else _NEXT_LINE.match(text, end)
+    packed = text[start:end] + (following[1] if following else "")
+
+    def place(i: int) -> int:
+        return start + i if i < length else following.start(1) + i - length
+
+    for shift in range(4):
+        data = _bytes(packed[shift:])
+        for pattern, width in _PLAIN:
+            for m in pattern.finditer(data):
+                bits = range(8 * m.start(), 8 * m.end(), 8 * width)
+                yield Layer(m[0].decode().replace("\0", ""),
+                            [layer.starts[place(shift + b // 6)] for b in bits],
+                            [layer.ends[place(shift + (b + 8 * width - 1) // 6)] for b in bits])
+
+
 def _base64_parts(layer: Layer) -> Iterator[Layer]:
     at = 0
     while m := _BASE64.search(layer.text, at):
@@ -193,6 +215,7 @@ def _base64_parts(layer: Layer) -> Iterator[Layer]:
         data = _bytes(m[0])
         compressed = _compressed(data)
         if not compressed and _CONTROL.search(data):
+            yield from _plain_parts(layer, *m.span())
             continue
         lines = _lines(layer.text, *m.span(), compressed)
         first = layer.starts[m.start()]
@@ -207,6 +230,7 @@ def _base64_parts(layer: Layer) -> Iterator[Layer]:
             if text is not None:
                 break
         else:
+            yield from _plain_parts(layer, *m.span())
             continue
         at = lines[taken - 1][1]
         if len(text) != len(data):
@@ -220,7 +244,7 @@ def _base64_parts(layer: Layer) -> Iterator[Layer]:
 def _decoded(layer: Layer) -> Iterator[Layer]:
     """The layers directly under a layer."""
     if "%" in layer.text:
-        found = _rewritten(layer, _URL, lambda s: unquote_to_bytes(s).decode())
+        found = _rewritten(layer, _URL, lambda s: unquote_to_bytes(s).decode("utf-8", "replace"))
         if found:
             yield found
     if "\\u" in layer.text:

@@ -198,6 +198,21 @@ def test_secrets_in_nested_encodings():
     assert scan(None) == scan("") == ([], [])
 
 
+@pytest.mark.parametrize("hidden", [
+    "%FF" + "".join(f"%{b:02X}" for b in b"secret=hunter2"),
+    "\\ud800" + "".join(f"\\u{b:04x}" for b in b"secret=hunter2"),
+    *(before + base64.b64encode(b"secret=hunter2").decode() for before in ("x", "/a/b/", "/data/in/")),
+    *(base64.b64encode("caf\u00e9 secret=hunter2 \u00e9t\u00e9".encode(code)).decode()
+      for code in ("latin-1", "utf-16", "utf-16-be")),
+    base64.b64encode(b"\x01\x02secret=hunter2\x03").decode()])
+def test_secrets_among_other_bytes_and_letters(hidden):
+    text = f"Made up: {hidden} end"
+    plain, every = scan(text)
+    assert plain == [] and len(every) == 1
+    start, kind, end = every[0]
+    assert kind == 0 and 9 <= start < end <= 9 + len(hidden)
+
+
 def test_encoded_secrets_wherever_they_stand():
     # none of these is a real credential
     short = base64.b64encode(b"secret=hunter2").decode()
