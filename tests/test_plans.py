@@ -26,3 +26,13 @@ def test_fact_joins_broadcast_and_stay_in_the_jvm(spark, small, tmp_path):
     assert plan.count("BroadcastHashJoin") >= 5
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan
+
+
+def test_fact_is_summed_before_it_is_copied_to_each_state_of_a_facility(spark, small):
+    from burdenmart.plans.star import fact_admissions
+    star = star_of(spark, small)
+    fact = fact_admissions(star.staged, star.calendar, star.patient, star.locality,
+                           star.diagnosis, star.facility, sizes=star.sizes)
+    shuffles = [line for line in _plan(fact).splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1
+    assert "CNES" in shuffles[0] and "MUNIC_RES" in shuffles[0]
