@@ -1,6 +1,7 @@
 """The physical plans are the intended ones: pushed filters, broadcast joins, no Python."""
 
 from burdenmart.plans import inputs
+from burdenmart.plans.reports import write_denormalized
 from burdenmart.plans.staging import stage_admissions
 from burdenmart.plans.study import star_of
 
@@ -36,3 +37,13 @@ def test_fact_is_summed_before_it_is_copied_to_each_state_of_a_facility(spark, s
     shuffles = [line for line in _plan(fact).splitlines() if "hashpartitioning" in line]
     assert len(shuffles) == 1
     assert "CNES" in shuffles[0] and "MUNIC_RES" in shuffles[0]
+
+
+def test_flat_export_is_written_where_its_rows_are(spark, tmp_path):
+    rows = spark.range(0, 8, 1, 2).selectExpr("id", "CAST(2011 + id % 2 AS INT) AS nu_ano")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_denormalized(rows, str(tmp_path / "flat"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    # one file per task and year
+    assert len(list((tmp_path / "flat").glob("nu_ano=*/*.parquet"))) == 4
+    assert sorted(spark.read.parquet(str(tmp_path / "flat")).collect()) == sorted(rows.collect())
