@@ -1,6 +1,7 @@
 """The physical plans are the intended ones: pushed filters, broadcast joins, no Python."""
 
 from burdenmart.plans import inputs
+from burdenmart.plans.patients import resent_file_changes
 from burdenmart.plans.reports import write_denormalized
 from burdenmart.plans.staging import stage_admissions
 from burdenmart.plans.study import star_of
@@ -39,6 +40,17 @@ def test_fact_is_summed_before_it_is_copied_to_each_state_of_a_facility(spark, s
     assert "CNES" in shuffles[0] and "MUNIC_RES" in shuffles[0]
 
 
+def test_rows_of_batches_sent_once_are_not_shuffled(spark, small):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for a table too large to be broadcast by its size
+    try:
+        plan = _plan(resent_file_changes(inputs.landed_admissions(spark, small)))
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_flat_export_is_written_where_its_rows_are(spark, tmp_path):
     rows = spark.range(0, 8, 1, 2).selectExpr("id", "CAST(2011 + id % 2 AS INT) AS nu_ano")
     before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
