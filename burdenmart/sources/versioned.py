@@ -79,10 +79,9 @@ def write_versions(df: DataFrame, slices: DataFrame, path: str, keys: list[str],
     version = _unused_version(spark, path)
     if RANK not in slices.columns:
         slices = slices.withColumn(RANK, F.lit(version))
-    folders = [VERSION, *keys] if by_key else [VERSION]
-    rows = df.hint("rebalance", *keys) if by_key else df
-    (rows.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(_data(path)))
+    # the write's own folder is named here: as a partition column it would have every row sorted first
+    writer = (df.hint("rebalance", *keys).write.partitionBy(*keys) if by_key else df.write)
+    writer.mode("overwrite").parquet(os.path.join(_data(path), f"{VERSION}={version}"))
     (slices.select(*keys, RANK).withColumn(VERSION, F.lit(version))
      .write.mode("append").parquet(_ledger(path)))
     return version
