@@ -189,14 +189,13 @@ def _pairs_with_hubs(listed: DataFrame, threshold: Fraction) -> DataFrame:
     A list's hub is the member whose shingles are the most common in their lists: the text that
     near copies were made from has no shingles of its own, so it is close to all of them.
     """
-    lengths = listed.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    in_list = Window.partitionBy("token")
     posted = F.col("size") * float(1 - threshold) + F.col("shared")
-    common = (listed.join(lengths, "token").groupBy("set_id")
-              .agg((F.sum("n") / F.first(posted)).alias("common")))
-    hubs = (listed.join(common, "set_id").groupBy("token")
-            .agg(F.max(F.struct("common", "set_id", "size", "place", "rank")).alias("hub")))
-    own = F.struct("size", "place", "rank")
-    return (listed.withColumn("own", own).join(hubs, "token")
+    common = (listed.select("set_id", "size", "shared", F.count(F.lit(1)).over(in_list).alias("n"))
+              .groupBy("set_id").agg((F.sum("n") / F.first(posted)).alias("common")))
+    hub = F.max(F.struct("common", "set_id", "size", "place", "rank")).over(in_list)
+    return (listed.join(common, "set_id").withColumn("hub", hub)
+            .withColumn("own", F.struct("size", "place", "rank"))
             .filter(F.col("set_id") != F.col("hub.set_id"))
             .filter(_of_similar_size(F.col("size"), F.col("hub.size"), threshold))
             .filter(_can_overlap("own", "hub", threshold))
@@ -243,9 +242,9 @@ def _verified(documents: DataFrame, described: DataFrame, pairs: DataFrame, widt
     chosen = saved(described.join(wanted, "set_id", "left_semi").groupBy("set_id")
                     .agg(F.min("row").alias("row")), "chosen")
     texts = with_possible_hits(documents, F.col("row"), bloom_filter(chosen, "row"), "possible")
-    sets = saved(texts.filter("possible").join(chosen, "row", "left_semi").select("text")
-                  .mapInArrow(_sets(width), "set_id long, hashes binary")
-                  .dropDuplicates(["set_id"]), "sets")
+    # dealt by set_id once, for both joins
+    sets = (texts.filter("possible").join(chosen, "row", "left_semi").select("text")
+            .mapInArrow(_sets(width), "set_id long, hashes binary").dropDuplicates(["set_id"]))
     return saved(
         pairs.join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("y")), "b")
         .join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("x")), "a")
@@ -301,16 +300,13 @@ def _across_components(listed: DataFrame, components: DataFrame,
                      .select("token", "set_id", "size", "shared", "place", "rank", "component",
                              (F.col("component") == F.col("largest")).alias("inner")), "members")
     # which places of a shingle in sets of which sizes allow enough overlap; other sets never meet
-    kind = ["token", "size", "shared", "place", "rank"]
-    kinds = members.select(*kind).distinct()
-    x, y = kinds.alias("x"), kinds.alias("y")
-    allowed = x.join(y, (F.col("x.token") == F.col("y.token")) & _can_overlap("x", "y", threshold)
-                     & _of_similar_size(F.col("x.size"), F.col("y.size"), threshold)).select(
-        *[F.col(f"x.{c}").alias(c) for c in kind], F.struct("y.size", "y.shared", "y.place", "y.rank")
-        .alias("partner"), _needed_in_prefixes("x", "y", threshold).alias("needed"))
-    x = members.filter("NOT inner").join(allowed, kind).alias("x")
-    y = members.select("token", "set_id", "component", "inner", F.struct(
-        "size", "shared", "place", "rank").alias("partner")).alias("y")
+    partner = F.struct("size", "shared", "place", "rank").alias("partner")
+    x, y = members.filter("NOT inner").alias("x"), members.select("token", partner).distinct().alias("y")
+    x = x.join(y, (F.col("x.token") == F.col("y.token")) & _can_overlap("x", "y.partner", threshold)
+               & _of_similar_size(F.col("x.size"), F.col("y.partner.size"), threshold)).select(
+        "x.token", "x.set_id", "x.component", "y.partner",
+        _needed_in_prefixes("x", "y.partner", threshold).alias("needed")).alias("x")
+    y = members.select("token", "set_id", "component", "inner", partner).alias("y")
     met = (F.col("x.token") == F.col("y.token")) & (F.col("x.partner") == F.col("y.partner")) & (
         F.col("x.component") != F.col("y.component"))
     once = F.col("y.inner") | (F.col("x.set_id") < F.col("y.set_id"))

@@ -111,6 +111,21 @@ def test_short_texts_of_one_template_never_meet(spark, monkeypatch):
     assert compared[0].count() == 0
 
 
+def test_lists_of_shingles_are_shuffled_few_times(spark):
+    listed = spark.createDataFrame([(t, s, 10, 1, t, t) for t in (1, 2) for s in (5, 6, 7)],
+                                   "token long, set_id long, size int, shared int, place int, rank int")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as for lists too long to be broadcast
+    try:
+        pairs = similarity_join._pairs_with_hubs(listed, Fraction(4, 5))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, pairs.collect())) == [(7, 5), (7, 6)]
+    finally:
+        spark.conf.set(name, before)
+    assert plan.count("Exchange hashpartitioning") <= 5
+
+
 def test_repeated_lines(documents):
     rows, first = made_up_texts(), {}
 
