@@ -2,17 +2,18 @@
 
 The stored star lives in one folder: staging as a versioned table keyed by batch,
 dimension tables that only grow, and the admission fact as a versioned table keyed by
-calendar member. Applying newly landed files:
+calendar member. A facility code counts for each state it is staged with, and gathers states as
+files land. So the fact is stored per residence and facility code, beside the facilities as of each
+write, and copied to the codes' members when it is read. Applying newly landed files:
 
 1. publishes their latest file versions into staging (a newer version replaces its batch);
 2. appends new dimension members with new keys (existing members keep theirs);
-3. recomputes the fact rows of every calendar month that the new or replaced staged rows
-   report, plus the months holding a facility whose set of states changed (its fact rows
-   are joined to every state member), and publishes them as a new version of those
+3. notes the facilities with all their states, recomputes the fact rows of every calendar month
+   that the new or replaced staged rows report, and publishes them as a new version of those
    months; the fact rows of other months are not touched.
 
 Every step is idempotent for the same input and version number, so a replay after a
-failure writes the same result. What staging held before a write is noted under ``pending``
+failure writes the same result. The months that staging held before a write are noted under ``pending``
 until the fact includes that write, so a stop between the two loses no month to recompute.
 """
 
@@ -28,8 +29,9 @@ from burdenmart import schemas
 from burdenmart.functions import age_band, attributable_fraction, cast_blank_safe, classify_diagnosis
 from burdenmart.operators.keys import surrogate_keys
 from burdenmart.plans.star import (
+    admissions_by_code,
     calendar_members,
-    fact_admissions,
+    copied_to_members,
     facility_states,
     locality_members,
     month_name,
@@ -37,12 +39,14 @@ from burdenmart.plans.star import (
     patient_attributes,
 )
 from burdenmart.sources import versioned
+from burdenmart.sources.tables import file_names, work_dir
 from burdenmart.sources.tables import path_exists as exists
-from burdenmart.sources.tables import work_dir
 from burdenmart.streaming.ingest import BATCH, publish_batches
 from burdenmart.study import SMOKING, Study
 
 FACT_KEY = ["Id_calendario"]
+FACT_BY_CODE = ("Id_calendario long, Id_paciente long, MUNIC_RES string, Id_diagnostico long, CNES string, "
+                "qt_internacoes long, qt_mortes long, qt_dias_permanencia long, vl_total decimal(15,2)")
 DIMENSION_SPECS = {
     "calendar": ("d_calendario", "sk_calendario", ["nu_ano", "nu_mes"]),
     "locality": ("d_localidade", "sk_localidade", ["cd_municipio", "no_municipio", "no_uf"]),
@@ -118,11 +122,23 @@ def fact_path(folder: str) -> str:
     return os.path.join(folder, "f_internacao")
 
 
+def _facilities_path(folder: str) -> str:
+    return os.path.join(folder, "facilities")
+
+
+def _facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The facility members that the latest complete fact write noted."""
+    path, last = _facilities_path(folder), versioned.next_version(spark, fact_path(folder)) - 1
+    noted = [int(name) for name in file_names(spark, path) if name.isdigit() and int(name) <= last]
+    if not noted:
+        raise ValueError(f"{folder} holds no fact per facility code: load its files into a new folder")
+    return spark.read.parquet(os.path.join(path, str(max(noted))))
+
+
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The stored admission fact: each month's current version."""
-    return versioned.read_current(spark, fact_path(folder), FACT_KEY,
-                                  StructType.fromDDL(schemas.FACT_ADMISSIONS)).select(
-        *schemas.ddl_columns(schemas.FACT_ADMISSIONS))
+    by_code = versioned.read_current(spark, fact_path(folder), FACT_KEY, StructType.fromDDL(FACT_BY_CODE))
+    return copied_to_members(by_code, stored_dimensions(spark, folder)["locality"], _facilities(spark, folder))
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,34 +168,28 @@ def _snapshot(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _noted_before(spark: SparkSession, folder: str, landed: DataFrame,
-                  population: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Active facilities as of the last fact write, and months that replaced batches report.
+def _months_before(spark: SparkSession, folder: str, landed: DataFrame) -> DataFrame:
+    """The months that replaced batches report.
 
-    Both are kept under the number of the fact write to come: a rerun after a stop finds them
+    They are kept under the number of the fact write to come: a rerun after a stop finds them
     there, although staging has moved on.
     """
     write = versioned.next_version(spark, fact_path(folder))
-    noted = os.path.join(folder, "pending", str(write))
-    facilities, months = os.path.join(noted, "facilities"), os.path.join(noted, "months")
-    before = read_staged(spark, folder)
-    if not exists(spark, os.path.join(facilities, "_SUCCESS")):
-        _active_facilities(before, population).write.mode("overwrite").parquet(facilities)
+    months = os.path.join(folder, "pending", str(write), "months")
     offered = landed.select(*BATCH).distinct()
-    (_reported_months(before.join(offered, BATCH, "left_semi"))
+    (_reported_months(read_staged(spark, folder).join(offered, BATCH, "left_semi"))
      .write.mode("append").parquet(months))
-    return (spark.read.schema("cd_cnes string, no_uf string").parquet(facilities),
-            spark.read.schema("nu_ano int, nu_mes int").parquet(months).distinct())
+    return spark.read.schema("nu_ano int, nu_mes int").parquet(months).distinct()
 
 
 def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population: DataFrame,
                  study: Study = SMOKING) -> None:
     """Apply landed admission rows (any files, any versions) to the stored star."""
-    had_staging = versioned.has_ledger(spark, staging_path(folder))
-    had_fact = versioned.has_ledger(spark, fact_path(folder))
-    active_before = old_months = None
-    if had_staging:
-        active_before, old_months = _noted_before(spark, folder, landed, population)
+    if versioned.has_ledger(spark, fact_path(folder)):
+        _facilities(spark, folder)
+    old_months = None
+    if versioned.has_ledger(spark, staging_path(folder)):
+        old_months = _months_before(spark, folder, landed)
     published = _snapshot(publish_batches(landed, staging_path(folder), study, by_batch=False))
     if published.isEmpty():
         return
@@ -194,30 +204,19 @@ def apply_landed(spark: SparkSession, folder: str, landed: DataFrame, population
         table, key, natural = DIMENSION_SPECS[name]
         dims[name] = add_members(spark, os.path.join(folder, table), key, natural, cand)
 
-    active_after = _active_facilities(after, population)
-    facility = _null_safe(dims["facility"], active_after, ["cd_cnes", "no_uf"], "left_semi")
-    month_keys = (dims["calendar"].join(F.broadcast(months), ["nu_ano", "nu_mes"], "left_semi")
-                  .select(F.col("sk_calendario").alias("Id_calendario")))
-    if active_before is not None and had_fact:
-        pair = ["cd_cnes", "no_uf"]
-        changed = (_null_safe(active_before, active_after, pair, "left_anti")
-                   .unionByName(_null_safe(active_after, active_before, pair, "left_anti"))
-                   .select("cd_cnes").distinct())
-        changed_keys = dims["facility"].join(changed, "cd_cnes", "left_semi").select(
-            F.col("sk_estabelecimento").alias("Id_estabelecimento"))
-        extra = (read_fact(spark, folder).join(changed_keys, "Id_estabelecimento", "left_semi")
-                 .select("Id_calendario"))
-        month_keys = month_keys.unionByName(extra).distinct()
-    month_keys = _snapshot(month_keys)
-    month_attrs = dims["calendar"].join(
-        month_keys.select(F.col("Id_calendario").alias("sk_calendario")), "sk_calendario",
-        "left_semi").select("nu_ano", "nu_mes")
+    # no reader sees these before the fact write of this number is complete
+    write = versioned.next_version(spark, fact_path(folder))
+    (_null_safe(dims["facility"], _active_facilities(after, population), ["cd_cnes", "no_uf"], "left_semi")
+     .write.mode("overwrite").parquet(os.path.join(_facilities_path(folder), str(write))))
+
+    months = _snapshot(dims["calendar"].join(F.broadcast(months), ["nu_ano", "nu_mes"], "left_semi")
+                       .select(F.col("sk_calendario").alias("Id_calendario"), "nu_ano", "nu_mes"))
     rows = (after.withColumn("nu_ano", cast_blank_safe("ANO_CMPT", "int"))
             .withColumn("nu_mes", cast_blank_safe("MES_CMPT", "int"))
-            .join(F.broadcast(month_attrs), ["nu_ano", "nu_mes"], "left_semi")
+            .join(F.broadcast(months), ["nu_ano", "nu_mes"], "left_semi")
             .drop("nu_ano", "nu_mes"))
-    fact = fact_admissions(rows, dims["calendar"], dims["patient"], dims["locality"],
-                           dims["diagnosis"], facility, study)
-    typed = fact.select(*[F.col(n).cast(t).alias(n)
-                          for n, t in schemas.ddl_fields(schemas.FACT_ADMISSIONS)])
-    versioned.write_versions(typed, month_keys, fact_path(folder), FACT_KEY)
+    fact = admissions_by_code(rows, dims["calendar"], dims["patient"], dims["diagnosis"], study)
+    # a write without months counts too, as it can bring new facilities
+    no_month = spark.range(1).select(F.lit(None).cast("long").alias("Id_calendario"))
+    versioned.write_versions(fact, months.select("Id_calendario").unionByName(no_month),
+                             fact_path(folder), FACT_KEY)

@@ -102,3 +102,19 @@ def test_fact_survives_a_stop_after_staging(spark, tmp_path, monkeypatch):
             refresh.apply_landed(spark, folder, resent, population)
     refresh.apply_landed(spark, folder, resent, population)
     assert [r.qt_internacoes for r in refresh.read_fact(spark, folder).collect()] == [1]
+
+
+def test_new_state_of_a_facility_reaches_months_that_are_not_rewritten(spark, tmp_path):
+    folder = str(tmp_path / "star")
+    population = stage_population(responses_df(
+        spark, [(1, "2011,2012", 200, population_body(GOLDEN_POPULATION))]))
+    refresh.apply_landed(spark, folder, landed_df(spark, GOLDEN[:1]), population)
+    before = refresh.read_fact(spark, folder).collect()
+    # made up for the test: the facility is also staged in the Federal District, without a month
+    moved = [(*GOLDEN[0][:2], None, *GOLDEN[0][3:4], "530010", *GOLDEN[0][5:])]
+    refresh.apply_landed(spark, folder, landed_df(spark, moved, batch_month=4), population)
+    got = refresh.read_fact(spark, folder).collect()
+    assert len(before) == 1 and len(got) == 2 and len({r.Id_estabelecimento for r in got}) == 2
+    assert {r.qt_internacoes for r in got} == {1}
+    stored = spark.read.parquet(os.path.join(refresh.fact_path(folder), "data"))
+    assert stored.count() == 1
